@@ -310,3 +310,38 @@ MATERIALIZE_TABLES_SQL = " UNION ALL ".join(
         ("top_products", TOP_PRODUCTS_SQL),
     ]
 )
+
+
+def _names(header: str) -> str:
+    return f"string_split({_strip(f'regexp_replace({header}, {_q(chr(0xFEFF))}, {_q("")})')}, ',')"
+
+
+_LINE = f"CASE WHEN line_no = 1 THEN regexp_replace(line, {_q('^' + chr(0xFEFF))}, '') ELSE line END"
+LINES_TO_RECORDS_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"CASE WHEN list_position(h.names, {_q(c)}) > 0 THEN "
+        f"string_split({_strip(_LINE)}, ',')[list_position(h.names, {_q(c)})] END AS {c}"
+        for c in RAW_COLUMNS
+    )
+    + " FROM csv_lines AS l LEFT JOIN (SELECT file_name AS hfile, "
+    + _names("line")
+    + " AS names FROM csv_lines WHERE line_no = 1) AS h ON l.file_name = h.hfile"
+)
+
+_TEXT = "try(decode(value))"
+_IS_OBJECT = (
+    f"COALESCE(CASE WHEN {_TEXT} IS NOT NULL AND json_valid({_TEXT}) "
+    f"THEN json_type({_TEXT}) = 'OBJECT' END, FALSE)"
+)
+CORRUPT_MESSAGE_QUARANTINE_SQL = (
+    f'SELECT "partition", "offset", "timestamp", value FROM sales_messages WHERE NOT {_IS_OBJECT}'
+)
+DECODE_JSON_SQL = (
+    'SELECT "partition", "offset", '
+    + ", ".join(f"CASE WHEN {_IS_OBJECT} THEN json_extract_string({_TEXT}, {_q("$." + c)}) END AS {c}" for c in RAW_COLUMNS)
+    + f" FROM sales_messages WHERE {_IS_OBJECT}"
+)
+DROP_HEADER_ROWS_SQL = (
+    f"SELECT * FROM ({DECODE_JSON_SQL}) AS d WHERE order_id IS DISTINCT FROM 'order_id'"
+)
