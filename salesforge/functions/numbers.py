@@ -17,15 +17,18 @@ _MAX_DOUBLE = 1.7976931348623157e308
 
 
 def finite_or_null(c: Column) -> Column:
-    """The double itself when it is finite, otherwise NULL."""
-    return F.when(~F.isnan(c) & (F.abs(c) <= F.lit(_MAX_DOUBLE)), c)
+    """The double itself when it is finite, otherwise NULL (NaN compares above
+    every number, so one range test rejects NaN and both infinities)."""
+    return F.when(F.abs(c) <= F.lit(_MAX_DOUBLE), c)
 
 
 def parse_number(c: Column) -> Column:
-    """The finite double written by the whole text, or NULL for junk or missing."""
-    core = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    value = F.when(core != "", core).try_cast("double")
-    return finite_or_null(value)
+    """The finite double written by the whole text, or NULL for junk or missing.
+
+    The pattern yields an empty match for anything else, and an empty string
+    casts to NULL; text such as ``1e999`` casts to infinity and is rejected.
+    """
+    return finite_or_null(F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
 
 
 def coerce_quantity(c: Column) -> Column:
