@@ -345,3 +345,34 @@ DECODE_JSON_SQL = (
 DROP_HEADER_ROWS_SQL = (
     f"SELECT * FROM ({DECODE_JSON_SQL}) AS d WHERE order_id IS DISTINCT FROM 'order_id'"
 )
+
+# Stream route: the keep-null cleaner over decoded, non-header messages.
+STREAM_ETL_SQL = _clean("keep_null", source=f"({DROP_HEADER_ROWS_SQL}) AS src")
+_S = f"({STREAM_ETL_SQL}) AS cleaned"
+
+STREAM_MONTHLY_TOTALS_SQL = (
+    f"SELECT month, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
+    f"{_avg('discount_percent')} AS avg_discount, COUNT(*) AS line_count FROM {_S} "
+    "GROUP BY month ORDER BY month"
+)
+STREAM_REGION_TOTALS_SQL = (
+    f"SELECT region, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
+    f"COUNT(*) AS line_count FROM {_S} GROUP BY region ORDER BY region"
+)
+STREAM_CATEGORY_TREND_SQL = (
+    f"SELECT month, category, {_sum('revenue')} AS total_revenue, "
+    f"CAST(SUM(quantity) AS BIGINT) AS total_units FROM {_S} GROUP BY month, category "
+    "ORDER BY month, category"
+)
+STREAM_SUMMARIES_SQL = MATERIALIZE_TABLES_SQL.replace(_C, _S)
+
+TOPIC_SUBSCRIBE_SQL = (
+    'SELECT "key", value, topic, "partition", "offset", "timestamp", timestampType FROM sales_messages'
+)
+
+# Producer then consumer: records of csv_lines, header echoes dropped, keep-null cleaner.
+CSV_TOPIC_PARQUET_SQL = _clean(
+    "keep_null",
+    source=f"(SELECT * FROM ({LINES_TO_RECORDS_SQL}) AS r "
+    "WHERE order_id IS DISTINCT FROM 'order_id') AS src",
+)

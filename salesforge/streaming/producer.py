@@ -1,7 +1,7 @@
 """The line-splitting producer: CSV drop files to JSON messages on a topic.
 
 New files are taken up by a checkpointed file stream; each micro-batch pairs
-every physical line (split on line feeds) with its file's header and sends
+every line with its file's header and sends
 the JSON records to a sink.  A Kafka sink is at-least-once (a retried batch
 may send a record twice); the folder-backed topic writes each micro-batch to
 its own ``batch=N`` folder with overwrite, so a retried batch replaces itself.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesforge.operators.records import encode_json, header_names, split_line_by_header
@@ -22,27 +22,57 @@ Sink = Callable[[DataFrame, int], None]
 _BOM = "﻿"
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """JSON values for a batch of file lines (``value``, ``_file``, ``_block``).
+def logical_lines(lines: DataFrame) -> DataFrame:
+    """Rejoin physical lines (``value``, ``_file``, ``_block``) into the file's
+    logical lines: a line feed inside an open double quote continues the line.
 
-    A file's header is the first line of its first split; the line ids grow in
-    read order inside a task.  The header table has one row per file and is
-    joined back (broadcast once measured small by adaptive execution).
+    Returns ``_file``, ``_pos`` (position of the logical line's first physical
+    line), ``_is_first`` (the file's first line) and ``line``.  Lines are
+    ordered within each file by a window over that file only; a logical line
+    spans a few physical lines unless a file leaves a quote open, in which
+    case the rest of that file forms one line.
     """
     with_pos = lines.withColumn("_pos", F.monotonically_increasing_id())
-    headers = (
-        with_pos.where(F.col("_block") == 0)
-        .groupBy("_file")
-        .agg(F.min_by("value", "_pos").alias("_header"), F.min("_pos").alias("_first"))
-        .select(
-            F.col("_file").alias("_hfile"),
-            header_names(F.col("_header")).alias("_names"),
-            "_first",
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
+    in_file = Window.partitionBy("_file").orderBy("_block", "_pos")
+    before = Window.partitionBy("_file").orderBy("_block", "_pos").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    parity = with_pos.select(
+        "*",
+        F.coalesce(F.sum(quotes).over(before), F.lit(0)).alias("_open"),
+        F.row_number().over(in_file).alias("_n"),
+    )
+    starts = parity.withColumn(
+        "_line", F.sum(F.when(F.col("_open") % 2 == 0, 1).otherwise(0)).over(
+            in_file.rowsBetween(Window.unboundedPreceding, 0)
         )
     )
-    joined = with_pos.join(headers, F.col("_file") == F.col("_hfile"), "left")
-    line = F.when(F.col("_pos") == F.col("_first"), F.regexp_replace("value", f"^{_BOM}", "")).otherwise(
-        F.col("value")
+    grouped = starts.groupBy("_file", "_line").agg(
+        F.min("_n").alias("_n"),
+        F.array_join(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("_n", "value"))), lambda x: x["value"]
+            ),
+            "\n",
+        ).alias("line"),
+    )
+    return grouped.select("_file", (F.col("_n") == 1).alias("_is_first"), "line")
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """JSON values for a batch of file lines (``value``, ``_file``, ``_block``).
+
+    The header is each file's first logical line; the header table has one
+    row per file and is joined back (broadcast once measured small).
+    """
+    logical = logical_lines(lines)
+    headers = logical.where(F.col("_is_first")).select(
+        F.col("_file").alias("_hfile"), header_names(F.col("line")).alias("_names")
+    )
+    joined = logical.join(headers, F.col("_file") == F.col("_hfile"), "left")
+    line = F.when(F.col("_is_first"), F.regexp_replace("line", f"^{_BOM}", "")).otherwise(
+        F.col("line")
     )
     return encode_json(joined.select(*split_line_by_header(line, F.col("_names"), RAW_COLUMNS)))
 
