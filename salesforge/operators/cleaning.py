@@ -34,6 +34,18 @@ from salesforge.schema import CLEANED_COLUMNS, RAW_COLUMNS
 DISCOUNT_POLICIES = ("drop", "keep_null", "clip")
 
 
+def as_raw_text(df: DataFrame) -> DataFrame:
+    """The nine raw columns as text: a missing column is NULL, a typed one is cast
+    to its text form (so frames with numeric prices or discounts clean too)."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
+            for c in RAW_COLUMNS
+        ]
+    )
+
+
 def na_token_nulls(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Turn missing-value tokens into NULL in the given text columns; other
     columns and the row count are unchanged."""
@@ -129,7 +141,7 @@ def clean_sales(
     ``legacy_nulls`` a missing label reads ``nan``, a missing region ``north``
     and a missing month ``NaT``, as a stringify-first cleaner would give.
     """
-    nulled = na_token_nulls(raw.select(*RAW_COLUMNS))
+    nulled = na_token_nulls(as_raw_text(raw))
     parsed = parse_number(F.col("discount_percent"))
     return _clean(
         nulled,
