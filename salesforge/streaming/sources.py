@@ -51,7 +51,8 @@ def folder_topic_records(
     spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Records stored as Parquet files (topic record schema) under ``topic_dir``,
-    as a stream; files are taken up once, new files as they appear."""
+    directly or in ``batch=N`` folders, as a stream; files are taken up once,
+    new files as they appear."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
