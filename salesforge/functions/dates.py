@@ -16,15 +16,22 @@ _MONTH_FIRST_PATTERN = r"\A\d{1,2}/"
 _FIELD_SEPARATORS = r"[-/ T:]"
 
 
-def parse_sale_date(c: Column) -> Column:
-    """A ``timestamp_ntz`` for text in an accepted form that names a real date and
-    time; NULL for anything else.  Date-only forms give midnight."""
-    parts = F.split(c, _FIELD_SEPARATORS)
+def sale_date_fields(c: Column) -> dict[str, Column]:
+    """First step of date parsing: the numeric parts, whether the whole text is
+    an accepted form, and whether the month comes first."""
+    return {
+        "parts": F.split(c, _FIELD_SEPARATORS),
+        "accepted": c.rlike(ACCEPTED_DATE_PATTERN),
+        "month_first": c.rlike(_MONTH_FIRST_PATTERN),
+    }
+
+
+def sale_date_from_fields(parts: Column, accepted: Column, month_first: Column) -> Column:
+    """Second step: a ``timestamp_ntz`` when the parts name a real date and time."""
 
     def part(i: int) -> Column:
         return F.get(parts, i).try_cast("int")
 
-    month_first = c.rlike(_MONTH_FIRST_PATTERN)
     year = F.when(month_first, part(2)).otherwise(part(0))
     month = F.when(month_first, part(0)).otherwise(part(1))
     day = F.when(month_first, part(1)).otherwise(part(2))
@@ -32,11 +39,18 @@ def parse_sale_date(c: Column) -> Column:
     minute = F.coalesce(part(4), F.lit(0))
     second = F.coalesce(part(5), F.lit(0))
     return F.when(
-        c.rlike(ACCEPTED_DATE_PATTERN) & (second < 60),
+        accepted & (second < 60),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 
 
+def parse_sale_date(c: Column) -> Column:
+    """A ``timestamp_ntz`` for text in an accepted form that names a real date and
+    time; NULL for anything else.  Date-only forms give midnight."""
+    fields = sale_date_fields(c)
+    return sale_date_from_fields(fields["parts"], fields["accepted"], fields["month_first"])
+
+
 def derive_month(ts: Column, legacy_nulls: bool = False) -> Column:
     """``yyyy-MM`` of a parsed sale date, ``unknown`` (legacy: ``NaT``) when missing."""
     missing = LEGACY_MISSING_MONTH if legacy_nulls else UNKNOWN

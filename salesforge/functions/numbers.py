@@ -22,24 +22,41 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.abs(c) <= F.lit(_MAX_DOUBLE), c)
 
 
+def number_value(c: Column) -> Column:
+    """First step of number parsing: the double the text writes, which may be
+    infinite; NULL for junk or missing."""
+    return F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
+
+
 def parse_number(c: Column) -> Column:
     """The finite double written by the whole text, or NULL for junk or missing.
 
     The pattern yields an empty match for anything else, and an empty string
     casts to NULL; text such as ``1e999`` casts to infinity and is rejected.
     """
-    return finite_or_null(F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
+    return finite_or_null(number_value(c))
+
+
+def quantity_from_number(parsed: Column) -> Column:
+    """Whole units from a parsed number: truncated toward zero; missing or
+    outside the 64-bit range is 0."""
+    return F.coalesce(parsed.try_cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def price_from_number(parsed: Column) -> Column:
+    """Price from a parsed number; missing is 0.0."""
+    return F.coalesce(parsed, F.lit(0.0))
 
 
 def coerce_quantity(c: Column) -> Column:
     """Whole units: the parsed number truncated toward zero; junk, missing or
     values outside the 64-bit range are 0."""
-    return F.coalesce(parse_number(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return quantity_from_number(parse_number(c))
 
 
 def coerce_unit_price(c: Column) -> Column:
     """Price as a double; junk or missing is 0.0, negatives are kept."""
-    return F.coalesce(parse_number(c), F.lit(0.0))
+    return price_from_number(parse_number(c))
 
 
 def clip_discount(parsed: Column) -> Column:

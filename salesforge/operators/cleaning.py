@@ -16,19 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesforge.functions import (
+from salesforge.functions import derive_month, fill_email, finite_or_null, null_tokens, parse_number
+from salesforge.functions.dates import sale_date_fields, sale_date_from_fields
+from salesforge.functions.numbers import (
     clip_discount,
-    coerce_quantity,
-    coerce_unit_price,
-    derive_month,
-    fill_email,
-    finite_or_null,
-    label,
-    null_tokens,
-    parse_number,
-    parse_sale_date,
-    standardize_region,
+    number_value,
+    price_from_number,
+    quantity_from_number,
 )
+from salesforge.functions.text import label_from_text, label_text, region_from_text, region_text
 from salesforge.schema import CLEANED_COLUMNS, RAW_COLUMNS
 
 DISCOUNT_POLICIES = ("drop", "keep_null", "clip")
@@ -94,39 +90,49 @@ def _clean(
     discount_keep: Column | None,
     legacy_nulls: bool,
 ) -> DataFrame:
-    # Numbers are parsed once in a projection, then filtered, then the text rules
-    # run only on surviving rows.
+    """Shared body of the cleaners, as staged projections.
+
+    Spark evaluates a subexpression once per projection but not once per CASE
+    branch, so the costly first steps (regular expressions, splits, number
+    parsing) are projected on their own and the CASE logic that reads them
+    twice runs in the next projection; the optimizer keeps such projections
+    apart because their expressions are not cheap.
+    """
+    c = F.col
+    dates = sale_date_fields(c("sale_date"))
     staged = df.select(
-        F.col("order_id"),
-        F.col("product_name"),
-        F.col("category"),
-        coerce_quantity(F.col("quantity")).alias("quantity"),
-        unit_price.alias("unit_price"),
-        discount.alias("discount_percent"),
-        F.col("region"),
-        F.col("sale_date"),
-        F.col("customer_email"),
-        (discount_keep if discount_keep is not None else F.lit(True)).alias("_keep"),
+        c("order_id"),
+        c("customer_email"),
+        label_text(c("product_name"), legacy_nulls).alias("_product"),
+        label_text(c("category"), legacy_nulls).alias("_category"),
+        region_text(c("region"), legacy_nulls).alias("_region"),
+        dates["parts"].alias("_date_parts"),
+        dates["accepted"].alias("_date_ok"),
+        dates["month_first"].alias("_date_mf"),
+        number_value(c("quantity")).alias("_quantity"),
+        unit_price.alias("_price"),
+        discount.alias("_discount"),
     )
-    kept = staged.where(F.col("_keep"))
-    sale_date = parse_sale_date(F.col("sale_date"))
-    typed = kept.select(
-        F.col("order_id"),
-        label(F.col("product_name"), legacy_nulls).alias("product_name"),
-        label(F.col("category"), legacy_nulls).alias("category"),
-        F.col("quantity"),
-        F.col("unit_price"),
-        F.col("discount_percent"),
-        standardize_region(F.col("region"), legacy_nulls).alias("region"),
-        sale_date.alias("sale_date"),
-        fill_email(F.col("customer_email")).alias("customer_email"),
+    numbers = staged.select(
+        "*",
+        quantity_from_number(finite_or_null(c("_quantity"))).alias("quantity"),
+        (discount_keep if discount_keep is not None else F.lit(True)).alias("_keep"),
+    ).where(c("_keep"))
+    typed = numbers.select(
+        c("order_id"),
+        label_from_text(c("_product")).alias("product_name"),
+        label_from_text(c("_category")).alias("category"),
+        c("quantity"),
+        c("_price").alias("unit_price"),
+        c("_discount").alias("discount_percent"),
+        region_from_text(c("_region")).alias("region"),
+        sale_date_from_fields(c("_date_parts"), c("_date_ok"), c("_date_mf")).alias("sale_date"),
+        fill_email(c("customer_email")).alias("customer_email"),
     )
     return typed.select(
         *typed.columns,
-        derive_month(F.col("sale_date"), legacy_nulls).alias("month"),
-        revenue(F.col("quantity"), F.col("unit_price"), F.col("discount_percent")).alias(
-            "revenue"
-        ),
+        derive_month(c("sale_date"), legacy_nulls).alias("month"),
+        revenue(c("quantity"), c("unit_price"), c("discount_percent")).alias("revenue"),
     ).select(*CLEANED_COLUMNS)
 
 
@@ -141,13 +147,17 @@ def clean_sales(
     ``legacy_nulls`` a missing label reads ``nan``, a missing region ``north``
     and a missing month ``NaT``, as a stringify-first cleaner would give.
     """
-    nulled = na_token_nulls(as_raw_text(raw))
-    parsed = parse_number(F.col("discount_percent"))
+    nulled = na_token_nulls(as_raw_text(raw)).select(
+        "*",
+        number_value(F.col("unit_price")).alias("_price_value"),
+        number_value(F.col("discount_percent")).alias("_discount_value"),
+    )
+    parsed = finite_or_null(F.col("_discount_value"))
     return _clean(
         nulled,
-        unit_price=coerce_unit_price(F.col("unit_price")),
+        unit_price=price_from_number(finite_or_null(F.col("_price_value"))),
         discount=discount_value(parsed, discount_policy),
-        discount_keep=discount_keep_condition(parsed, discount_policy),
+        discount_keep=discount_keep_condition(F.col("_discount"), discount_policy),
         legacy_nulls=legacy_nulls,
     )
 
@@ -164,6 +174,6 @@ def clean_typed_export(export: DataFrame, discount_policy: str = "drop") -> Data
         nulled,
         unit_price=price,
         discount=discount_value(parsed, discount_policy),
-        discount_keep=discount_keep_condition(parsed, discount_policy),
+        discount_keep=discount_keep_condition(F.col("_discount"), discount_policy),
         legacy_nulls=False,
     )

@@ -11,8 +11,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions.
+
+    A table stored as one large row group is read by a single task, and the
+    cleaning rules (regular expressions over every text field) would then run
+    on one core.  One round-robin shuffle of the raw rows costs far less.
+    Tables stored as many files or row groups already yield enough partitions
+    and are read as they are.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark, spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_sales_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
