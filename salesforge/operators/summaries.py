@@ -261,3 +261,22 @@ def summary_reconciliation(cleaned: DataFrame, tolerance: float = 1e-9) -> DataF
         .select("summary_name", "summary_revenue", "cleaned_revenue", agrees.alias("agrees"))
         .orderBy("summary_name")
     )
+
+
+def daily_sales_summary(cleaned: DataFrame) -> DataFrame:
+    """Revenue, units and lines per sale day (``yyyy-MM-dd``), with the day of
+    the week; lines without a date fall in ``unknown``, which sorts last."""
+    day = F.coalesce(F.date_format("sale_date", "yyyy-MM-dd"), F.lit("unknown"))
+    weekday = F.date_format("sale_date", "EEE")
+    return (
+        line_measures(cleaned.select("*", day.alias("sale_day"), weekday.alias("weekday")),
+                      ["sale_day", "weekday"])
+        .select(
+            "sale_day",
+            "weekday",
+            total("revenue").alias("total_revenue"),
+            quantity_total().alias("total_qty"),
+            line_count().alias("line_count"),
+        )
+        .orderBy("sale_day")
+    )

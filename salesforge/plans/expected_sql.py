@@ -376,3 +376,31 @@ CSV_TOPIC_PARQUET_SQL = _clean(
     source=f"(SELECT * FROM ({LINES_TO_RECORDS_SQL}) AS r "
     "WHERE order_id IS DISTINCT FROM 'order_id') AS src",
 )
+
+DAILY_SALES_SUMMARY_SQL = (
+    "SELECT COALESCE(strftime(sale_date, '%Y-%m-%d'), 'unknown') AS sale_day, "
+    "strftime(sale_date, '%a') AS weekday, "
+    f"{_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
+    f"COUNT(*) AS line_count FROM {_C} GROUP BY 1, 2 ORDER BY 1"
+)
+
+_DATED = (
+    f"SELECT \"timestamp\", {_date(_nulled('sale_date'))} AS sale_date FROM ("
+    'SELECT "timestamp", '
+    + f"CASE WHEN {_IS_OBJECT} THEN json_extract_string({_TEXT}, '$.order_id') END AS order_id, "
+    + f"CASE WHEN {_IS_OBJECT} THEN json_extract_string({_TEXT}, '$.sale_date') END AS sale_date "
+    + f"FROM sales_messages WHERE {_IS_OBJECT}) AS d WHERE order_id IS DISTINCT FROM 'order_id'"
+)
+LATE_ARRIVAL_REPORT_SQL = (
+    f"SELECT {_month('sale_date')} AS month, COUNT(*) AS message_count, COUNT(delay_days) AS dated_count, "
+    "COUNT(*) FILTER (WHERE delay_days > 7) AS late_count, MAX(delay_days) AS max_delay_days FROM ("
+    "SELECT sale_date, CAST(floor(epoch_us(\"timestamp\") / 86400000000) AS BIGINT) "
+    "- date_diff('day', DATE '1970-01-01', CAST(sale_date AS DATE)) AS delay_days "
+    f"FROM ({_DATED}) AS x) AS y GROUP BY 1 ORDER BY 1"
+)
+REDELIVERY_REPORT_SQL = (
+    'SELECT "partition", COUNT(*) AS record_count, COUNT(*) FILTER (WHERE value IS NULL) AS tombstones, '
+    "COUNT(DISTINCT value) AS distinct_values, "
+    "COUNT(value) - COUNT(DISTINCT value) AS repeated_records "
+    'FROM sales_messages GROUP BY "partition" ORDER BY "partition"'
+)

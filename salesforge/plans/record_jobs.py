@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import records
+from salesforge.operators import delivery, records
 from salesforge.plans.inputs import read_table
 from salesforge.session import work_area
 
@@ -38,3 +38,13 @@ def corrupt_message_quarantine_job(spark: SparkSession, tables_dir: str) -> Data
         "overwrite"
     ).parquet(target)
     return spark.read.parquet(target)
+
+
+def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late sales messages arrive, per sale month."""
+    return delivery.late_arrival_report(read_table(spark, tables_dir, "sales_messages"))
+
+
+def redelivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered more than once, per topic partition."""
+    return delivery.redelivery_report(read_table(spark, tables_dir, "sales_messages"))

@@ -81,3 +81,7 @@ def discount_policy_totals_job(spark, tables_dir):
 
 def cleaning_quality_report_job(spark, tables_dir):
     return quality.cleaning_quality_report(read_sales_raw(spark, tables_dir))
+
+
+def daily_sales_summary_job(spark, tables_dir):
+    return summaries.daily_sales_summary(cleaned_sales(spark, tables_dir))

@@ -52,6 +52,9 @@ CASES = {
     "month_range_summary": (st.month_range_summary_job, sql.MONTH_RANGE_SUMMARY_SQL, True),
     "materialize_tables": (st.materialize_tables_job, sql.MATERIALIZE_TABLES_SQL, True),
     "table_read": (st.table_read_job, sql.MONTHLY_SALES_SUMMARY_SQL, True),
+    "daily_sales_summary": (sj.daily_sales_summary_job, sql.DAILY_SALES_SUMMARY_SQL, True),
+    "late_arrival_report": (rj.late_arrival_report_job, sql.LATE_ARRIVAL_REPORT_SQL, True),
+    "redelivery_report": (rj.redelivery_report_job, sql.REDELIVERY_REPORT_SQL, True),
 }
 
 
