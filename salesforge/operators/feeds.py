@@ -6,7 +6,8 @@ the chart, ``position`` is the row's place in that feed's defined order,
 (NULL where a feed has no such measure).  Revenue for log-scale charts is in
 ``chart_revenue`` (zero or negative totals shown as 1).  Every feed is a
 summary table, bounded by the number of months, regions and categories or by
-its top-k, so numbering rows with an unpartitioned window is cheap.
+its top-k (the customer feed is cut to its top rows before numbering), so
+numbering rows with an unpartitioned window stays cheap.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ def _feed(
     k: int | None = None,
 ) -> DataFrame:
     rev = F.col(revenue) if revenue else F.lit(None).cast("double")
+    if k:
+        # A distributed top-k first: only the k kept rows meet the window below.
+        table = table.orderBy(*order).limit(k)
     ranked = table.select(
         F.lit(name).alias("feed"),
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
@@ -54,7 +58,7 @@ def _feed(
         (F.col(avg_discount) if avg_discount else F.lit(None)).cast("double").alias("avg_discount"),
         (F.col(line_items) if line_items else F.lit(None)).cast("bigint").alias("line_items"),
     )
-    return ranked.where(F.col("position") <= k) if k else ranked
+    return ranked
 
 
 def dashboard_feeds(tables: Mapping[str, DataFrame], top_customers: int = 20) -> DataFrame:

@@ -1,66 +1,21 @@
 """CSV drop files streamed straight into the cleaned Parquet dataset.
 
-Each new file is read whole by one task (``multiLine``: quoted values may hold
-line breaks), so its first row, the header, arrives before its records in the
-same task.  An Arrow-batched map binds every record's positional fields to
-that header's names, file by file; the Python work is per file, the rows move
-as Arrow columns.  Everything else (missing tokens, cleaning, the partitioned
-file sink with its exactly-once commit log) stays in the JVM.
+New files are read and bound by header name exactly as the batch scan does
+(see ``sources.csv_files``); cleaning and the partitioned file sink, with its
+exactly-once commit log, stay in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salesforge.operators.cleaning import clean_sales, na_token_nulls
+from salesforge.operators.cleaning import clean_sales
 from salesforge.operators.records import drop_header_rows
 from salesforge.schema import PARTITION_COLUMNS, RAW_COLUMNS
-
-_BOM = "﻿"
-
-
-def _header_binder(width: int, columns: Sequence[str]):
-    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_file = None
-        names: list[str] = []
-        empty = pa.array([], pa.string())
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            files = batch.column("_file")
-            starts = [0]
-            if n > 1:
-                changed = pc.not_equal(files.slice(1), files.slice(0, n - 1))
-                starts += [i + 1 for i in pc.indices_nonzero(changed).to_pylist()]
-            bounds = starts + [n]
-            out = {c: [] for c in columns}
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                file = files[lo].as_py()
-                if file != current_file:
-                    current_file = file
-                    header = [batch.column(f"_c{i}")[lo].as_py() for i in range(width)]
-                    names = [(h or "").lstrip(_BOM).strip() for h in header]
-                    lo += 1
-                if lo >= hi:
-                    continue
-                for c in columns:
-                    pos = names.index(c) if c in names else -1
-                    if pos >= 0:
-                        out[c].append(batch.column(f"_c{pos}").slice(lo, hi - lo))
-                    else:
-                        out[c].append(pa.nulls(hi - lo, pa.string()))
-            arrays = [pa.concat_arrays(out[c]) if out[c] else empty for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, names=list(columns))
-
-    return bind
-
+from salesforge.sources.csv_files import bind_by_header, configure_reader
 
 def csv_file_stream(
     spark: SparkSession,
@@ -72,22 +27,11 @@ def csv_file_stream(
     """The raw text columns of new CSV files under ``folder`` as a stream, bound
     by each file's header names, with missing tokens as NULL."""
     width = width or len(columns)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
-    reader = (
-        spark.readStream.schema(schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-    )
+    reader = configure_reader(spark.readStream, width)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     positional = reader.csv(folder).select("*", F.col("_metadata.file_path").alias("_file"))
-    out_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    bound = positional.mapInArrow(_header_binder(width, columns), out_schema)
-    return na_token_nulls(bound, columns)
+    return bind_by_header(positional, width, columns)
 
 
 def cleaned_file_stream(
