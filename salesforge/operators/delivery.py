@@ -49,28 +49,19 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
     """Per topic partition: records, tombstones (NULL values), distinct values,
     and records repeating a value already in that partition.
 
-    Values are grouped per (partition, value) first, with map-side partial
-    counts, so a value sent many times collapses before the shuffle.
+    One scan and two grouping stages: (partition, value) with map-side partial
+    counts, so a value sent many times collapses before the shuffle, then
+    partition.
     """
-    per_value = messages.where(F.col("value").isNotNull()).groupBy("partition", "value").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    values = per_value.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.sum(F.col("copies") - 1).alias("repeated_records"),
-    )
-    records = messages.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
-    )
+    per_value = messages.groupBy("partition", "value").agg(F.count(F.lit(1)).alias("copies"))
+    present = F.col("value").isNotNull()
     return (
-        records.join(values, "partition", "left")
-        .select(
-            "partition",
-            "record_count",
-            "tombstones",
-            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-            F.coalesce("repeated_records", F.lit(0)).cast("bigint").alias("repeated_records"),
+        per_value.groupBy("partition")
+        .agg(
+            F.sum("copies").cast("bigint").alias("record_count"),
+            F.coalesce(F.sum(F.when(~present, F.col("copies"))), F.lit(0)).cast("bigint").alias("tombstones"),
+            F.count_if(present).cast("bigint").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(present, F.col("copies") - 1)), F.lit(0)).cast("bigint").alias("repeated_records"),
         )
         .orderBy("partition")
     )
