@@ -19,7 +19,7 @@ from salesforge.functions import (
     standardize_region,
 )
 
-WHITE = "\t\n\x0b\x0c\r \x85\xa0 　"
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u2003\u3000"
 ALPHABET = "0123456789+-.eE/:T ,$%aAnNsSeEwWxyzé™!#" + WHITE
 
 NUMBER = re.compile(r"[ \t\n\x0b\x0c\r]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[ \t\n\x0b\x0c\r]*")
