@@ -27,11 +27,25 @@ _NOT_LABEL_CHAR = (
 )
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+NA_TOKENS_SQL = ", ".join(_sql_string(t) for t in NA_TOKENS)
+
+
 def null_tokens(c: Column) -> Column:
     """NULL when the text is one of the missing-value tokens, else the text as is."""
     return F.when(~c.isin(*NA_TOKENS) | c.isNull(), c)
 
 
+def null_tokens_of(name: str) -> Column:
+    """``null_tokens`` of a named column, written as one SQL expression: an IN
+    list of many literals costs one call instead of one per token to build."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN {quoted} IN ({NA_TOKENS_SQL}) THEN NULL ELSE {quoted} END")
+
+
 def strip_unicode(c: Column) -> Column:
     """Remove Unicode white space (tabs, line breaks, no-break spaces) at both
     ends.  Spark's trim() removes only spaces; btrim() takes the whole set."""

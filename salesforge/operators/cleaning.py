@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesforge.functions import derive_month, fill_email, finite_or_null, null_tokens, parse_number
+from salesforge.functions import derive_month, fill_email, finite_or_null, parse_number
 from salesforge.functions.dates import sale_date_fields, sale_date_from_fields
 from salesforge.functions.numbers import (
     clip_discount,
@@ -24,7 +24,13 @@ from salesforge.functions.numbers import (
     price_from_number,
     quantity_from_number,
 )
-from salesforge.functions.text import label_from_text, label_text, region_from_text, region_text
+from salesforge.functions.text import (
+    label_from_text,
+    label_text,
+    null_tokens_of,
+    region_from_text,
+    region_text,
+)
 from salesforge.schema import CLEANED_COLUMNS, RAW_COLUMNS
 
 DISCOUNT_POLICIES = ("drop", "keep_null", "clip")
@@ -47,7 +53,7 @@ def na_token_nulls(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     columns and the row count are unchanged."""
     wanted = set(columns)
     return df.select(
-        *[null_tokens(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns]
+        *[null_tokens_of(c).alias(c) if c in wanted else F.col(c) for c in df.columns]
     )
 
 

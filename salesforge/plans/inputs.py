@@ -20,8 +20,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     Tables stored as many files or row groups already yield enough partitions
     and are read as they are.
     """
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
