@@ -404,3 +404,28 @@ REDELIVERY_REPORT_SQL = (
     "COUNT(value) - COUNT(DISTINCT value) AS repeated_records "
     'FROM sales_messages GROUP BY "partition" ORDER BY "partition"'
 )
+
+_TEXT_LINE = f"regexp_replace(regexp_replace(line, '\\r$', ''), {_q('^' + chr(0xFEFF))}, '')"
+
+
+def _fields(t: str) -> str:
+    unquoted = f"""regexp_replace({t}, '"(?:[^"]|"")*"', '', 'g')"""
+    return f"(length({unquoted}) - length(replace({unquoted}, ',', '')) + 1)"
+
+
+FILE_QUALITY_REPORT_SQL = (
+    "SELECT p.file_name, COUNT(*) AS line_count, "
+    "COUNT(*) FILTER (WHERE line_no > 1 AND text <> '') AS record_count, "
+    f"bool_or(line_no = 1 AND starts_with(line, {_q(chr(0xFEFF))})) AS has_bom, "
+    f"COALESCE(max(header = {_q(','.join(RAW_COLUMNS))}), FALSE) AS header_in_usual_order, "
+    "COUNT(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf_lines, "
+    "COUNT(*) FILTER (WHERE line_no > 1 AND text = '') AS empty_lines, "
+    "COUNT(*) FILTER (WHERE line_no > 1 AND text <> '' AND replace(text, ',', '') = '') AS comma_only_lines, "
+    f"COUNT(*) FILTER (WHERE line_no > 1 AND text <> '' AND {_fields('text')} < header_fields) AS short_lines, "
+    f"COUNT(*) FILTER (WHERE line_no > 1 AND text <> '' AND {_fields('text')} > header_fields) AS long_lines, "
+    "COUNT(*) FILTER (WHERE line_no > 1 AND text <> '' AND text = header) AS repeated_header_lines "
+    f"FROM (SELECT file_name, line_no, line, {_TEXT_LINE} AS text FROM csv_lines) AS p "
+    f"LEFT JOIN (SELECT file_name, {_TEXT_LINE} AS header, {_fields(_TEXT_LINE)} AS header_fields "
+    "FROM csv_lines WHERE line_no = 1) AS h ON p.file_name = h.file_name "
+    "GROUP BY p.file_name ORDER BY p.file_name"
+)

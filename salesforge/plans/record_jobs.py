@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import delivery, records
+from salesforge.operators import delivery, file_quality, records
 from salesforge.plans.inputs import read_table
 from salesforge.session import work_area
 
@@ -48,3 +48,8 @@ def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered more than once, per topic partition."""
     return delivery.redelivery_report(read_table(spark, tables_dir, "sales_messages"))
+
+
+def file_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per CSV drop file: lines, records and the kinds of dirt found."""
+    return file_quality.file_quality_report(read_table(spark, tables_dir, "csv_lines"))

@@ -55,6 +55,7 @@ CASES = {
     "daily_sales_summary": (sj.daily_sales_summary_job, sql.DAILY_SALES_SUMMARY_SQL, True),
     "late_arrival_report": (rj.late_arrival_report_job, sql.LATE_ARRIVAL_REPORT_SQL, True),
     "redelivery_report": (rj.redelivery_report_job, sql.REDELIVERY_REPORT_SQL, True),
+    "file_quality_report": (rj.file_quality_report_job, sql.FILE_QUALITY_REPORT_SQL, True),
 }
 
 
