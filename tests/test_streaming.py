@@ -142,3 +142,16 @@ def test_producer_publishes_every_line_once(spark):
     assert [v for v in values if v.get("order_id") == "ORD1"][0]["product_name"] == '"Fan\n"'
     assert topic.where(F.col("key").isNotNull()).count() == 0
     assert run().count() == 4
+
+
+def test_ingest_command(spark):
+    from salesforge.streaming.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="ingest-cli-")
+    # A made-up drop file.
+    _write(f"{root}/drops/a.csv", HEADER + "\nORD1,Mug,kitchen,2,5,0.1,North,2025-03-01,a@b.test\n")
+    args = ["ingest", "--input-dir", f"{root}/drops", "--output-dir", f"{root}/out",
+            "--checkpoint-dir", f"{root}/ck", "--once"]
+    assert main(args) == 0
+    rows = parquet_store.read_cleaned(spark, f"{root}/out").collect()
+    assert [(r.order_id, r.month, r.region) for r in rows] == [("ORD1", "2025-03", "north")]
