@@ -109,3 +109,20 @@ def cleaning_quality_report(raw: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def product_label_variants(raw: DataFrame) -> DataFrame:
+    """One row per normalised product label and raw spelling (after missing
+    tokens), with its line count, so spellings the label rule keeps apart
+    (inner spaces, deleted hyphens) can be found.  One row per pair rather
+    than a list per label, so no label's spellings are gathered in one row."""
+    nulled = na_token_nulls(raw.select("product_name"))
+    pairs = nulled.select(
+        label(F.col("product_name")).alias("product_name"),
+        F.col("product_name").alias("product_name_raw"),
+    )
+    return (
+        pairs.groupBy("product_name", "product_name_raw")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+        .orderBy("product_name", F.desc("line_count"), F.asc_nulls_first("product_name_raw"))
+    )

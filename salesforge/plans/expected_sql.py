@@ -429,3 +429,9 @@ FILE_QUALITY_REPORT_SQL = (
     "FROM csv_lines WHERE line_no = 1) AS h ON p.file_name = h.file_name "
     "GROUP BY p.file_name ORDER BY p.file_name"
 )
+
+PRODUCT_LABEL_VARIANTS_SQL = (
+    f"SELECT {_label('product_name')} AS product_name, product_name AS product_name_raw, "
+    f"COUNT(*) AS line_count FROM {_N} GROUP BY 1, 2 "
+    "ORDER BY product_name, line_count DESC, product_name_raw NULLS FIRST"
+)

@@ -85,3 +85,7 @@ def cleaning_quality_report_job(spark, tables_dir):
 
 def daily_sales_summary_job(spark, tables_dir):
     return summaries.daily_sales_summary(cleaned_sales(spark, tables_dir))
+
+
+def product_label_variants_job(spark, tables_dir):
+    return quality.product_label_variants(read_sales_raw(spark, tables_dir))

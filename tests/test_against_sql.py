@@ -56,6 +56,7 @@ CASES = {
     "late_arrival_report": (rj.late_arrival_report_job, sql.LATE_ARRIVAL_REPORT_SQL, True),
     "redelivery_report": (rj.redelivery_report_job, sql.REDELIVERY_REPORT_SQL, True),
     "file_quality_report": (rj.file_quality_report_job, sql.FILE_QUALITY_REPORT_SQL, True),
+    "product_label_variants": (sj.product_label_variants_job, sql.PRODUCT_LABEL_VARIANTS_SQL, True),
 }
 
 
