@@ -16,7 +16,7 @@ from salesforge.functions import (
 )
 from salesforge.operators.cleaning import na_token_nulls, revenue
 from salesforge.operators.measures import MONEY_SCALE
-from salesforge.schema import RAW_COLUMNS, UNKNOWN
+from salesforge.schema import EMAIL_SENTINEL, RAW_COLUMNS, UNKNOWN
 
 
 def _exact_sum(c):
@@ -126,3 +126,39 @@ def product_label_variants(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
         .orderBy("product_name", F.desc("line_count"), F.asc_nulls_first("product_name_raw"))
     )
+
+
+def order_consistency_report(raw: DataFrame) -> DataFrame:
+    """Orders whose lines disagree on customer, sale date or region.
+
+    Every raw line counts (the clip policy keeps them all).  Emails compare
+    lower-cased and stripped, missing ones ignored; dates compare as sale days
+    (a time of day may be present or not), unparseable ones ignored; regions compare as standardised,
+    ``unknown`` ignored.  Disagreement is ``min != max`` per order, so each
+    order needs only running minimum and maximum values, computed map-side.
+    Lines without an order id are left out.
+    """
+    from salesforge.operators.cleaning import clean_sales
+    from salesforge.functions import strip_unicode
+
+    cleaned = clean_sales(raw, "clip").where(F.col("order_id").isNotNull())
+    email = F.when(
+        F.col("customer_email") != F.lit(EMAIL_SENTINEL),
+        strip_unicode(F.lower(F.col("customer_email"))),
+    )
+    region = F.when(F.col("region") != F.lit(UNKNOWN), F.col("region"))
+    staged = cleaned.select(
+        "order_id", email.alias("email"), F.to_date("sale_date").alias("sale_day"), region.alias("region")
+    )
+    per_order = staged.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        (F.min("email") != F.max("email")).alias("customer_differs"),
+        (F.min("sale_day") != F.max("sale_day")).alias("date_differs"),
+        (F.min("region") != F.max("region")).alias("region_differs"),
+    )
+    flags = [F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("customer_differs", "date_differs", "region_differs")]
+    return (
+        per_order.select("order_id", "line_count", *flags)
+        .where(F.col("customer_differs") | F.col("date_differs") | F.col("region_differs"))
+        .orderBy("order_id")
+    )

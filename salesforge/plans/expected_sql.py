@@ -435,3 +435,15 @@ PRODUCT_LABEL_VARIANTS_SQL = (
     f"COUNT(*) AS line_count FROM {_N} GROUP BY 1, 2 "
     "ORDER BY product_name, line_count DESC, product_name_raw NULLS FIRST"
 )
+
+ORDER_CONSISTENCY_REPORT_SQL = (
+    "SELECT order_id, line_count, COALESCE(min_e <> max_e, FALSE) AS customer_differs, "
+    "COALESCE(min_d <> max_d, FALSE) AS date_differs, COALESCE(min_r <> max_r, FALSE) AS region_differs "
+    "FROM (SELECT order_id, COUNT(*) AS line_count, min(e) AS min_e, max(e) AS max_e, "
+    "min(sale_date) AS min_d, max(sale_date) AS max_d, min(r) AS min_r, max(r) AS max_r FROM ("
+    f"SELECT order_id, CAST(sale_date AS DATE) AS sale_date, CASE WHEN customer_email <> {_q(EMAIL_SENTINEL)} "
+    f"THEN {_strip('lower(customer_email)')} END AS e, "
+    "CASE WHEN region <> 'unknown' THEN region END AS r "
+    f"FROM ({CLEAN_SALES_CLIP_SQL}) AS c WHERE order_id IS NOT NULL) AS s GROUP BY order_id) AS o "
+    "WHERE min_e <> max_e OR min_d <> max_d OR min_r <> max_r ORDER BY order_id"
+)

@@ -89,3 +89,7 @@ def daily_sales_summary_job(spark, tables_dir):
 
 def product_label_variants_job(spark, tables_dir):
     return quality.product_label_variants(read_sales_raw(spark, tables_dir))
+
+
+def order_consistency_report_job(spark, tables_dir):
+    return quality.order_consistency_report(read_sales_raw(spark, tables_dir))

@@ -57,6 +57,7 @@ CASES = {
     "redelivery_report": (rj.redelivery_report_job, sql.REDELIVERY_REPORT_SQL, True),
     "file_quality_report": (rj.file_quality_report_job, sql.FILE_QUALITY_REPORT_SQL, True),
     "product_label_variants": (sj.product_label_variants_job, sql.PRODUCT_LABEL_VARIANTS_SQL, True),
+    "order_consistency_report": (sj.order_consistency_report_job, sql.ORDER_CONSISTENCY_REPORT_SQL, True),
 }
 
 
