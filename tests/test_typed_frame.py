@@ -1,5 +1,5 @@
-"""The reference project's own unit cases: a three-row frame with typed numbers
-and no order id."""
+"""A three-row frame with typed numbers and no order id: the cleaner accepts
+partial, already-typed input."""
 
 from pyspark.sql import functions as F
 
