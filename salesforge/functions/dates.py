@@ -12,17 +12,18 @@ ACCEPTED_DATE_PATTERN = (
     r"|\d{4}/\d{1,2}/\d{1,2}"
     r"|\d{1,2}/\d{1,2}/\d{4})\z"
 )
-_MONTH_FIRST_PATTERN = r"\A\d{1,2}/"
-_FIELD_SEPARATORS = r"[-/ T:]"
+_SEPARATORS = "-/ T:"
 
 
 def sale_date_fields(c: Column) -> dict[str, Column]:
     """First step of date parsing: the numeric parts, whether the whole text is
     an accepted form, and whether the month comes first."""
+    # One separator character makes the split a plain (non-regex) split; in
+    # an accepted text a slash at position 2 or 3 means the month comes first.
     return {
-        "parts": F.split(c, _FIELD_SEPARATORS),
+        "parts": F.split(F.translate(c, _SEPARATORS, "/" * len(_SEPARATORS)), "/"),
         "accepted": c.rlike(ACCEPTED_DATE_PATTERN),
-        "month_first": c.rlike(_MONTH_FIRST_PATTERN),
+        "month_first": F.instr(c, "/").between(2, 3),
     }
 
 

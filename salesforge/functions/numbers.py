@@ -22,10 +22,20 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.abs(c) <= F.lit(_MAX_DOUBLE), c)
 
 
+# Characters plain decimal notation may use, white space included.
+_NUMBER_CHARS = "0123456789+-.eE \t\n\x0b\x0c\r"
+
+
 def number_value(c: Column) -> Column:
     """First step of number parsing: the double the text writes, which may be
-    infinite; NULL for junk or missing."""
-    return F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
+    infinite; NULL for junk or missing.
+
+    Equivalent to matching ``NUMBER_PATTERN`` and casting, but cheaper: text
+    made only of digits, signs, points, exponent letters and white space is
+    cast, and the cast accepts exactly the plain-decimal forms among those
+    (``1d``, ``0x1p3``, ``NaN`` and ``inf`` hold other characters)."""
+    plain = F.translate(c, _NUMBER_CHARS, "") == ""
+    return F.when(plain, c.try_cast("double"))
 
 
 def parse_number(c: Column) -> Column:

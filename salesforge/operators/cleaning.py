@@ -48,6 +48,33 @@ def as_raw_text(df: DataFrame) -> DataFrame:
     )
 
 
+def with_sale_date(df: DataFrame, source: str = "sale_date", target: str = "sale_date") -> DataFrame:
+    """Add (or replace) ``target`` with the parsed sale date of ``source``, in two
+    projections so the split and pattern checks run once per row."""
+    fields = sale_date_fields(F.col(source))
+    staged = df.select(
+        "*",
+        fields["parts"].alias("_date_parts"),
+        fields["accepted"].alias("_date_ok"),
+        fields["month_first"].alias("_date_mf"),
+    )
+    parsed = sale_date_from_fields(F.col("_date_parts"), F.col("_date_ok"), F.col("_date_mf"))
+    return staged.withColumn(target, parsed).drop("_date_parts", "_date_ok", "_date_mf")
+
+
+def with_label(df: DataFrame, source: str, target: str, legacy_nulls: bool = False) -> DataFrame:
+    """Add (or replace) ``target`` with the label of ``source``, in two projections."""
+    staged = df.withColumn("_label_text", label_text(F.col(source), legacy_nulls))
+    return staged.withColumn(target, label_from_text(F.col("_label_text"))).drop("_label_text")
+
+
+def with_region(df: DataFrame, source: str = "region", target: str = "region",
+                legacy_nulls: bool = False) -> DataFrame:
+    """Add (or replace) ``target`` with the standard region of ``source``, in two projections."""
+    staged = df.withColumn("_region_text", region_text(F.col(source), legacy_nulls))
+    return staged.withColumn(target, region_from_text(F.col("_region_text"))).drop("_region_text")
+
+
 def na_token_nulls(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Turn missing-value tokens into NULL in the given text columns; other
     columns and the row count are unchanged."""

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesforge.functions import derive_month, parse_sale_date
-from salesforge.operators.cleaning import na_token_nulls
+from salesforge.functions import derive_month
+from salesforge.operators.cleaning import na_token_nulls, with_sale_date
 from salesforge.operators.records import decoded_rows, drop_header_rows, with_decoded
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -24,9 +24,7 @@ def late_arrival_report(messages: DataFrame, late_after_days: int = 7) -> DataFr
     rows = drop_header_rows(
         decoded_rows(with_decoded(messages), keep=("partition", "offset", "timestamp"))
     )
-    dated = na_token_nulls(rows).select(
-        "timestamp", parse_sale_date(F.col("sale_date")).alias("sale_date")
-    )
+    dated = with_sale_date(na_token_nulls(rows).select("timestamp", "sale_date"))
     publish_day = F.floor(F.unix_micros("timestamp") / F.lit(_MICROS_PER_DAY))
     sale_day = F.unix_date(F.to_date("sale_date"))
     delays = dated.select(

@@ -11,10 +11,14 @@ from salesforge.functions import (
     coerce_unit_price,
     label,
     parse_number,
-    parse_sale_date,
-    standardize_region,
 )
-from salesforge.operators.cleaning import na_token_nulls, revenue
+from salesforge.operators.cleaning import (
+    na_token_nulls,
+    revenue,
+    with_label,
+    with_region,
+    with_sale_date,
+)
 from salesforge.operators.measures import MONEY_SCALE
 from salesforge.schema import EMAIL_SENTINEL, RAW_COLUMNS, UNKNOWN
 
@@ -74,27 +78,38 @@ def discount_policy_totals(raw: DataFrame) -> DataFrame:
 
 def cleaning_quality_report(raw: DataFrame) -> DataFrame:
     """Per raw column: values missing (after missing tokens) and values present
-    but unusable by the cleaning rules.  One scan, one row per column."""
+    but unusable by the cleaning rules.  One scan, one row per column; the
+    costly rule steps are projected once before the counts."""
     nulled = na_token_nulls(raw.select(*RAW_COLUMNS))
     c = F.col
-    q_num = parse_number(c("quantity"))
-    d_num = parse_number(c("discount_percent"))
+    staged = with_sale_date(
+        with_region(
+            with_label(with_label(nulled, "product_name", "_product"), "category", "_category"),
+            "region", "_region",
+        ),
+        "sale_date", "_date",
+    ).select(
+        "*",
+        parse_number(c("quantity")).alias("_q"),
+        parse_number(c("unit_price")).alias("_p"),
+        parse_number(c("discount_percent")).alias("_d"),
+    )
     invalid = {
         "order_id": F.lit(False),
-        "product_name": label(c("product_name")) == UNKNOWN,
-        "category": label(c("category")) == UNKNOWN,
-        "quantity": q_num.isNull() | q_num.try_cast("bigint").isNull(),
-        "unit_price": parse_number(c("unit_price")).isNull(),
-        "discount_percent": d_num.isNull() | ~d_num.between(0.0, 1.0),
-        "region": standardize_region(c("region")) == UNKNOWN,
-        "sale_date": parse_sale_date(c("sale_date")).isNull(),
+        "product_name": c("_product") == UNKNOWN,
+        "category": c("_category") == UNKNOWN,
+        "quantity": c("_q").isNull() | c("_q").try_cast("bigint").isNull(),
+        "unit_price": c("_p").isNull(),
+        "discount_percent": c("_d").isNull() | ~c("_d").between(0.0, 1.0),
+        "region": c("_region") == UNKNOWN,
+        "sale_date": c("_date").isNull(),
         "customer_email": F.lit(False),
     }
     aggs = []
     for name in RAW_COLUMNS:
         aggs.append(F.count_if(c(name).isNull()).alias(f"{name}__missing"))
         aggs.append(F.count_if(c(name).isNotNull() & invalid[name]).alias(f"{name}__invalid"))
-    counts = nulled.agg(*aggs)
+    counts = staged.agg(*aggs)
     return counts.select(
         F.inline(
             F.array(

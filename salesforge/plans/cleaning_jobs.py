@@ -15,10 +15,7 @@ from salesforge.functions import (
     coerce_unit_price,
     derive_month,
     fill_email,
-    label,
     parse_number,
-    parse_sale_date,
-    standardize_region,
 )
 from salesforge.operators.cleaning import (
     clean_sales,
@@ -26,6 +23,9 @@ from salesforge.operators.cleaning import (
     filter_discount,
     na_token_nulls,
     revenue,
+    with_label,
+    with_region,
+    with_sale_date,
 )
 from salesforge.plans.inputs import read_sales_raw, read_table
 
@@ -60,27 +60,29 @@ def discount_clip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _raw_and_staged(spark, tables_dir, column, add):
+    raw = _nulled(spark, tables_dir).select(F.col(column).alias(f"{column}_raw"))
+    return add(raw, f"{column}_raw", column).select(f"{column}_raw", column)
+
+
 def standardize_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _raw_and_rule(spark, tables_dir, "region", standardize_region)
+    return _raw_and_staged(spark, tables_dir, "region", with_region)
 
 
 def normalize_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _raw_and_rule(spark, tables_dir, "category", label)
+    return _raw_and_staged(spark, tables_dir, "category", with_label)
 
 
 def normalize_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _raw_and_rule(spark, tables_dir, "product_name", label)
+    return _raw_and_staged(spark, tables_dir, "product_name", with_label)
 
 
 def parse_sale_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _raw_and_rule(spark, tables_dir, "sale_date", parse_sale_date)
+    return _raw_and_staged(spark, tables_dir, "sale_date", with_sale_date)
 
 
 def derive_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _nulled(spark, tables_dir).select(
-        F.col("sale_date").alias("sale_date_raw"),
-        parse_sale_date(F.col("sale_date")).alias("sale_date"),
-    )
+    parsed = _raw_and_staged(spark, tables_dir, "sale_date", with_sale_date)
     return parsed.select("*", derive_month(F.col("sale_date")).alias("month"))
 
 

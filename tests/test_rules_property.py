@@ -20,7 +20,7 @@ from salesforge.functions import (
 )
 
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u2003\u3000"
-ALPHABET = "0123456789+-.eE/:T ,$%aAnNsSeEwWxyzé™!#" + WHITE
+ALPHABET = "0123456789+-.eE/:T ,$%aAnNsSeEwWxyzdDfFpPIity_é™!#" + WHITE
 
 NUMBER = re.compile(r"[ \t\n\x0b\x0c\r]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[ \t\n\x0b\x0c\r]*")
 
@@ -119,8 +119,9 @@ def run(spark, rule, values):
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
 
-@SETTINGS
-@given(values=texts)
+@settings(max_examples=60, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.eEdDfFxpIinfty \t\r\x0b", max_size=8),
+                                 st.text(alphabet=ALPHABET, max_size=14)), min_size=1, max_size=80))
 def test_numbers(spark, values):
     assert run(spark, coerce_quantity, values) == [py_quantity(v) for v in values]
     prices = run(spark, coerce_unit_price, values)
