@@ -86,7 +86,3 @@ def dashboard_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = {name: spark.table(f"`{REPORT_DATABASE}`.`{name}`") for name in SUMMARY_TABLES}
     return dashboard_feeds(stored)
 
-
-def preview_stored_rows(spark: SparkSession, dataset_dir: str, n: int = 5) -> DataFrame:
-    """Any ``n`` rows of a stored dataset."""
-    return parquet_store.read_cleaned(spark, dataset_dir).limit(n)

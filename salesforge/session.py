@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,3 @@ def work_area(spark: SparkSession, job: str) -> str:
     """A new, unique folder path for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/salesforge/{job}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
