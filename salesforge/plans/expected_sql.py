@@ -137,7 +137,7 @@ DERIVE_REVENUE_SQL = (
 )
 
 
-def _clean(policy: str = "drop", legacy: bool = False, source: str = "sales_raw", typed: bool = False) -> str:
+def cleaned_sql(policy: str = "drop", legacy: bool = False, source: str = "sales_raw", typed: bool = False) -> str:
     text_cols = [c for c in RAW_COLUMNS if not (typed and c in ("unit_price", "discount_percent"))]
     nulled = ", ".join(
         f"{_nulled(c)} AS {c}" if c in text_cols else c for c in RAW_COLUMNS
@@ -172,57 +172,57 @@ def _clean(policy: str = "drop", legacy: bool = False, source: str = "sales_raw"
     )
 
 
-CLEAN_SALES_SQL = _clean("drop")
-CLEAN_SALES_STREAM_SQL = _clean("keep_null")
-CLEAN_SALES_CLIP_SQL = _clean("clip")
-CLEAN_SALES_LEGACY_NULLS_SQL = _clean("drop", legacy=True)
-CLEAN_TYPED_EXPORT_SQL = _clean("drop", source="sales_export", typed=True)
+CLEAN_SALES_SQL = cleaned_sql("drop")
+CLEAN_SALES_STREAM_SQL = cleaned_sql("keep_null")
+CLEAN_SALES_CLIP_SQL = cleaned_sql("clip")
+CLEAN_SALES_LEGACY_NULLS_SQL = cleaned_sql("drop", legacy=True)
+CLEAN_TYPED_EXPORT_SQL = cleaned_sql("drop", source="sales_export", typed=True)
 
 _C = f"({CLEAN_SALES_SQL}) AS cleaned"
 
 
-def _sum(c: str, scale: int = 6) -> str:
+def exact_sum_sql(c: str, scale: int = 6) -> str:
     return f"CAST(SUM(CAST({c} AS DECIMAL(38,{scale}))) AS DOUBLE)"
 
 
-def _avg(c: str) -> str:
-    return f"({_sum(c, 10)} / NULLIF(COUNT({c}), 0))"
+def mean_sql(c: str) -> str:
+    return f"({exact_sum_sql(c, 10)} / NULLIF(COUNT({c}), 0))"
 
 
 MONTHLY_SALES_SUMMARY_SQL = (
-    f"SELECT month, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
-    f"{_avg('discount_percent')} AS avg_discount FROM {_C} GROUP BY month ORDER BY month"
+    f"SELECT month, {exact_sum_sql('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
+    f"{mean_sql('discount_percent')} AS avg_discount FROM {_C} GROUP BY month ORDER BY month"
 )
 TOP_PRODUCTS_SQL = (
-    f"SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS total_units, {_sum('revenue')} AS total_revenue "
+    f"SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS total_units, {exact_sum_sql('revenue')} AS total_revenue "
     f"FROM {_C} GROUP BY product_name ORDER BY total_revenue DESC NULLS LAST, product_name LIMIT 10"
 )
 REGION_WISE_PERFORMANCE_SQL = (
-    f"SELECT region, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty "
+    f"SELECT region, {exact_sum_sql('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty "
     f"FROM {_C} GROUP BY region ORDER BY total_revenue DESC NULLS LAST, region"
 )
 CATEGORY_DISCOUNT_MAP_SQL = (
-    f"SELECT category, {_avg('discount_percent')} AS avg_discount FROM {_C} "
+    f"SELECT category, {mean_sql('discount_percent')} AS avg_discount FROM {_C} "
     "GROUP BY category ORDER BY avg_discount DESC NULLS LAST, category"
 )
 ORDER_TOTALS_SQL = (
-    f"SELECT order_id, {_sum('revenue')} AS order_revenue, COUNT(*) AS line_items FROM {_C} "
+    f"SELECT order_id, {exact_sum_sql('revenue')} AS order_revenue, COUNT(*) AS line_items FROM {_C} "
     "GROUP BY order_id ORDER BY order_revenue DESC NULLS LAST, order_id NULLS LAST"
 )
 ANOMALY_RECORDS_SQL = ORDER_TOTALS_SQL + " LIMIT 5"
 CATEGORY_SALES_TREND_SQL = (
-    f"SELECT month, category, {_sum('revenue')} AS total_revenue, "
+    f"SELECT month, category, {exact_sum_sql('revenue')} AS total_revenue, "
     f"CAST(SUM(quantity) AS BIGINT) AS total_units FROM {_C} GROUP BY month, category "
     "ORDER BY month, category"
 )
 CUSTOMER_ORDER_SUMMARY_SQL = (
-    f"SELECT customer_email, COUNT(DISTINCT order_id) AS total_orders, {_sum('revenue')} AS total_revenue, "
-    f"{_avg('discount_percent')} AS avg_discount FROM {_C} WHERE customer_email IS NOT NULL "
+    f"SELECT customer_email, COUNT(DISTINCT order_id) AS total_orders, {exact_sum_sql('revenue')} AS total_revenue, "
+    f"{mean_sql('discount_percent')} AS avg_discount FROM {_C} WHERE customer_email IS NOT NULL "
     "GROUP BY customer_email ORDER BY total_revenue DESC NULLS LAST, customer_email"
 )
 TOP_CUSTOMERS_SQL = CUSTOMER_ORDER_SUMMARY_SQL + " LIMIT 20"
 DISCOUNT_EFFECTIVENESS_SQL = (
-    f"SELECT category, {_avg('discount_percent')} AS avg_discount, {_sum('revenue')} AS total_revenue "
+    f"SELECT category, {mean_sql('discount_percent')} AS avg_discount, {exact_sum_sql('revenue')} AS total_revenue "
     f"FROM {_C} GROUP BY category ORDER BY total_revenue DESC NULLS LAST, category"
 )
 LOG_SAFE_REVENUE_SQL = (
@@ -231,8 +231,8 @@ LOG_SAFE_REVENUE_SQL = (
     f"FROM ({MONTHLY_SALES_SUMMARY_SQL}) AS m ORDER BY month"
 )
 SALES_CUBE_SQL = (
-    f"SELECT month, region, category, COUNT(*) AS line_count, {_sum('revenue')} AS total_revenue, "
-    f"CAST(SUM(quantity) AS BIGINT) AS total_qty, {_sum('discount_percent', 10)} AS discount_sum, "
+    f"SELECT month, region, category, COUNT(*) AS line_count, {exact_sum_sql('revenue')} AS total_revenue, "
+    f"CAST(SUM(quantity) AS BIGINT) AS total_qty, {exact_sum_sql('discount_percent', 10)} AS discount_sum, "
     f"COUNT(discount_percent) AS discount_count FROM {_C} GROUP BY month, region, category "
     "ORDER BY month, region, category"
 )
@@ -241,7 +241,7 @@ SALES_CUBE_SQL = (
 def _policy_row(name: str, sql: str) -> str:
     return (
         f"SELECT '{name}' AS policy, COUNT(*) AS row_count, COUNT(revenue) AS revenue_rows, "
-        f"{_sum('revenue')} AS total_revenue, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_qty "
+        f"{exact_sum_sql('revenue')} AS total_revenue, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_qty "
         f"FROM ({sql}) AS t"
     )
 
@@ -288,15 +288,21 @@ SUMMARY_RECONCILIATION_SQL = (
             _summary_total("discount_effectiveness", DISCOUNT_EFFECTIVENESS_SQL),
         ]
     )
-    + f") AS s, (SELECT {_sum('revenue')} AS cleaned_revenue FROM {_C}) AS c ORDER BY summary_name"
+    + f") AS s, (SELECT {exact_sum_sql('revenue')} AS cleaned_revenue FROM {_C}) AS c ORDER BY summary_name"
 )
 
 MONTH_RANGE_SUMMARY_SQL = (
-    f"SELECT month, region, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
+    f"SELECT month, region, {exact_sum_sql('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
     f"COUNT(*) AS line_count FROM {_C} WHERE month BETWEEN '2025-01' AND '2025-12' "
     "GROUP BY month, region ORDER BY month, region"
 )
 
+def summary_listing_sql(cleaned_from: str) -> str:
+    """Names and row counts of the eight summary tables built over ``cleaned_from``
+    (a parenthesised cleaned-rows query with an alias)."""
+    return MATERIALIZE_TABLES_SQL.replace(_C, cleaned_from)
+
+
 MATERIALIZE_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql}) AS t"
     for name, sql in [
@@ -346,41 +352,10 @@ DROP_HEADER_ROWS_SQL = (
     f"SELECT * FROM ({DECODE_JSON_SQL}) AS d WHERE order_id IS DISTINCT FROM 'order_id'"
 )
 
-# Stream route: the keep-null cleaner over decoded, non-header messages.
-STREAM_ETL_SQL = _clean("keep_null", source=f"({DROP_HEADER_ROWS_SQL}) AS src")
-_S = f"({STREAM_ETL_SQL}) AS cleaned"
-
-STREAM_MONTHLY_TOTALS_SQL = (
-    f"SELECT month, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
-    f"{_avg('discount_percent')} AS avg_discount, COUNT(*) AS line_count FROM {_S} "
-    "GROUP BY month ORDER BY month"
-)
-STREAM_REGION_TOTALS_SQL = (
-    f"SELECT region, {_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
-    f"COUNT(*) AS line_count FROM {_S} GROUP BY region ORDER BY region"
-)
-STREAM_CATEGORY_TREND_SQL = (
-    f"SELECT month, category, {_sum('revenue')} AS total_revenue, "
-    f"CAST(SUM(quantity) AS BIGINT) AS total_units FROM {_S} GROUP BY month, category "
-    "ORDER BY month, category"
-)
-STREAM_SUMMARIES_SQL = MATERIALIZE_TABLES_SQL.replace(_C, _S)
-
-TOPIC_SUBSCRIBE_SQL = (
-    'SELECT "key", value, topic, "partition", "offset", "timestamp", timestampType FROM sales_messages'
-)
-
-# Producer then consumer: records of csv_lines, header echoes dropped, keep-null cleaner.
-CSV_TOPIC_PARQUET_SQL = _clean(
-    "keep_null",
-    source=f"(SELECT * FROM ({LINES_TO_RECORDS_SQL}) AS r "
-    "WHERE order_id IS DISTINCT FROM 'order_id') AS src",
-)
-
 DAILY_SALES_SUMMARY_SQL = (
     "SELECT COALESCE(strftime(sale_date, '%Y-%m-%d'), 'unknown') AS sale_day, "
     "strftime(sale_date, '%a') AS weekday, "
-    f"{_sum('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
+    f"{exact_sum_sql('revenue')} AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_qty, "
     f"COUNT(*) AS line_count FROM {_C} GROUP BY 1, 2 ORDER BY 1"
 )
 
