@@ -5,8 +5,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import sys
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class BatchEtlResult:
+    run_dir: str
     dataset: DataFrame
     tables: DataFrame
     preview: DataFrame
@@ -45,19 +48,26 @@ def run_batch_etl(
     policy: str = "drop",
 ) -> BatchEtlResult:
     """Read every CSV file under ``input_dir`` with a fixed text schema, clean the
-    records, replace ``output_dir`` with Parquet partitioned by month then
-    region, and rebuild the eight summary tables in ``database`` from it.
-
-    The cleaned output is written once and read back for the summaries, so
-    the CSV files are parsed a single time.
+    records, write them as Parquet partitioned by month then region, and
+    rebuild the eight summary tables in ``database`` from that dataset.
+
+    Each run writes a new folder ``output_dir/run-<time>-<id>`` holding
+    ``cleaned`` (the dataset) and ``summaries`` (the tables' files); the tables
+    in ``database`` then point at this run, so they and the returned dataset
+    hold only the current files' rows.  Earlier runs' folders are left for the
+    caller to keep or remove.  The cleaned output is written once and read back
+    for the summaries, so the CSV files are parsed a single time.
     """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    run_dir = f"{output_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
     cleaned = clean_sales(csv_scan(spark, input_dir), policy)
-    dataset_dir = f"{output_dir.rstrip('/')}/cleaned"
+    dataset_dir = f"{run_dir}/cleaned"
     parquet_store.write_partitioned(cleaned, dataset_dir)
     view = parquet_store.register_cleaned_view(spark, dataset_dir)
-    tables.ensure_database(spark, database, f"{output_dir.rstrip('/')}/warehouse")
-    listing = tables.materialize_tables(spark, view, database, cube_dir=f"{output_dir.rstrip('/')}/cube")
+    tables.ensure_database(spark, database)
+    listing = tables.materialize_tables(spark, view, database, work_dir=f"{run_dir}/summaries")
     return BatchEtlResult(
+        run_dir=run_dir,
         dataset=parquet_store.read_cleaned(spark, dataset_dir),
         tables=listing,
         preview=preview_rows(view),

@@ -35,7 +35,7 @@ def corrupt_message_quarantine_job(spark: SparkSession, tables_dir: str) -> Data
     """Write the records that do not decode to their own folder; read it back."""
     target = f"{work_area(spark, 'quarantine')}/quarantine"
     records.corrupt_messages(read_table(spark, tables_dir, "sales_messages")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(target)
     return spark.read.parquet(target)
 

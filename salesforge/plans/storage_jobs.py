@@ -1,8 +1,8 @@
 """Jobs that store the cleaned dataset and the summary tables, then read them.
 
-Outputs go to a fresh folder under the session's checkpoint root (the shared
+Outputs go to a new folder under the session's checkpoint root (the shared
 folder a cluster names in ``spark.checkpoint.dir``), so every run is
-independent and nothing in a caller-given path is removed.
+independent and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -65,8 +65,8 @@ def build_report_tables(spark: SparkSession, tables_dir: str, job: str, database
     dataset = f"{area}/cleaned"
     parquet_store.write_partitioned(cleaned_sales(spark, tables_dir), dataset)
     view = parquet_store.register_cleaned_view(spark, dataset)
-    tables.ensure_database(spark, database, f"{area}/warehouse")
-    return tables.materialize_tables(spark, view, database, cube_dir=f"{area}/cube")
+    tables.ensure_database(spark, database)
+    return tables.materialize_tables(spark, view, database, work_dir=f"{area}/summaries")
 
 
 def materialize_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:

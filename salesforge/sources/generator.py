@@ -87,9 +87,9 @@ def generate_sales(
 
 
 def write_sales_csv(lines: DataFrame, folder: str) -> None:
-    """Write generated lines as headed CSV files (blank fields stay empty)."""
+    """Write generated lines as headed CSV files into a new folder (blank fields stay empty)."""
     (
-        lines.write.mode("overwrite")
+        lines.write.mode("errorifexists")
         .option("header", True)
         .option("emptyValue", "")
         .option("nullValue", "")

@@ -11,29 +11,25 @@ from salesforge.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, PARTITION_COLUMNS
 def write_partitioned(
     cleaned: DataFrame,
     target_dir: str,
-    replace: str = "all",
     max_records_per_file: int = 5_000_000,
 ) -> None:
-    """Write cleaned rows under ``target_dir/month=…/region=…``.
-
-    ``replace="all"`` replaces everything under the target (no stale files);
-    ``replace="partitions"`` replaces only the month/region folders present in
-    this input.  Rows are rebalanced on the partition columns before the write:
-    unlike a plain ``repartition`` this lets adaptive execution split a hot
-    folder such as ``month=unknown`` over several tasks and files, while small
-    folders still get few files.
+    """Write cleaned rows as a new dataset under ``target_dir/month=…/region=…``.
+
+    The target must not exist yet: a run writes its own new folder (a run id
+    in the path), so the dataset read back holds exactly this run's rows and
+    nothing earlier is ever deleted.  Rows are rebalanced on the partition
+    columns before the write: unlike a plain ``repartition`` this lets adaptive
+    execution split a hot folder such as ``month=unknown`` over several tasks
+    and files, while small folders still get few files.
     """
-    if replace not in ("all", "partitions"):
-        raise ValueError("replace must be 'all' or 'partitions'")
-    writer = (
+    (
         cleaned.select(*CLEANED_COLUMNS)
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.partitionBy(*PARTITION_COLUMNS)
         .option("maxRecordsPerFile", max_records_per_file)
-        .option("partitionOverwriteMode", "static" if replace == "all" else "dynamic")
-        .mode("overwrite")
+        .mode("errorifexists")
+        .parquet(target_dir)
     )
-    writer.parquet(target_dir)
 
 
 def read_cleaned(spark: SparkSession, dataset_dir: str) -> DataFrame:

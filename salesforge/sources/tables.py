@@ -30,11 +30,8 @@ def order_columns(name: str):
     ]
 
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def ensure_database(spark: SparkSession, database: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
 def build_summaries(cleaned: DataFrame, cube: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -56,19 +53,27 @@ def materialize_tables(
     spark: SparkSession,
     cleaned: DataFrame,
     database: str,
-    cube_dir: str,
+    work_dir: str,
 ) -> DataFrame:
     """Build or replace the eight summary tables in ``database`` and list them.
 
-    The month/region/category partial aggregate is written once to
-    ``cube_dir`` (a small table, one row per combination present) and the five
-    summaries over those keys roll up from it, so the cleaned rows are scanned
-    four times (cube, products, orders, customers) instead of eight.
+    ``work_dir`` is a new folder of this run.  The month/region/category
+    partial aggregate is written there once (a small table, one row per
+    combination present) and the five summaries over those keys roll up from
+    it, so the cleaned rows are scanned four times (cube, products, orders,
+    customers) instead of eight.  Each table is stored under ``work_dir`` and
+    registered as an external table: replacing it swaps the catalog entry and
+    leaves any earlier run's files where they are.
     """
-    summaries.sales_cube_measures(cleaned).write.mode("overwrite").parquet(cube_dir)
-    cube = spark.read.parquet(cube_dir)
+    summaries.sales_cube_measures(cleaned).write.mode("errorifexists").parquet(f"{work_dir}/cube")
+    cube = spark.read.parquet(f"{work_dir}/cube")
     for name, frame in build_summaries(cleaned, cube).items():
-        frame.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        (
+            frame.write.mode("overwrite")
+            .format("parquet")
+            .option("path", f"{work_dir}/tables/{name}")
+            .saveAsTable(f"`{database}`.`{name}`")
+        )
     return list_tables(spark, database)
 
 

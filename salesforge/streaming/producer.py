@@ -2,9 +2,9 @@
 
 New files are taken up by a checkpointed file stream; each micro-batch pairs
 every line with its file's header and sends
-the JSON records to a sink.  A Kafka sink is at-least-once (a retried batch
-may send a record twice); the folder-backed topic writes each micro-batch to
-its own ``batch=N`` folder with overwrite, so a retried batch replaces itself.
+the JSON records to a sink.  Both sinks are at-least-once: a micro-batch
+retried after a failure may send its records again.  The folder-backed topic
+appends each micro-batch under its own ``batch=N`` folder and never deletes.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def kafka_sink(bootstrap_servers: str, topic: str, **options: str) -> Sink:
 
 
 def folder_topic_sink(topic_dir: str, topic: str) -> Sink:
-    """Store messages as topic records (null key, UTF-8 value) under
+    """Append messages as topic records (null key, UTF-8 value) under
     ``topic_dir/batch=N``; each topic partition's offsets grow with the batch."""
     if not topic:
         raise ValueError("a topic name is required")
@@ -114,7 +114,7 @@ def folder_topic_sink(topic_dir: str, topic: str) -> Sink:
                 F.current_timestamp().alias("timestamp"),
                 F.lit(0).alias("timestampType"),
             )
-            .write.mode("overwrite")
+            .write.mode("append")
             .parquet(f"{topic_dir}/batch={batch_id}")
         )
 

@@ -1,9 +1,10 @@
 """Running totals over the cleaned sales stream, kept in checkpointed state.
 
 Each total is a streaming aggregation in update mode: a micro-batch emits only
-the groups it changed, and the sink stores those rows under
-``changes_dir/batch=N`` (overwrite, so a retried batch replaces itself).  The
-current totals are the latest row of every group.  No watermark: a late sale
+the groups it changed, and the sink appends those rows under
+``changes_dir/batch=N``.  The current totals are the latest row of every
+group; a batch retried after a failure appends the same rows again, which
+leaves the latest values unchanged.  Nothing is ever deleted.  No watermark: a late sale
 updates its own month whenever it arrives, and no group is ever closed.
 """
 
@@ -73,7 +74,7 @@ def start_running_totals(
     """Keep ``totals`` (a streaming aggregation) up to date under ``changes_dir``."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+        changed.write.mode("append").parquet(f"{changes_dir}/batch={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("update")

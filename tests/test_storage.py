@@ -30,15 +30,22 @@ def test_write_layout_and_round_trip(spark, small_tables):
         assert len(part) > 0, (month, region)
 
 
-def test_second_write_replaces_the_first(spark, small_tables):
-    target = os.path.join(tempfile.mkdtemp(prefix="store-"), "cleaned")
+def test_existing_dataset_is_never_overwritten(spark, small_tables):
+    root = tempfile.mkdtemp(prefix="store-")
     cleaned = clean_sales(read_sales_raw(spark, small_tables))
-    parquet_store.write_partitioned(cleaned, target)
+    parquet_store.write_partitioned(cleaned, os.path.join(root, "run1"))
+    before = sorted(glob.glob(os.path.join(root, "run1", "**", "*.parquet"), recursive=True))
+    try:
+        parquet_store.write_partitioned(cleaned.where("region = 'north'"), os.path.join(root, "run1"))
+        raise AssertionError("writing into an existing dataset must fail")
+    except Exception as error:
+        assert "already exists" in str(error).lower() or "path_already_exists" in str(error).lower()
+    assert sorted(glob.glob(os.path.join(root, "run1", "**", "*.parquet"), recursive=True)) == before
     only_north = cleaned.where("region = 'north'")
-    parquet_store.write_partitioned(only_north, target)
-    back = parquet_store.read_cleaned(spark, target)
+    parquet_store.write_partitioned(only_north, os.path.join(root, "run2"))
+    back = parquet_store.read_cleaned(spark, os.path.join(root, "run2"))
     assert back.count() == only_north.count()
-    assert not glob.glob(os.path.join(target, "month=*", "region=south"))
+    assert not glob.glob(os.path.join(root, "run2", "month=*", "region=south"))
 
 
 def test_month_range_reads_only_its_partitions(spark, small_tables):
@@ -55,10 +62,13 @@ def test_month_range_reads_only_its_partitions(spark, small_tables):
 def test_tables_are_replaced_not_doubled(spark, small_tables):
     area = tempfile.mkdtemp(prefix="tables-")
     cleaned = clean_sales(read_sales_raw(spark, small_tables))
-    tables.ensure_database(spark, "test_reports", f"{area}/warehouse")
-    first = tables.materialize_tables(spark, cleaned, "test_reports", f"{area}/cube").collect()
-    second = tables.materialize_tables(spark, cleaned, "test_reports", f"{area}/cube").collect()
+    tables.ensure_database(spark, "test_reports")
+    first = tables.materialize_tables(spark, cleaned, "test_reports", f"{area}/run1").collect()
+    kept = sorted(glob.glob(f"{area}/run1/tables/**/*.parquet", recursive=True))
+    second = tables.materialize_tables(spark, cleaned, "test_reports", f"{area}/run2").collect()
     assert first == second
+    # Replacing the tables leaves the first run's files in place.
+    assert kept and sorted(glob.glob(f"{area}/run1/tables/**/*.parquet", recursive=True)) == kept
     assert sorted(r.table_name for r in first) == sorted(SUMMARY_TABLES)
     monthly = tables.read_summary(spark, "test_reports").collect()
     assert [r.month for r in monthly] == sorted(r.month for r in monthly)
