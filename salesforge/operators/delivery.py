@@ -47,12 +47,16 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
     """Per topic partition: records, tombstones (NULL values), distinct values,
     and records repeating a value already in that partition.
 
-    One scan and two grouping stages: (partition, value) with map-side partial
-    counts, so a value sent many times collapses before the shuffle, then
-    partition.
+    One scan and two grouping stages: (partition, value digest) with map-side
+    partial counts, so a value sent many times collapses before the shuffle,
+    then partition.  Values are compared by SHA-256 digest and length, so the
+    shuffle carries 32 bytes per value instead of the message itself.
     """
-    per_value = messages.groupBy("partition", "value").agg(F.count(F.lit(1)).alias("copies"))
-    present = F.col("value").isNotNull()
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    per_value = messages.groupBy(
+        "partition", digest.alias("_digest"), F.length("value").alias("_length")
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    present = F.col("_digest").isNotNull()
     return (
         per_value.groupBy("partition")
         .agg(
