@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,7 @@ def materialize_tables(
     cleaned: DataFrame,
     database: str,
     work_dir: str,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Build or replace the eight summary tables in ``database`` and list them.
 
@@ -67,13 +70,20 @@ def materialize_tables(
     """
     summaries.sales_cube_measures(cleaned).write.mode("errorifexists").parquet(f"{work_dir}/cube")
     cube = spark.read.parquet(f"{work_dir}/cube")
-    for name, frame in build_summaries(cleaned, cube).items():
+
+    def store(item) -> None:
+        name, frame = item
         (
             frame.write.mode("overwrite")
             .format("parquet")
             .option("path", f"{work_dir}/tables/{name}")
             .saveAsTable(f"`{database}`.`{name}`")
         )
+
+    # The eight writes are independent jobs; submitting them from a few threads
+    # lets the cluster run their small final stages side by side.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(pool.map(store, build_summaries(cleaned, cube).items()))
     return list_tables(spark, database)
 
 
