@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.functions import (
@@ -11,8 +11,10 @@ from salesforge.functions import (
     coerce_unit_price,
     label,
     parse_number,
+    strip_unicode,
 )
 from salesforge.operators.cleaning import (
+    clean_sales,
     na_token_nulls,
     revenue,
     with_label,
@@ -153,9 +155,6 @@ def order_consistency_report(raw: DataFrame) -> DataFrame:
     order needs only running minimum and maximum values, computed map-side.
     Lines without an order id are left out.
     """
-    from salesforge.operators.cleaning import clean_sales
-    from salesforge.functions import strip_unicode
-
     cleaned = clean_sales(raw, "clip").where(F.col("order_id").isNotNull())
     email = F.when(
         F.col("customer_email") != F.lit(EMAIL_SENTINEL),
@@ -177,3 +176,39 @@ def order_consistency_report(raw: DataFrame) -> DataFrame:
         .where(F.col("customer_differs") | F.col("date_differs") | F.col("region_differs"))
         .orderBy("order_id")
     )
+
+
+def region_spelling_report(raw: DataFrame) -> DataFrame:
+    """One row per raw region spelling (after missing tokens) with the standard
+    region it maps to and its line count, to review first-letter matches."""
+    nulled = na_token_nulls(raw.select("region"))
+    mapped = with_region(nulled.withColumnRenamed("region", "region_raw"), "region_raw", "region")
+    return (
+        mapped.groupBy("region", "region_raw")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+        .select("region_raw", "region", "line_count")
+        .orderBy("region", F.desc("line_count"), F.asc_nulls_first("region_raw"))
+    )
+
+
+def customer_email_variants(raw: DataFrame) -> DataFrame:
+    """Emails that differ only in case or outer white space: one row per
+    spelling of such a customer, with the shared lower-cased, stripped form,
+    the number of spellings and the spelling's line count.
+
+    Spellings are counted per (form, spelling) first; the window then spans
+    only the few spellings of one form, never its lines.
+    """
+    nulled = na_token_nulls(raw.select("customer_email")).where(F.col("customer_email").isNotNull())
+    spellings = nulled.groupBy(
+        strip_unicode(F.lower(F.col("customer_email"))).alias("customer_key"),
+        F.col("customer_email").alias("email_spelling"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+    counted = spellings.withColumn(
+        "spelling_count", F.count(F.lit(1)).over(Window.partitionBy("customer_key")).cast("bigint")
+    )
+    return (
+        counted.where(F.col("spelling_count") > 1)
+        .select("customer_key", "email_spelling", "spelling_count", "line_count")
+        .orderBy("customer_key", F.desc("line_count"), "email_spelling")
+    )

@@ -422,3 +422,16 @@ ORDER_CONSISTENCY_REPORT_SQL = (
     f"FROM ({CLEAN_SALES_CLIP_SQL}) AS c WHERE order_id IS NOT NULL) AS s GROUP BY order_id) AS o "
     "WHERE min_e <> max_e OR min_d <> max_d OR min_r <> max_r ORDER BY order_id"
 )
+
+REGION_SPELLING_REPORT_SQL = (
+    f"SELECT region AS region_raw, {_region('region')} AS region, COUNT(*) AS line_count FROM {_N} "
+    "GROUP BY 1, 2 ORDER BY region, line_count DESC, region_raw NULLS FIRST"
+)
+CUSTOMER_EMAIL_VARIANTS_SQL = (
+    "SELECT customer_key, email_spelling, spelling_count, line_count FROM ("
+    "SELECT customer_key, email_spelling, line_count, "
+    "COUNT(*) OVER (PARTITION BY customer_key) AS spelling_count FROM ("
+    f"SELECT {_strip('lower(customer_email)')} AS customer_key, customer_email AS email_spelling, "
+    f"COUNT(*) AS line_count FROM {_N} WHERE customer_email IS NOT NULL GROUP BY 1, 2) AS g) AS w "
+    "WHERE spelling_count > 1 ORDER BY customer_key, line_count DESC, email_spelling"
+)

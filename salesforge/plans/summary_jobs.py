@@ -93,3 +93,11 @@ def product_label_variants_job(spark, tables_dir):
 
 def order_consistency_report_job(spark, tables_dir):
     return quality.order_consistency_report(read_sales_raw(spark, tables_dir))
+
+
+def region_spelling_report_job(spark, tables_dir):
+    return quality.region_spelling_report(read_sales_raw(spark, tables_dir))
+
+
+def customer_email_variants_job(spark, tables_dir):
+    return quality.customer_email_variants(read_sales_raw(spark, tables_dir))

@@ -58,6 +58,8 @@ CASES = {
     "file_quality_report": (rj.file_quality_report_job, sql.FILE_QUALITY_REPORT_SQL, True),
     "product_label_variants": (sj.product_label_variants_job, sql.PRODUCT_LABEL_VARIANTS_SQL, True),
     "order_consistency_report": (sj.order_consistency_report_job, sql.ORDER_CONSISTENCY_REPORT_SQL, True),
+    "region_spelling_report": (sj.region_spelling_report_job, sql.REGION_SPELLING_REPORT_SQL, True),
+    "customer_email_variants": (sj.customer_email_variants_job, sql.CUSTOMER_EMAIL_VARIANTS_SQL, True),
 }
 
 
