@@ -155,3 +155,19 @@ def test_ingest_command(spark):
     assert main(args) == 0
     rows = parquet_store.read_cleaned(spark, f"{root}/out").collect()
     assert [(r.order_id, r.month, r.region) for r in rows] == [("ORD1", "2025-03", "north")]
+
+
+def test_batch_monitor(spark):
+    from salesforge.streaming.monitor import read_monitor, start_stream_monitor
+
+    root = tempfile.mkdtemp(prefix="monitor-")
+    topic = os.path.join(root, "topic")
+    _topic_file(spark, topic, "a", FIRST, 0)
+    _topic_file(spark, topic, "b", SECOND, 4)
+    start_stream_monitor(folder_topic_records(spark, topic, 1), f"{root}/monitor", f"{root}/ck",
+                         available_now=True).awaitTermination()
+    rows = read_monitor(spark, f"{root}/monitor").collect()
+    assert [r.batch_id for r in rows] == [0, 1]
+    assert sum(r.records for r in rows) == 5 and sum(r.quarantined for r in rows) == 1
+    assert sum(r.header_echoes for r in rows) == 1
+    assert all(r.decoded + r.quarantined == r.records for r in rows)
