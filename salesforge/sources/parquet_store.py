@@ -57,3 +57,33 @@ def read_month_range(spark: SparkSession, dataset_dir: str, first_month: str, la
         & month.rlike(r"^\d{4}-\d{2}$")
     )
     return read_cleaned(spark, dataset_dir).where(in_range)
+
+
+def store_file_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Per month/region folder of a stored dataset: data files, rows, bytes and
+    the smallest and mean file size, to decide when many small files (as a
+    stream sink leaves them) should be rewritten.
+
+    Only file metadata and row counts are read, never data columns; files are
+    grouped per (folder, file) first, then per folder.
+    """
+    files = spark.read.schema(CLEANED_SCHEMA).parquet(dataset_dir).select(
+        "month",
+        "region",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+    )
+    per_file = files.groupBy("month", "region", "file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("file_size")
+    )
+    return (
+        per_file.groupBy("month", "region")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("file_count"),
+            F.sum("rows").cast("bigint").alias("row_count"),
+            F.sum("file_size").cast("bigint").alias("total_bytes"),
+            F.min("file_size").cast("bigint").alias("smallest_file_bytes"),
+            F.avg("file_size").alias("mean_file_bytes"),
+        )
+        .orderBy("month", "region")
+    )

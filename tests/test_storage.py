@@ -72,3 +72,16 @@ def test_tables_are_replaced_not_doubled(spark, small_tables):
     assert sorted(r.table_name for r in first) == sorted(SUMMARY_TABLES)
     monthly = tables.read_summary(spark, "test_reports").collect()
     assert [r.month for r in monthly] == sorted(r.month for r in monthly)
+
+
+def test_store_file_report(spark, small_tables):
+    target = os.path.join(tempfile.mkdtemp(prefix="store-"), "cleaned")
+    cleaned = clean_sales(read_sales_raw(spark, small_tables))
+    parquet_store.write_partitioned(cleaned, target)
+    report = parquet_store.store_file_report(spark, target).collect()
+    for r in report:
+        folder = os.path.join(target, f"month={r.month}", f"region={r.region}")
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert r.file_count == len(files)
+        assert r.total_bytes == sum(os.path.getsize(os.path.join(folder, f)) for f in files)
+    assert sum(r.row_count for r in report) == cleaned.count()
