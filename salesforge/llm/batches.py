@@ -34,3 +34,10 @@ def column_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns:
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     # Not deterministic as far as the optimiser knows: it then never runs the function twice for a filter.
     return F.arrow_udf(run, returns).asNondeterministic()
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """A column name that a table doesn't have yet."""
+    while name.lower() in {column.lower() for column in columns}:
+        name += "_"
+    return name

@@ -104,7 +104,8 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row for each row of `docs`: its key, `class_id` (the least key of its class), `n_links`
-    (other texts that it was compared with and is alike) and `n_copies` (rows with the same text)."""
+    (other texts that it was compared with and is alike), `n_copies` (rows with the same text),
+    `text_hash`, and `leads`: whether this is the one text of its class to keep, with the least key."""
     texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     forest = texts.select("node", signature(F.col("text")).alias("signature")).where("signature is not null").dropDuplicates(["node"]).checkpoint()
 
@@ -124,6 +125,9 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     members = texts.groupBy("node").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n_copies"))
     nodes = members.join(components(links), "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
-    classes = nodes.groupBy("part").agg(F.min("least").alias("class_id"))
-    found = nodes.join(classes, "part").select("node", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return texts.select("doc", "node").join(found, "node").select(F.col("doc").alias(key), "class_id", "n_links", "n_copies")
+    # A text whose rows have no key comes last, so that a class without any key still has a leading text.
+    first = F.min(F.struct(F.col("least").isNull().alias("unkeyed"), "least", "node"))
+    found = nodes.join(nodes.groupBy("part").agg(first.alias("first")), "part").select("node", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    leads = (F.col("node") == F.col("first.node")) & F.col("doc").eqNullSafe(F.col("first.least"))
+    rows = texts.select("doc", "node").join(found, "node")
+    return rows.select(F.col("doc").alias(key), F.col("first.least").alias("class_id"), "n_links", "n_copies", F.col("node").alias("text_hash"), leads.alias("leads"))

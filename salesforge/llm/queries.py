@@ -18,7 +18,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a folder. Sets a checkpoint folder where the session has none."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if (shared := context.getConf().get("spark.checkpoint.dir")) is None and not context.master.startswith("local"):
+        if (shared := spark.conf.get("spark.checkpoint.dir", None)) is None and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or os.path.join(os.environ.get("TMPDIR", "/tmp"), "salesforge-checkpoints"))
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -101,7 +101,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out from training."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold(7) == 2)
     model = maxent_lm.train(docs.where(~F.col("held_out")))
-    scored = maxent_lm.score(docs, model)
+    scored = maxent_lm.score(docs, model, ["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
