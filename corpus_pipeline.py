@@ -8,36 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesforge.llm import byte_bpe, decontamination, ngram_join, queries, secret_scan, toxicity
+from salesforge.llm.batches import unused
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
-    scored = docs.withColumn("_score", toxicity.score(F.col("text"), queries.toxicity_model(spark, sf_dir)))
-    return scored.where("_score < 0.5").drop("_score")
+    return docs.where(toxicity.score(F.col("text"), queries.toxicity_model(spark, sf_dir)) < 0.5)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies: the one with the least id, once. Documents without an id stay."""
-    classes = ngram_join.similar_texts(docs).where("doc_id = class_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.where("doc_id is null"))
+    """Keep one document of each class of near copies, the one with the least id, and one of equal rows."""
+    row = unused("row_hash", docs.columns)
+    kept = ngram_join.similar_texts(docs).where("leads").select(F.xxhash64("doc_id", "text_hash").alias("kept"))
+    known = docs.withColumn(row, F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    return known.join(kept, known[row] == kept["kept"], "left_semi").dropDuplicates([row]).drop(row)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item or an edited copy of one."""
-    copies = decontamination.find_copies(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = decontamination.find_copies(docs, queries.table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
-    found = docs.withColumn("_found", secret_scan.secrets(F.col("text")))
-    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("_found"))).drop("_found")
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    spans = unused("spans", docs.columns)
+    found = docs.withColumn(spans, secret_scan.secrets(F.col("text")))
+    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col(spans))).drop(spans)
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every text and their number."""
+    """Add the token ids of every text and their number; columns of these names are replaced."""
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), ranks)).withColumn("n_tokens", F.size("token_ids"))
 
