@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from salesforge.llm.batches import column_function, slices
 from salesforge.llm.words import SPACED, mixed, split, utf8
 
-CLASSES = 64
+CLASSES = 32
 #: Rows of the table of weights: hashed features, and one that always holds.
 FEATURES = 1 << 15
 ALWAYS = FEATURES
-COMMON = 1 << 16
+COMMON = 1 << 18
 STEP_TOKENS = 8192
 RATE = 0.3
 END = np.uint64(0xE5D0F7E87)
@@ -178,9 +178,8 @@ def _parts(model: Model):
 def score(docs: DataFrame, model: Model, keys: list[str], text: str = "text") -> DataFrame:
     """A row for each text: its keys, n_tokens, n_known, base_score (word counts alone) and score (the model), both as log10."""
     parts = docs.select(F.struct(*keys).alias("keys"), _parts(model)(F.col(text)).alias("_parts")).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    rest = parts.select("_row", F.explode("_parts.rest").alias("word")).groupBy("_row", "word").count().withColumnRenamed("count", "times")
-    rest = rest.join(model.counts.select("word", "count"), "word")
-    sums = rest.groupBy("_row").agg(F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("_sum"), F.sum("times").alias("_known"))
+    rest = parts.select("_row", F.explode("_parts.rest").alias("word")).join(model.counts.select("word", "count"), "word")
+    sums = rest.groupBy("_row").agg(F.sum(F.log10(F.col("count") + 1)).alias("_sum"), F.count(F.lit(1)).alias("_known"))
     counted = F.col("_parts.counted") + F.coalesce("_sum", F.lit(0.0))
     every = float(np.log10(model.train_tokens + model.distinct + 1))
     return parts.join(sums, "_row", "left").select(

@@ -117,9 +117,13 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     short = _entries(forest, matched_depth(threshold, recall)).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     mixed = short.groupBy("prefix").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("prefix")
     short = short.join(mixed, "prefix").checkpoint()
-    # One text of each group stands for it under a prefix, another one under every prefix.
-    leads = short.groupBy("prefix", "part").agg(F.min(F.struct(F.xxhash64("prefix", "node"), "node")).alias("lead")).select("prefix", F.col("part").alias("other"), F.col("lead.node").alias("lead"))
-    crossed = short.join(leads, "prefix").where("part != other").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    # Of two groups under a prefix, the texts of the smaller one are compared with one text of the
+    # larger: another one under every prefix, as the order depends on it.
+    groups = short.groupBy("prefix", "part").agg(F.min(F.struct(F.xxhash64("prefix", "node"), "node")).alias("first"), F.count(F.lit(1)).alias("size"))
+    groups = groups.select("prefix", "part", F.struct("size", "part").alias("rank"), F.col("first.node").alias("lead"))
+    larger = groups.select("prefix", F.col("rank").alias("above"), F.col("lead").alias("b"))
+    met = groups.join(larger, "prefix").where("rank < above").select("prefix", "part", "b")
+    crossed = short.join(met, ["prefix", "part"]).select(F.col("node").alias("a"), "b")
     links = links.unionByName(_linked(crossed, texts, threshold)).checkpoint()
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))

@@ -23,8 +23,8 @@ from salesforge.llm.words import PLAIN, mixed, split
 #: Hashed features: 2 ** BITS of them. The feature beyond the last is the base rate.
 BITS = 22
 BASE = 1 << BITS
-RATE, SMOOTH, L1, L2 = 0.5, 1.0, 3.0, 0.5
-PASSES = 3
+RATE, SMOOTH, L1, L2 = 2.0, 1.0, 8.0, 0.5
+PASSES = 6
 SHARD_TEXTS = 8_000
 #: Labelled texts that training reads at most; beyond it an even sample by hash of the id.
 MOST_LABELS = 60_000
