@@ -50,7 +50,8 @@ def parse_number(c: Column) -> Column:
 def quantity_from_number(parsed: Column) -> Column:
     """Whole units from a parsed number: truncated toward zero; missing or
     outside the 64-bit range is 0."""
-    return F.coalesce(parsed.try_cast("bigint"), F.lit(0).cast("bigint"))
+    # The cast takes 2**63, the double next to the largest whole number, for that number.
+    return F.coalesce(F.when(parsed < F.lit(2.0**63), parsed.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def price_from_number(parsed: Column) -> Column:

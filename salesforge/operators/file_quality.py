@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from salesforge.schema import RAW_COLUMNS
 
 _BOM = "﻿"
-# A quoted field: quotes around anything but a lone quote, doubled quotes inside.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A stretch between two quotes; a value with doubled quotes is several of them in a row.
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 def field_count(line):

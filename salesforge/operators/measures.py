@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Decimal places kept for revenue and for discount rates.
-MONEY_SCALE = 6
+MONEY_SCALE = 18
 RATE_SCALE = 10
 
 _MEASURES = {"revenue": MONEY_SCALE, "discount_percent": RATE_SCALE}
@@ -45,9 +45,14 @@ def _rollup_parts(prefix: str) -> list[Column]:
     ]
 
 
+def units(quantity: str | Column) -> Column:
+    """Sum of whole numbers that can't overflow; cast it with ``try_cast`` in the end."""
+    return F.sum((F.col(quantity) if isinstance(quantity, str) else quantity).cast("decimal(20,0)"))
+
+
 def line_parts() -> list[Column]:
     """Aggregate expressions giving partial measures of cleaned lines."""
-    parts = [F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_qty")]
+    parts = [F.count(F.lit(1)).alias("_lines"), units("quantity").alias("_qty")]
     for column, scale in _MEASURES.items():
         parts += _line_parts(column, scale, _PREFIX[column])
     return parts
@@ -108,4 +113,5 @@ def line_count() -> Column:
 
 
 def quantity_total() -> Column:
-    return F.col("_qty")
+    """Units sold; NULL where they exceed the 64-bit range."""
+    return F.col("_qty").try_cast("bigint")

@@ -21,7 +21,7 @@ from salesforge.operators.cleaning import (
     with_region,
     with_sale_date,
 )
-from salesforge.operators.measures import MONEY_SCALE
+from salesforge.operators.measures import MONEY_SCALE, units
 from salesforge.schema import EMAIL_SENTINEL, RAW_COLUMNS, UNKNOWN
 
 
@@ -54,9 +54,9 @@ def discount_policy_totals(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clip_rows"),
         _exact_sum(kept_rev).alias("kept_revenue"),
         _exact_sum(clip_rev).alias("clip_revenue"),
-        F.sum(F.when(in_range, F.col("q"))).alias("drop_qty"),
-        F.sum(F.when(keep_null_rows, F.col("q"))).alias("keep_null_qty"),
-        F.sum("q").alias("clip_qty"),
+        units(F.when(in_range, F.col("q"))).try_cast("bigint").alias("drop_qty"),
+        units(F.when(keep_null_rows, F.col("q"))).try_cast("bigint").alias("keep_null_qty"),
+        units("q").try_cast("bigint").alias("clip_qty"),
     )
     def row(policy, rows, revenue_rows, total_revenue, qty):
         return F.struct(

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from salesforge.schema import RAW_COLUMNS
 
 # Product names, categories and regions of the generated lines.
-PRODUCTS = ("Laptop", "Phone", "Headphones", "Camera", "Shoes", "Watch")
-CATEGORIES = ("electronics", "fashion", "home appliance")
-REGIONS = ("North", "South", "East", "West")
+PRODUCTS = ("Desk lamp", "Garden hose", "Tea kettle", "Rain jacket", "Chess set", "Bike pump", "Notebook")
+CATEGORIES = ("home & garden", "outdoor", "Games", "stationery")
+REGIONS = ("north", "SOUTH", "East", "west")
 
 
 def _draw(salt: int, seed: int) -> Column:
@@ -46,23 +46,22 @@ def generate_sales(
     seed: int = 0,
     end_date: str = "2026-12-31",
     partitions: int | None = None,
+    units: tuple[int, int] = (-2, 24),
+    prices: tuple[float, float] = (1.5, 420.0),
+    discounts: tuple[float, float] = (-0.1, 1.3),
 ) -> DataFrame:
     """``rows`` raw sales lines as nine text columns.
 
     * ``order_id``: ``ORD`` and a number in 1..rows/2, so ids repeat;
     * ``product_name``, ``category`` (independent of the product), ``region``;
-    * ``quantity``: 0..10, -5..15 or blank; ``unit_price``: 10-1000 with two
-      decimals or blank; ``discount_percent``: 0-1, 1.1-2.0 or blank;
+    * ``quantity``, ``unit_price`` and ``discount_percent``: evenly within
+      ``units``, ``prices`` and ``discounts``, or blank;
     * ``sale_date``: an ISO date within two years before ``end_date``, or blank;
     * ``customer_email``: an address, or blank.
     """
     ids = spark.range(0, rows, numPartitions=partitions)
     last = dt.date.fromisoformat(end_date)
 
-    def one_of_three(first: Column, second: Column, salt: int) -> Column:
-        branch = _draw(salt, seed) % 3
-        return F.when(branch == 0, first).when(branch == 1, second).otherwise(F.lit(""))
-
     def either(value: Column, salt: int) -> Column:
         return F.when(_draw(salt, seed) % 2 == 0, value).otherwise(F.lit(""))
 
@@ -72,13 +71,9 @@ def generate_sales(
         F.concat(F.lit("ORD"), (_draw(1, seed) % order_count + 1).cast("string")).alias("order_id"),
         _pick(PRODUCTS, 2, seed).alias("product_name"),
         _pick(CATEGORIES, 3, seed).alias("category"),
-        one_of_three(_integer(0, 10, 4, seed).cast("string"), _integer(-5, 15, 5, seed).cast("string"), 6).alias("quantity"),
-        either(F.format_string("%.2f", _uniform(10.0, 1000.0, 7, seed)), 8).alias("unit_price"),
-        one_of_three(
-            F.format_string("%.2f", _uniform(0.0, 1.0, 9, seed)),
-            F.format_string("%.2f", _uniform(1.1, 2.0, 10, seed)),
-            12,
-        ).alias("discount_percent"),
+        either(_integer(*units, 4, seed).cast("string"), 6).alias("quantity"),
+        either(F.format_string("%.2f", _uniform(*prices, 7, seed)), 8).alias("unit_price"),
+        either(F.format_string("%.2f", _uniform(*discounts, 9, seed)), 12).alias("discount_percent"),
         _pick(REGIONS, 13, seed).alias("region"),
         either(F.date_format(sale_day, "yyyy-MM-dd"), 14).alias("sale_date"),
         either(F.concat(F.lit("customer"), (_draw(15, seed) % F.lit(max(rows // 4, 1))).cast("string"),

@@ -1,45 +1,21 @@
-"""A three-row frame with typed numbers and no order id: the cleaner accepts
-partial, already-typed input."""
+"""The cleaner takes a frame that lacks columns and holds numbers already."""
 
-from pyspark.sql import functions as F
+import datetime as dt
 
 from salesforge.operators.cleaning import clean_sales
 
 
-def frame(spark):
-    return spark.createDataFrame(
+def test_typed_frame_without_order_ids(spark):
+    lines = spark.createDataFrame(
         [
-            ("10", 10, 0.5, "nort", "misc", "x", "2025-09-28", "a@test.com"),
-            ("abc", 1000, 1.0, "Sth", "misc", "y", "2024-08-12", "b@test.com"),
-            ("-5", 20, -0.2, "North", "misc", "z", "2024-01-03", "c@test.com"),
+            (3, 19.99, 0.25, " WESTSIDE", "Tea kettle!", dt.date(2026, 2, 28).isoformat()),
+            (None, 5.0, 0.0, None, None, "28/02/2026"),
+            (7, 2.5, 1.01, "east", "Chess set", "2026-03-01"),
         ],
-        "quantity string, unit_price int, discount_percent double, region string, "
-        "category string, product_name string, sale_date string, customer_email string",
+        "quantity int, unit_price double, discount_percent double, region string, product_name string, sale_date string",
     )
-
-
-def test_quantity_and_dropped_row(spark):
-    rows = clean_sales(frame(spark)).orderBy("product_name").collect()
-    assert [r.quantity for r in rows] == [10, 0]
-
-
-def test_discounts_in_range(spark):
-    rows = clean_sales(frame(spark)).collect()
-    assert all(0 <= r.discount_percent <= 1 for r in rows)
-
-
-def test_regions(spark):
-    rows = clean_sales(frame(spark)).orderBy("product_name").collect()
-    assert [r.region for r in rows] == ["north", "south"]
-
-
-def test_revenue(spark):
-    rows = clean_sales(frame(spark)).orderBy("product_name").collect()
-    assert rows[0].revenue == 50.0
-    assert rows[1].revenue == 0.0
-
-
-def test_months(spark):
-    rows = clean_sales(frame(spark)).orderBy("product_name").collect()
-    assert [r.month for r in rows] == ["2025-09", "2024-08"]
-    assert clean_sales(frame(spark)).where(F.col("order_id").isNotNull()).count() == 0
+    kept = {r.quantity: r for r in clean_sales(lines).collect()}
+    assert set(kept) == {3, 0}
+    assert (kept[3].region, kept[3].product_name, kept[3].month) == ("west", "tea kettle", "2026-02")
+    assert abs(kept[3].revenue - 3 * 19.99 * 0.75) < 1e-9
+    assert (kept[0].month, kept[0].revenue) == ("unknown", 0.0)
