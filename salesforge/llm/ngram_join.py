@@ -39,27 +39,40 @@ def _shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature(text: Column) -> Column:
-    """TREES * DEPTH min-hashes of four bytes each; null for a text without words."""
+    """TREES * DEPTH min-hashes of four bytes each, and the lowest bit of each; nulls for a text without words."""
+    kind = pa.struct([("signature", pa.binary()), ("bits", pa.list_(pa.int64()))])
 
     def make():
         random = np.random.default_rng(11)
         factors = random.integers(1, 2**31, (TREES * DEPTH, 1), np.uint32) * np.uint32(2) + np.uint32(1)
         offsets = random.integers(0, 2**32, (TREES * DEPTH, 1), np.uint32)
 
-        def least(shingles: np.ndarray) -> bytes:
+        def least(shingles: np.ndarray) -> dict:
             out = np.full(TREES * DEPTH, 2**32 - 1, np.uint32)
             for at in range(0, len(shingles), 2048):
                 np.minimum(out, (shingles[None, at : at + 2048] * factors ^ offsets).min(axis=1), out=out)
-            return out.tobytes()
+            return {"signature": out.tobytes(), "bits": np.packbits(out.astype(np.uint8) & 1).view(np.int64)}
 
         def work(texts: pa.Array) -> pa.Array:
             shingles, rows = _shingled(texts)
             short = (shingles >> np.uint64(32)).astype(np.uint32)
-            return pa.array([least(short[a:b]) if b > a else None for a, b in zip(rows, rows[1:])], pa.binary())
+            return pa.array([least(short[a:b]) if b > a else {} for a, b in zip(rows, rows[1:])], kind)
 
         return work
 
-    return column_function(make, "binary")(text)
+    return column_function(make, "struct<signature:binary,bits:array<bigint>>")(text)
+
+
+def _near(left: Column, right: Column, threshold: float) -> Column:
+    """Whether the bits of two texts differ in no more places than those of a pair at the threshold may.
+
+    Half of the min-hashes that differ have another lowest bit. Five standard deviations are allowed
+    for, so fewer than one pair in a million is lost here.
+    """
+    share = (1 - threshold) / 2
+    count = TREES * DEPTH
+    apart = sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(count // 64)), F.lit(0))
+    return apart <= count * share + 5 * (count * share * (1 - share)) ** 0.5
 
 
 def shingle_set(text: Column) -> Column:
@@ -107,7 +120,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     (other texts that it was compared with and is alike), `n_copies` (rows with the same text),
     `text_hash`, and `leads`: whether this is the one text of its class to keep, with the least key."""
     texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    forest = texts.select("node", signature(F.col("text")).alias("signature")).where("signature is not null").dropDuplicates(["node"]).checkpoint()
+    forest = texts.select("node", signature(F.col("text")).alias("at")).select("node", "at.*").where("signature is not null").dropDuplicates(["node"]).checkpoint()
 
     whole = _entries(forest, DEPTH)
     leads = whole.groupBy("prefix").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
@@ -116,14 +129,15 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     parts = components(links)
     short = _entries(forest, matched_depth(threshold, recall)).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     mixed = short.groupBy("prefix").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("prefix")
-    short = short.join(mixed, "prefix").checkpoint()
+    short = short.join(mixed, "prefix").join(forest.select("node", "bits"), "node").checkpoint()
     # Of two groups under a prefix, the texts of the smaller one are compared with one text of the
     # larger: another one under every prefix, as the order depends on it.
-    groups = short.groupBy("prefix", "part").agg(F.min(F.struct(F.xxhash64("prefix", "node"), "node")).alias("first"), F.count(F.lit(1)).alias("size"))
-    groups = groups.select("prefix", "part", F.struct("size", "part").alias("rank"), F.col("first.node").alias("lead"))
-    larger = groups.select("prefix", F.col("rank").alias("above"), F.col("lead").alias("b"))
-    met = groups.join(larger, "prefix").where("rank < above").select("prefix", "part", "b")
-    crossed = short.join(met, ["prefix", "part"]).select(F.col("node").alias("a"), "b")
+    groups = short.groupBy("prefix", "part").agg(F.min(F.struct(F.xxhash64("prefix", "node"), "node", "bits")).alias("first"), F.count(F.lit(1)).alias("size"))
+    groups = groups.select("prefix", "part", F.struct("size", "part").alias("rank"), F.col("first.node").alias("lead"), F.col("first.bits").alias("bits"))
+    larger = groups.select("prefix", F.col("rank").alias("above"), F.col("lead").alias("b"), F.col("bits").alias("b_bits"))
+    alone = (F.col("rank.size") > 1) | _near(F.col("bits"), F.col("b_bits"), threshold)
+    met = groups.join(larger, "prefix").where(F.col("rank") < F.col("above")).where(alone).select("prefix", "part", "b", "b_bits")
+    crossed = short.join(met, ["prefix", "part"]).where(_near(F.col("bits"), F.col("b_bits"), threshold)).select(F.col("node").alias("a"), "b")
     links = links.unionByName(_linked(crossed, texts, threshold)).checkpoint()
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
