@@ -12,6 +12,8 @@ is one piece. Equal texts have equal fingerprints.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -65,6 +67,24 @@ def fingerprint(text: Column, piece: int = PIECE_CHARS, orders: int = ORDERS, pi
     return column_function(make, "string")(text)
 
 
+def packed(text: Column) -> Column:
+    """A text compressed, so that it takes less room in a shuffle."""
+    return column_function(lambda: lambda texts: pa.array([zlib.compress((x or "").encode(), 1) for x in texts.to_pylist()], pa.binary()), "binary")(text)
+
+
+def with_second_half_of(text: Column, other: Column) -> Column:
+    """The first half of a packed text, then as many characters of another one's start as it lacks. Null without another."""
+
+    def edited(pair: dict) -> str | None:
+        if pair["other"] is None:
+            return None
+        text, other = (zlib.decompress(pair[name]).decode() for name in ("text", "other"))
+        half = len(text) // 2
+        return text[: len(text) - half] + other[:half]
+
+    return column_function(lambda: lambda pairs: pa.array(map(edited, pairs.to_pylist()), pa.string()), "string")(F.struct(text.alias("text"), other.alias("other")))
+
+
 def likeness(left: Column, right: Column, orders: int = ORDERS) -> Column:
     """The share of equal elements of two fingerprints, from 0 to 1."""
     same = F.filter(F.sequence(F.lit(0), F.lit(orders - 1)), lambda i: F.substr(left, i * 4 + 1, F.lit(4)) == F.substr(right, i * 4 + 1, F.lit(4)))

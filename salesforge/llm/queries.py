@@ -46,18 +46,17 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Order-sensitive fingerprints of all documents and of copies whose second half comes from the next document."""
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_tie", F.xxhash64("text"))
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", F.xxhash64(text).alias("_tie"), F.length(text).cast("long").alias("n_chars"),
+        order_minhash.fingerprint(F.col("text")).alias("fingerprint"), order_minhash.packed(F.col("text")).alias("packed"),
+    )
     bins = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows, following = order_minhash.in_following_order(docs, "doc_id", bins)
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr(F.lead("text").over(following), F.lit(1), half))
-    rows = rows.withColumn("edited", F.when(~F.col("_copy"), edited))
-    prints = rows.select(
-        "doc_id", "_bin", "_copy", "_tie", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        order_minhash.fingerprint(F.col("text")).alias("fingerprint"), order_minhash.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-    )  # fmt: off
-    found = prints.withColumn("next", F.lead("fingerprint").over(following)).where(~F.col("_copy"))
+    rows = rows.withColumn("next_packed", F.lead("packed").over(following)).withColumn("next", F.lead("fingerprint").over(following)).where(~F.col("_copy"))
+    found = rows.withColumn("edited", order_minhash.with_second_half_of(F.col("packed"), F.col("next_packed"))).select(
+        "doc_id", "n_chars", "fingerprint", "next", F.sha2("edited", 256).alias("edited_sha256"), order_minhash.fingerprint(F.col("edited")).alias("edited_fingerprint")
+    )
     near = order_minhash.likeness
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), near(F.col("fingerprint"), F.col("next")).alias("near_next"))
 
