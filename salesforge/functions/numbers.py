@@ -47,11 +47,13 @@ def parse_number(c: Column) -> Column:
     return finite_or_null(number_value(c))
 
 
-def quantity_from_number(parsed: Column) -> Column:
-    """Whole units from a parsed number: truncated toward zero; missing or
-    outside the 64-bit range is 0."""
-    # The cast takes 2**63, the double next to the largest whole number, for that number.
-    return F.coalesce(F.when(parsed < F.lit(2.0**63), parsed.try_cast("bigint")), F.lit(0).cast("bigint"))
+def quantity_from_number(parsed: Column, text: Column) -> Column:
+    """Whole units from a number and the text it was parsed from: truncated toward
+    zero; missing or outside the 64-bit range is 0."""
+    # From 2**53 on a double can't hold every whole number, so the text itself is read.
+    exact = text.try_cast("decimal(38,18)").try_cast("bigint")
+    whole = F.when(F.abs(parsed) >= F.lit(2.0**53), exact).otherwise(parsed.try_cast("bigint"))
+    return F.coalesce(whole, F.lit(0).cast("bigint"))
 
 
 def price_from_number(parsed: Column) -> Column:
@@ -62,7 +64,7 @@ def price_from_number(parsed: Column) -> Column:
 def coerce_quantity(c: Column) -> Column:
     """Whole units: the parsed number truncated toward zero; junk, missing or
     values outside the 64-bit range are 0."""
-    return quantity_from_number(parse_number(c))
+    return quantity_from_number(parse_number(c), c)
 
 
 def coerce_unit_price(c: Column) -> Column:

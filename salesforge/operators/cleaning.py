@@ -13,6 +13,8 @@ Rows are never de-duplicated: ``order_id`` repeats on purpose.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ from salesforge.schema import CLEANED_COLUMNS, RAW_COLUMNS
 DISCOUNT_POLICIES = ("drop", "keep_null", "clip")
 
 
-def as_raw_text(df: DataFrame) -> DataFrame:
+def as_raw_text(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The nine raw columns as text: a missing column is NULL, a typed one is cast
     to its text form (so frames with numeric prices or discounts clean too)."""
     present = set(df.columns)
@@ -44,7 +46,8 @@ def as_raw_text(df: DataFrame) -> DataFrame:
         *[
             (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
             for c in RAW_COLUMNS
-        ]
+        ],
+        *keep,
     )
 
 
@@ -122,6 +125,7 @@ def _clean(
     discount: Column,
     discount_keep: Column | None,
     legacy_nulls: bool,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Shared body of the cleaners, as staged projections.
 
@@ -134,6 +138,7 @@ def _clean(
     c = F.col
     dates = sale_date_fields(c("sale_date"))
     staged = df.select(
+        *keep,
         c("order_id"),
         c("customer_email"),
         label_text(c("product_name"), legacy_nulls).alias("_product"),
@@ -142,16 +147,18 @@ def _clean(
         dates["parts"].alias("_date_parts"),
         dates["accepted"].alias("_date_ok"),
         dates["month_first"].alias("_date_mf"),
+        c("quantity").alias("_quantity_text"),
         number_value(c("quantity")).alias("_quantity"),
         unit_price.alias("_price"),
         discount.alias("_discount"),
     )
     numbers = staged.select(
         "*",
-        quantity_from_number(finite_or_null(c("_quantity"))).alias("quantity"),
+        quantity_from_number(finite_or_null(c("_quantity")), c("_quantity_text")).alias("quantity"),
         (discount_keep if discount_keep is not None else F.lit(True)).alias("_keep"),
     ).where(c("_keep"))
     typed = numbers.select(
+        *keep,
         c("order_id"),
         label_from_text(c("_product")).alias("product_name"),
         label_from_text(c("_category")).alias("category"),
@@ -166,11 +173,11 @@ def _clean(
         *typed.columns,
         derive_month(c("sale_date"), legacy_nulls).alias("month"),
         revenue(c("quantity"), c("unit_price"), c("discount_percent")).alias("revenue"),
-    ).select(*CLEANED_COLUMNS)
+    ).select(*keep, *CLEANED_COLUMNS)
 
 
 def clean_sales(
-    raw: DataFrame, discount_policy: str = "drop", legacy_nulls: bool = False
+    raw: DataFrame, discount_policy: str = "drop", legacy_nulls: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Clean raw text order lines.
 
@@ -179,8 +186,9 @@ def clean_sales(
     appended.  Only the discount decides whether a row survives.  With
     ``legacy_nulls`` a missing label reads ``nan``, a missing region ``north``
     and a missing month ``NaT``, as a stringify-first cleaner would give.
+    Columns named in ``keep`` come along unchanged, in front.
     """
-    nulled = na_token_nulls(as_raw_text(raw)).select(
+    nulled = na_token_nulls(as_raw_text(raw, keep)).select(
         "*",
         number_value(F.col("unit_price")).alias("_price_value"),
         number_value(F.col("discount_percent")).alias("_discount_value"),
@@ -192,6 +200,7 @@ def clean_sales(
         discount=discount_value(parsed, discount_policy),
         discount_keep=discount_keep_condition(F.col("_discount"), discount_policy),
         legacy_nulls=legacy_nulls,
+        keep=keep,
     )
 
 

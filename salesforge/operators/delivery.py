@@ -1,5 +1,5 @@
-"""Delivery reports over topic records: how late messages arrive, and how many
-are delivered more than once."""
+"""Delivery reports over topic records: how late messages arrive, what they change in
+months already closed, and how many are delivered more than once."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.functions import derive_month
-from salesforge.operators.cleaning import na_token_nulls, with_sale_date
+from salesforge.operators.cleaning import clean_sales, na_token_nulls, with_sale_date
 from salesforge.operators.records import decoded_rows, drop_header_rows, with_decoded
+from salesforge.schema import UNKNOWN
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -43,6 +44,21 @@ def late_arrival_report(messages: DataFrame, late_after_days: int = 7) -> DataFr
     )
 
 
+def month_close_revisions(messages: DataFrame) -> DataFrame:
+    """Per sale month: its lines and revenue, and those of messages published after the
+    month had ended (in UTC), to show how much late data changes closed months."""
+    rows = drop_header_rows(decoded_rows(with_decoded(messages), keep=("timestamp",)))
+    cleaned = clean_sales(rows, "keep_null", keep=("timestamp",)).where(F.col("month") != UNKNOWN)
+    publish_day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(_MICROS_PER_DAY)).cast("int"))
+    late = F.date_format(publish_day, "yyyy-MM") > F.col("month")
+    return cleaned.groupBy("month").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("revenue").alias("total_revenue"),
+        F.count_if(late).alias("late_lines"),
+        F.sum(F.when(late, F.col("revenue"))).alias("late_revenue"),
+    )
+
+
 def redelivery_report(messages: DataFrame) -> DataFrame:
     """Per topic partition: records, tombstones (NULL values), distinct values,
     and records repeating a value already in that partition.

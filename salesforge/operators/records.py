@@ -19,7 +19,11 @@ from salesforge.functions import strip_unicode
 from salesforge.schema import RAW_COLUMNS
 
 _BOM = "﻿"
-_CORRUPT = "_corrupt_record"
+#: Strings of a JSON text, and numbers that follow a key. Strings are matched whole, so that no
+#: number is looked for inside one.
+_KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?\d[\d.eE+-]*+)|("(?:[^"\\]|\\.)*+")'
+#: A character that no JSON text may hold as it is.
+_MARK = "\x01"
 
 
 def header_names(header_line: Column) -> Column:
@@ -68,33 +72,28 @@ def encode_json(records: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Dat
     return records.select(F.to_json(F.struct(*[F.col(c) for c in columns])).alias("value"))
 
 
-def _decode_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in columns]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
+def _quoted_numbers(text: Column) -> Column:
+    """A JSON text with its keyed numbers as strings, so that they decode as written."""
+    marked = F.regexp_replace(text, _KEYED_NUMBER, f"$1{_MARK}$2{_MARK}$3")
+    quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+    return F.when(text.rlike(r":\s*-?\d") & ~F.contains(text, F.lit(_MARK)), quoted).otherwise(text)
 
 
 def with_decoded(messages: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Add ``_decodable`` and the decoded fields (``_rec``) to topic records.
 
     A value decodes when it is present, valid UTF-8 and one JSON object.  JSON
-    strings give their text, numbers and booleans their text (numbers in
-    shortest form), null or an absent key gives NULL, other keys are ignored.
+    strings give their text, numbers and booleans their text as written, null or
+    an absent key gives NULL, other keys are ignored.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(
-        text,
-        _decode_schema(columns),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    decodable = (
-        F.col("value").isNotNull()
-        & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
-    )
-    return messages.select("*", parsed.alias("_rec"), decodable.alias("_decodable"))
+    # As the only element of an array, an object with anything after it is not valid.
+    schema = T.ArrayType(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
+    parsed = F.from_json(F.concat(F.lit("["), _quoted_numbers(text), F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    staged = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), parsed.alias("_found"))
+    record = F.get("_found", F.lit(0))
+    decodable = F.coalesce(F.col("_utf8") & (F.size("_found") == 1) & record.isNotNull(), F.lit(False))
+    return staged.select(*messages.columns, record.alias("_rec"), decodable.alias("_decodable"))
 
 
 def decoded_rows(decoded: DataFrame, keep: Sequence[str] = ("partition", "offset"),
@@ -126,3 +125,16 @@ def drop_header_rows(records: DataFrame) -> DataFrame:
     """Drop records whose ``order_id`` is exactly ``order_id`` (a header line sent
     as data); a NULL ``order_id`` is kept."""
     return records.where(~F.col("order_id").eqNullSafe("order_id"))
+
+
+def unshifted_records(records: DataFrame) -> DataFrame:
+    """The records whose fields moved by one because a quoted product name was split at
+    its comma, put right; the producer lost their email. Other records are left out."""
+    product, rest = F.col("product_name"), F.col("category")
+    quotes = lambda c: F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
+    shifted = product.startswith('"') & rest.endswith('"') & (quotes(product) % 2 == 1) & (quotes(rest) % 2 == 1)
+    name = F.concat(F.substr(product, F.lit(2)), F.lit(","), F.left(rest, F.length(rest) - 1))
+    moved = dict(zip(RAW_COLUMNS[2:-1], map(F.col, RAW_COLUMNS[3:])))
+    return records.where(shifted).withColumns(
+        {"product_name": F.replace(name, F.lit('""'), F.lit('"')), **moved, "customer_email": F.lit(None).cast("string")}
+    )

@@ -5,7 +5,8 @@ final hash aggregation, so a hot key such as the anonymous-customer sentinel
 is collapsed before the shuffle.  Month, region and category summaries can be
 rolled up from one shared ``sales_cube`` (pass ``cube=``) so that building all
 of them scans the cleaned rows once.  Rankings break ties by the group key and
-put NULL measures last.
+put NULL measures last; ``ordered=False`` leaves the sort out for callers that
+store or add up the rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from salesforge.operators.measures import (
     mean,
     measures_by,
     quantity_total,
-    rollup_measures,
     rollup_parts,
     total,
     value_count,
@@ -51,10 +51,12 @@ def sales_cube(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales_summary(cleaned: DataFrame | None = None, *, cube: DataFrame | None = None) -> DataFrame:
+def monthly_sales_summary(
+    cleaned: DataFrame | None = None, *, cube: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """Revenue, units and mean discount per month label, ``unknown`` included,
     ordered by month as text (so ``unknown`` is last)."""
-    return (
+    rows = (
         measures_by(["month"], cleaned, cube)
         .select(
             "month",
@@ -62,8 +64,8 @@ def monthly_sales_summary(cleaned: DataFrame | None = None, *, cube: DataFrame |
             quantity_total().alias("total_qty"),
             mean("discount_percent").alias("avg_discount"),
         )
-        .orderBy("month")
     )
+    return rows.orderBy("month") if ordered else rows
 
 
 def top_products(
@@ -84,32 +86,38 @@ def top_products(
     )
 
 
-def region_wise_performance(cleaned: DataFrame | None = None, *, cube: DataFrame | None = None) -> DataFrame:
+def region_wise_performance(
+    cleaned: DataFrame | None = None, *, cube: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """Revenue and units per standardised region, by revenue descending."""
-    return (
+    rows = (
         measures_by(["region"], cleaned, cube)
         .select(
             "region",
             total("revenue").alias("total_revenue"),
             quantity_total().alias("total_qty"),
         )
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc("region"))
     )
+    return rows.orderBy(F.desc_nulls_last("total_revenue"), F.asc("region")) if ordered else rows
 
 
-def category_discount_map(cleaned: DataFrame | None = None, *, cube: DataFrame | None = None) -> DataFrame:
+def category_discount_map(
+    cleaned: DataFrame | None = None, *, cube: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """Unweighted mean discount per category label, by that mean descending."""
-    return (
+    rows = (
         measures_by(["category"], cleaned, cube)
         .select("category", mean("discount_percent").alias("avg_discount"))
-        .orderBy(F.desc_nulls_last("avg_discount"), F.asc("category"))
     )
+    return rows.orderBy(F.desc_nulls_last("avg_discount"), F.asc("category")) if ordered else rows
 
 
-def category_sales_trend(cleaned: DataFrame | None = None, *, cube: DataFrame | None = None) -> DataFrame:
+def category_sales_trend(
+    cleaned: DataFrame | None = None, *, cube: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """Revenue and units per (month, category) present, by month then category.
     Empty combinations are not filled."""
-    return (
+    rows = (
         measures_by(["month", "category"], cleaned, cube)
         .select(
             "month",
@@ -117,35 +125,37 @@ def category_sales_trend(cleaned: DataFrame | None = None, *, cube: DataFrame |
             total("revenue").alias("total_revenue"),
             quantity_total().alias("total_units"),
         )
-        .orderBy("month", "category")
     )
+    return rows.orderBy("month", "category") if ordered else rows
 
 
-def discount_effectiveness(cleaned: DataFrame | None = None, *, cube: DataFrame | None = None) -> DataFrame:
+def discount_effectiveness(
+    cleaned: DataFrame | None = None, *, cube: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """Mean discount beside revenue per category, by revenue descending."""
-    return (
+    rows = (
         measures_by(["category"], cleaned, cube)
         .select(
             "category",
             mean("discount_percent").alias("avg_discount"),
             total("revenue").alias("total_revenue"),
         )
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc("category"))
     )
+    return rows.orderBy(F.desc_nulls_last("total_revenue"), F.asc("category")) if ordered else rows
 
 
-def order_totals(cleaned: DataFrame) -> DataFrame:
+def order_totals(cleaned: DataFrame, ordered: bool = True) -> DataFrame:
     """Revenue and line count of every order id as stored (NULL ids form one
     group), by revenue descending, ties by id with NULL last."""
-    return (
+    rows = (
         line_measures(cleaned, ["order_id"])
         .select(
             "order_id",
             total("revenue").alias("order_revenue"),
             line_count().alias("line_items"),
         )
-        .orderBy(F.desc_nulls_last("order_revenue"), F.asc_nulls_last("order_id"))
     )
+    return rows.orderBy(F.desc_nulls_last("order_revenue"), F.asc_nulls_last("order_id")) if ordered else rows
 
 
 def anomaly_records(cleaned: DataFrame, k: int = 5) -> DataFrame:
@@ -154,7 +164,7 @@ def anomaly_records(cleaned: DataFrame, k: int = 5) -> DataFrame:
     return order_totals(cleaned).limit(k)
 
 
-def customer_order_summary(cleaned: DataFrame) -> DataFrame:
+def customer_order_summary(cleaned: DataFrame, ordered: bool = True) -> DataFrame:
     """Per customer email: exact distinct non-null orders, revenue and mean
     discount, by revenue descending.
 
@@ -169,12 +179,13 @@ def customer_order_summary(cleaned: DataFrame) -> DataFrame:
     per_customer = per_order.groupBy("customer_email").agg(
         F.count("order_id").alias("total_orders"), *rollup_parts()
     )
-    return per_customer.select(
+    rows = per_customer.select(
         "customer_email",
         "total_orders",
         total("revenue").alias("total_revenue"),
         mean("discount_percent").alias("avg_discount"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), F.asc("customer_email"))
+    )
+    return rows.orderBy(F.desc_nulls_last("total_revenue"), F.asc("customer_email")) if ordered else rows
 
 
 def top_customers(cleaned: DataFrame, k: int = 20) -> DataFrame:
@@ -218,20 +229,24 @@ def preview_rows(cleaned: DataFrame, n: int = 5) -> DataFrame:
     return cleaned.limit(n)
 
 
-def summary_reconciliation(cleaned: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+def summary_reconciliation(
+    cleaned: DataFrame, tolerance: float = 1e-9, cube: DataFrame | None = None
+) -> DataFrame:
     """Compare the revenue total of the monthly, regional, trend, customer and
     category summaries with the revenue of all cleaned rows.
 
-    The month/region/category summaries roll up from one shared cube, whose
-    shuffle Spark reuses across the branches of the union.
+    The month/region/category summaries roll up from one shared cube (``cube``,
+    or one made here), whose shuffle Spark reuses across the branches of the
+    union. The revenue of all rows is added up from the rows themselves, so a
+    fault in the cube shows.
     """
-    cube = sales_cube_measures(cleaned)
+    cube = sales_cube_measures(cleaned) if cube is None else cube
     summaries = [
-        ("monthly_sales_summary", monthly_sales_summary(cube=cube)),
-        ("region_wise_performance", region_wise_performance(cube=cube)),
-        ("category_sales_trend", category_sales_trend(cube=cube)),
-        ("customer_order_summary", customer_order_summary(cleaned)),
-        ("discount_effectiveness", discount_effectiveness(cube=cube)),
+        ("monthly_sales_summary", monthly_sales_summary(cube=cube, ordered=False)),
+        ("region_wise_performance", region_wise_performance(cube=cube, ordered=False)),
+        ("category_sales_trend", category_sales_trend(cube=cube, ordered=False)),
+        ("customer_order_summary", customer_order_summary(cleaned, ordered=False)),
+        ("discount_effectiveness", discount_effectiveness(cube=cube, ordered=False)),
     ]
     rows = None
     for name, summary in summaries:
@@ -239,7 +254,7 @@ def summary_reconciliation(cleaned: DataFrame, tolerance: float = 1e-9) -> DataF
             F.lit(name).alias("summary_name"), "revenue"
         )
         rows = one if rows is None else rows.unionByName(one)
-    everything = rollup_measures(cube, []).select(
+    everything = line_measures(cleaned, []).select(
         F.lit(None).cast("string").alias("summary_name"), total("revenue").alias("revenue")
     )
     # Six rows in all: a window without keys is the cheapest way to put the

@@ -181,8 +181,9 @@ CLEAN_TYPED_EXPORT_SQL = cleaned_sql("drop", source="sales_export", typed=True)
 _C = f"({CLEAN_SALES_SQL}) AS cleaned"
 
 
-def exact_sum_sql(c: str, scale: int = 6) -> str:
-    return f"CAST(SUM(CAST({c} AS DECIMAL(38,{scale}))) AS DOUBLE)"
+def exact_sum_sql(c: str, scale: int = 18) -> str:
+    # By way of its text a double becomes the decimal that it is written as.
+    return f"CAST(SUM(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,{scale}))) AS DOUBLE)"
 
 
 def mean_sql(c: str) -> str:
@@ -435,3 +436,30 @@ CUSTOMER_EMAIL_VARIANTS_SQL = (
     f"COUNT(*) AS line_count FROM {_N} WHERE customer_email IS NOT NULL GROUP BY 1, 2) AS g) AS w "
     "WHERE spelling_count > 1 ORDER BY customer_key, line_count DESC, email_spelling"
 )
+
+CUSTOMER_COHORTS_SQL = (
+    f"WITH c AS (SELECT * FROM {_C} WHERE month <> 'unknown' AND customer_email <> {_q(EMAIL_SENTINEL)}), "
+    "f AS (SELECT customer_email, MIN(month) AS cohort_month FROM c GROUP BY 1), "
+    "s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1) "
+    "SELECT cohort_month, month, ANY_VALUE(cohort_size), COUNT(DISTINCT customer_email), SUM(revenue) "
+    "FROM c JOIN f USING (customer_email) JOIN s USING (cohort_month) GROUP BY 1, 2"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"WITH b AS (SELECT DISTINCT order_id, product_name AS p FROM {_C} WHERE order_id IS NOT NULL AND product_name <> 'unknown'), "
+    "n AS (SELECT p, COUNT(*) AS n FROM b GROUP BY 1), "
+    "t AS (SELECT x.p AS a, y.p AS b, COUNT(*) AS k FROM b AS x JOIN b AS y ON x.order_id = y.order_id AND x.p < y.p GROUP BY 1, 2) "
+    "SELECT t.a, t.b, k, na.n, nb.n, k * (SELECT COUNT(DISTINCT order_id) FROM b)::DOUBLE / (na.n * nb.n) "
+    "FROM t JOIN n AS na ON na.p = t.a JOIN n AS nb ON nb.p = t.b"
+)
+DISCOUNT_RESPONSE_SQL = (
+    "SELECT category, COUNT(*) FILTER (WHERE discount_percent = 0), COUNT(*) FILTER (WHERE discount_percent > 0), "
+    "AVG(quantity) FILTER (WHERE discount_percent = 0), AVG(quantity) FILTER (WHERE discount_percent > 0), "
+    "CASE WHEN MIN(quantity) < MAX(quantity) AND MIN(discount_percent) < MAX(discount_percent) "
+    f"THEN CORR(discount_percent, quantity) END FROM {_C} GROUP BY category"
+)
+ANOMALOUS_ORDERS_SQL = (
+    f"WITH o AS (SELECT *, ln(order_revenue) AS x FROM ({ORDER_TOTALS_SQL}) AS t WHERE order_id IS NOT NULL AND order_revenue >= 0.01), "
+    "q AS (SELECT quantile_cont(x, 0.25) AS a, quantile_cont(x, 0.75) AS b FROM o) "
+    "SELECT order_id, order_revenue, line_items, exp(a - 1.5 * (b - a)), exp(b + 1.5 * (b - a)) "
+    "FROM o, q WHERE x < a - 1.5 * (b - a) OR x > b + 1.5 * (b - a)"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesforge.operators import delivery, file_quality, records
+from salesforge.operators.cleaning import clean_sales
 from salesforge.plans.inputs import read_table
 from salesforge.session import work_area
 
@@ -45,6 +46,17 @@ def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.late_arrival_report(read_table(spark, tables_dir, "sales_messages"))
 
 
+def month_close_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late messages changed in months that had ended."""
+    return delivery.month_close_revisions(read_table(spark, tables_dir, "sales_messages"))
+
+
+def repair_shifted_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned sales won back from messages whose fields had moved by one."""
+    decoded = records.drop_header_rows(records.decode_json(read_table(spark, tables_dir, "sales_messages")))
+    return clean_sales(records.unshifted_records(decoded), "keep_null", keep=("partition", "offset"))
+
+
 def redelivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered more than once, per topic partition."""
     return delivery.redelivery_report(read_table(spark, tables_dir, "sales_messages"))

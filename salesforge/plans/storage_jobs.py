@@ -8,9 +8,12 @@ independent and nothing is ever deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesforge.operators.cleaning import clean_typed_export
 from salesforge.operators.feeds import dashboard_feeds
 from salesforge.operators.measures import line_count, line_measures, quantity_total, total
+from salesforge.plans.inputs import read_table
 from salesforge.plans.summary_jobs import cleaned_sales
 from salesforge.schema import SUMMARY_TABLES
 from salesforge.session import work_area
@@ -86,3 +89,24 @@ def dashboard_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = {name: spark.table(f"`{REPORT_DATABASE}`.`{name}`") for name in SUMMARY_TABLES}
     return dashboard_feeds(stored)
 
+
+def typed_export_summaries_job(spark: SparkSession, tables_dir: str, database: str = "export_reports") -> DataFrame:
+    """Store the eight summaries of the typed export in a database of their own; all their rows."""
+    cleaned = clean_typed_export(read_table(spark, tables_dir, "sales_export"))
+    tables.ensure_database(spark, database)
+    tables.materialize_tables(spark, cleaned, database, work_dir=work_area(spark, "typed_export_summaries"))
+    return tables.all_summary_rows(spark, database)
+
+
+def publish_current_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the typed export, then the raw sales, under one name; what that name showed after each."""
+    shown = None
+    runs = clean_typed_export(read_table(spark, tables_dir, "sales_export")), cleaned_sales(spark, tables_dir)
+    for number, cleaned in enumerate(runs, 1):
+        current = parquet_store.publish_cleaned(cleaned, f"{work_area(spark, 'current_sales')}/cleaned", REPORT_DATABASE)
+        one = line_measures(current, ["month"]).select(
+            F.lit(number).alias("run_no"), "month", line_count().alias("line_count"),
+            total("revenue").alias("total_revenue"), quantity_total().alias("total_qty"),
+        )
+        shown = one if shown is None else shown.unionByName(one)
+    return shown

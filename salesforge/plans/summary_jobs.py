@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import quality, summaries
+from salesforge.operators import quality, sales_analysis, summaries
 from salesforge.operators.cleaning import clean_sales
 from salesforge.plans.inputs import read_sales_raw
 
@@ -101,3 +101,19 @@ def region_spelling_report_job(spark, tables_dir):
 
 def customer_email_variants_job(spark, tables_dir):
     return quality.customer_email_variants(read_sales_raw(spark, tables_dir))
+
+
+def customer_cohorts_job(spark, tables_dir):
+    return sales_analysis.customer_cohorts(cleaned_sales(spark, tables_dir))
+
+
+def products_bought_together_job(spark, tables_dir):
+    return sales_analysis.products_bought_together(cleaned_sales(spark, tables_dir))
+
+
+def discount_response_job(spark, tables_dir):
+    return sales_analysis.discount_response(cleaned_sales(spark, tables_dir))
+
+
+def anomalous_orders_job(spark, tables_dir):
+    return sales_analysis.anomalous_orders(cleaned_sales(spark, tables_dir))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesforge.operators.measures import line_count, line_measures, total
 from salesforge.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, PARTITION_COLUMNS
 
 
@@ -12,6 +15,7 @@ def write_partitioned(
     cleaned: DataFrame,
     target_dir: str,
     max_records_per_file: int = 5_000_000,
+    table: str | None = None,
 ) -> None:
     """Write cleaned rows as a new dataset under ``target_dir/month=…/region=…``.
 
@@ -20,16 +24,59 @@ def write_partitioned(
     nothing earlier is ever deleted.  Rows are rebalanced on the partition
     columns before the write: unlike a plain ``repartition`` this lets adaptive
     execution split a hot folder such as ``month=unknown`` over several tasks
-    and files, while small folders still get few files.
+    and files, while small folders still get few files.  With ``table`` the
+    dataset is also an external table of that name.
     """
-    (
+    writer = (
         cleaned.select(*CLEANED_COLUMNS)
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.partitionBy(*PARTITION_COLUMNS)
         .option("maxRecordsPerFile", max_records_per_file)
         .mode("errorifexists")
-        .parquet(target_dir)
     )
+    if table is None:
+        writer.parquet(target_dir)
+    else:
+        writer.format("parquet").option("path", target_dir).saveAsTable(table)
+
+
+def publish_cleaned(cleaned: DataFrame, target_dir: str, database: str, name: str = "current_sales") -> DataFrame:
+    """Store a cleaning run and let ``database.name`` stand for it; the rows read by that name.
+
+    The run becomes a table of its own. The lasting name is a view, switched in one step once the
+    run has been written, so a run that fails leaves the earlier one in place.
+    """
+    spark = cleaned.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    run = f"`{database}`.`{name}_{uuid.uuid4().hex[:12]}`"
+    write_partitioned(cleaned, target_dir, table=run)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {', '.join(CLEANED_COLUMNS)} FROM {run}")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def compact_store(spark: SparkSession, dataset_dir: str, target_dir: str, file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite a dataset of many small files as a new one with files of about ``file_bytes``.
+
+    Returns files before and after, rows and revenue per month and region. The old dataset stays.
+    Raises an error if the two don't hold the same rows.
+    """
+    folder = list(PARTITION_COLUMNS)
+    before = store_file_report(spark, dataset_dir)
+    files = F.least("file_count", F.ceil(F.col("total_bytes") / file_bytes))
+    rows = read_cleaned(spark, dataset_dir).join(before.select(*folder, files.alias("_files")), folder)
+    part = F.pmod(F.xxhash64(*CLEANED_COLUMNS), F.col("_files"))
+    dealt = rows.withColumn("_part", part).repartition(*folder, "_part")
+    dealt.select(*CLEANED_COLUMNS).write.partitionBy(*folder).mode("errorifexists").parquet(target_dir)
+
+    def contents(path: str) -> DataFrame:
+        digest = F.sum(F.xxhash64(*CLEANED_COLUMNS).cast("decimal(20,0)")).alias("digest")
+        return read_cleaned(spark, path).groupBy(*folder).agg(F.count(F.lit(1)).alias("row_count"), digest)
+
+    if not contents(dataset_dir).exceptAll(contents(target_dir)).isEmpty():
+        raise RuntimeError(f"{target_dir} doesn't hold the rows of {dataset_dir}")
+    revenue = line_measures(read_cleaned(spark, target_dir), folder).select(*folder, line_count().alias("row_count"), total("revenue").alias("total_revenue"))
+    counts = [report.select(*folder, F.col("file_count").alias(name)) for report, name in ((before, "files_before"), (store_file_report(spark, target_dir), "files_after"))]
+    return revenue.join(counts[0], folder).join(counts[1], folder)
 
 
 def read_cleaned(spark: SparkSession, dataset_dir: str) -> DataFrame:

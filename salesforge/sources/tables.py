@@ -24,6 +24,26 @@ SUMMARY_ORDER = {
 }
 
 
+#: The columns by which each stored summary groups.
+GROUP_COLUMNS = {
+    "monthly_sales_summary": ("month",),
+    "top_products": ("product_name",),
+    "region_wise_performance": ("region",),
+    "category_discount_map": ("category",),
+    "anomaly_records": ("order_id",),
+    "category_sales_trend": ("month", "category"),
+    "customer_order_summary": ("customer_email",),
+    "discount_effectiveness": ("category",),
+}
+#: The measures of all summaries under one name each: type and names in the tables.
+MEASURES = {
+    "total_revenue": ("double", ("total_revenue", "order_revenue")),
+    "total_units": ("bigint", ("total_units", "total_qty")),
+    "avg_discount": ("double", ("avg_discount",)),
+    "item_count": ("bigint", ("line_items", "total_orders")),
+}
+
+
 def order_columns(name: str):
     """Sort expressions of a summary's defined order (NULLs last)."""
     return [
@@ -38,16 +58,17 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 def build_summaries(cleaned: DataFrame, cube: DataFrame | None = None) -> dict[str, DataFrame]:
     """The eight summary tables; month/region/category ones roll up from ``cube``
-    (partial measures per month, region and category) when it is given."""
+    (partial measures per month, region and category) when it is given.
+    They are unsorted: a table keeps no order, and ``read_summary`` sorts."""
     return {
-        "monthly_sales_summary": summaries.monthly_sales_summary(cleaned, cube=cube),
+        "monthly_sales_summary": summaries.monthly_sales_summary(cleaned, cube=cube, ordered=False),
         "top_products": summaries.top_products(cleaned),
-        "region_wise_performance": summaries.region_wise_performance(cleaned, cube=cube),
-        "category_discount_map": summaries.category_discount_map(cleaned, cube=cube),
+        "region_wise_performance": summaries.region_wise_performance(cleaned, cube=cube, ordered=False),
+        "category_discount_map": summaries.category_discount_map(cleaned, cube=cube, ordered=False),
         "anomaly_records": summaries.anomaly_records(cleaned),
-        "category_sales_trend": summaries.category_sales_trend(cleaned, cube=cube),
-        "customer_order_summary": summaries.customer_order_summary(cleaned),
-        "discount_effectiveness": summaries.discount_effectiveness(cleaned, cube=cube),
+        "category_sales_trend": summaries.category_sales_trend(cleaned, cube=cube, ordered=False),
+        "customer_order_summary": summaries.customer_order_summary(cleaned, ordered=False),
+        "discount_effectiveness": summaries.discount_effectiveness(cleaned, cube=cube, ordered=False),
     }
 
 
@@ -112,3 +133,18 @@ def read_summary(spark: SparkSession, database: str, name: str = "monthly_sales_
     if name not in SUMMARY_ORDER:
         raise ValueError(f"unknown summary table {name!r}")
     return spark.table(f"`{database}`.`{name}`").orderBy(*order_columns(name))
+
+
+def all_summary_rows(spark: SparkSession, database: str) -> DataFrame:
+    """The rows of all eight stored summaries in one shape, to compare databases with each other."""
+    rows = None
+    for name, groups in GROUP_COLUMNS.items():
+        table = spark.table(f"`{database}`.`{name}`")
+        keys = [F.col(groups[i]) if i < len(groups) else F.lit(None).cast("string") for i in range(2)]
+        measures = [
+            next((F.col(c) for c in names if c in table.columns), F.lit(None)).cast(kind).alias(measure)
+            for measure, (kind, names) in MEASURES.items()
+        ]
+        one = table.select(F.lit(name).alias("table_name"), keys[0].alias("group_key"), keys[1].alias("sub_key"), *measures)
+        rows = one if rows is None else rows.unionByName(one)
+    return rows

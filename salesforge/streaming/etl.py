@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesforge.operators.cleaning import clean_sales
@@ -42,8 +43,13 @@ class StreamEtl:
     quarantine: StreamingQuery
 
     def await_termination(self) -> None:
-        self.cleaned.awaitTermination()
-        self.quarantine.awaitTermination()
+        """Wait until both queries have ended; if one fails, stop the other and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in (self.cleaned, self.quarantine)]):
+                pass
+        except Exception:
+            self.stop()
+            raise
 
     def stop(self) -> None:
         self.cleaned.stop()
@@ -58,6 +64,12 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def clustered(cleaned: DataFrame, files_per_folder: int = 1) -> DataFrame:
+    """Rows of one month and region together, so that a micro-batch writes few files to each folder."""
+    part = F.pmod(F.xxhash64("order_id", "product_name"), F.lit(files_per_folder))
+    return cleaned.repartition(*PARTITION_COLUMNS, part)
+
+
 def start_stream_etl(
     records: DataFrame,
     output_dir: str,
@@ -66,13 +78,15 @@ def start_stream_etl(
     policy: str = "keep_null",
     available_now: bool = False,
     processing_time: str | None = None,
+    files_per_folder: int = 1,
 ) -> StreamEtl:
     """Start the cleaned-rows and quarantine queries over a stream of topic
     records.  By default micro-batches run back to back and their size is set
     by the source (see ``kafka_records``); ``available_now`` drains what is
-    there and stops, committing everything read."""
+    there and stops, committing everything read. Raise ``files_per_folder`` when
+    micro-batches are so large that one task can't write a month of a region."""
     cleaned = (
-        cleaned_messages(records, policy)
+        clustered(cleaned_messages(records, policy), files_per_folder)
         .writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
         .option("path", output_dir)

@@ -20,11 +20,18 @@ from salesforge.streaming.sources import line_file_stream
 
 Sink = Callable[[DataFrame, int], None]
 _BOM = "﻿"
+#: A line that ends inside a quoted field: whole fields and commas, then a quote at a field's start
+#: that no other one closes. A quote in the middle of a field is text.
+_ENDS_OPEN = r'\A(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|,)*+"(?:[^"]|"")*+\z'
 
 
 def logical_lines(lines: DataFrame) -> DataFrame:
     """Rejoin physical lines (``value``, ``_file``, ``_block``) into the file's
-    logical lines: a line feed inside an open double quote continues the line.
+    logical lines: a line feed inside a quoted field continues the line.
+
+    What a line does to the open quote is one of four things: open it, close
+    it, leave it or turn it round. So its state after a line follows from the
+    last line that opened or closed it and the number of turns since.
 
     Returns ``_file``, ``_pos`` (position of the logical line's first physical
     line), ``_is_first`` (the file's first line) and ``line``.  Lines are
@@ -33,21 +40,22 @@ def logical_lines(lines: DataFrame) -> DataFrame:
     case the rest of that file forms one line.
     """
     with_pos = lines.withColumn("_pos", F.monotonically_increasing_id())
-    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
     in_file = Window.partitionBy("_file").orderBy("_block", "_pos")
-    before = Window.partitionBy("_file").orderBy("_block", "_pos").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    parity = with_pos.select(
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    # A line inside a quoted field reads like one that begins with the quote.
+    ends = with_pos.select(
         "*",
-        F.coalesce(F.sum(quotes).over(before), F.lit(0)).alias("_open"),
+        F.col("value").rlike(_ENDS_OPEN).alias("_after_closed"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN).alias("_after_open"),
         F.row_number().over(in_file).alias("_n"),
     )
-    starts = parity.withColumn(
-        "_line", F.sum(F.when(F.col("_open") % 2 == 0, 1).otherwise(0)).over(
-            in_file.rowsBetween(Window.unboundedPreceding, 0)
-        )
-    )
+    turns = ends.withColumn("_turns", F.count_if(F.col("_after_closed") & ~F.col("_after_open")).over(so_far))
+    fixed = F.when(F.col("_after_closed") == F.col("_after_open"), F.struct("_after_closed", "_turns"))
+    since = turns.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(so_far))
+    turned = (F.col("_turns") - F.coalesce(F.col("_fixed._turns"), F.lit(0))) % 2 == 1
+    opened = since.withColumn("_open", F.coalesce(F.col("_fixed._after_closed"), F.lit(False)) != turned)
+    continues = F.coalesce(F.lag("_open").over(in_file), F.lit(False))
+    starts = opened.withColumn("_continues", continues).withColumn("_line", F.count_if(~F.col("_continues")).over(so_far))
     grouped = starts.groupBy("_file", "_line").agg(
         F.min("_n").alias("_n"),
         F.array_join(

@@ -60,6 +60,10 @@ CASES = {
     "order_consistency_report": (sj.order_consistency_report_job, sql.ORDER_CONSISTENCY_REPORT_SQL, True),
     "region_spelling_report": (sj.region_spelling_report_job, sql.REGION_SPELLING_REPORT_SQL, True),
     "customer_email_variants": (sj.customer_email_variants_job, sql.CUSTOMER_EMAIL_VARIANTS_SQL, True),
+    "customer_cohorts": (sj.customer_cohorts_job, sql.CUSTOMER_COHORTS_SQL, False),
+    "products_bought_together": (sj.products_bought_together_job, sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    "discount_response": (sj.discount_response_job, sql.DISCOUNT_RESPONSE_SQL, False),
+    "anomalous_orders": (sj.anomalous_orders_job, sql.ANOMALOUS_ORDERS_SQL, False),
 }
 
 

@@ -3,7 +3,8 @@
 from salesforge.functions.numbers import coerce_quantity
 from salesforge.operators.cleaning import clean_sales
 from salesforge.operators.file_quality import field_count
-from salesforge.operators.summaries import monthly_sales_summary, region_wise_performance
+from salesforge.operators.sales_analysis import anomalous_orders
+from salesforge.operators.summaries import monthly_sales_summary, region_wise_performance, sales_cube_measures, summary_reconciliation
 from salesforge.schema import RAW_COLUMNS
 from salesforge.sources.csv_files import csv_scan
 from pyspark.sql import functions as F
@@ -30,8 +31,23 @@ def test_tiny_prices_add_up_and_huge_quantities_stop_nothing(spark):
 
 
 def test_quantity_beyond_the_range_is_zero(spark):
-    row = spark.createDataFrame([("9223372036854775808",)], "q string").select(coerce_quantity(F.col("q"))).first()
-    assert row[0] == 0
+    texts = ["9223372036854775808", "9223372036854775807", " 9007199254740993 ", "-9007199254740993.9", "9e18", "1e999", "1e-999999999", "3.7"]
+    rows = spark.createDataFrame([(t,) for t in texts], "q string").select(coerce_quantity(F.col("q"))).collect()
+    assert [r[0] for r in rows] == [0, 2**63 - 1, 9007199254740993, -9007199254740993, 9 * 10**18, 0, 0, 3]
+
+
+def test_a_cube_that_lacks_rows_is_found_out(spark):
+    lines = cleaned(spark, [("1", "10", "0", "north", "2026-01-31"), ("1", "4", "0", "south", "2026-02-01")])
+    agrees = {r.summary_name: r.agrees for r in summary_reconciliation(lines, cube=sales_cube_measures(lines.where("region = 'north'"))).collect()}
+    assert agrees.pop("customer_order_summary") and len(agrees) == 4 and not any(agrees.values())
+
+
+def test_orders_out_of_line(spark):
+    # Nine orders of 10 to 18 and one of 5,000; the quartiles lie between two orders each.
+    rows = [(f"O{i}", "Mug", "Home", "1", str(price), "0", "north", "2026-01-01", None) for i, price in enumerate([*range(10, 19), 5000])]
+    lines = clean_sales(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS)))
+    assert [(r.order_id, r.order_revenue, r.line_items) for r in anomalous_orders(lines).collect()] == [("O9", 5000.0, 1)]
+    assert anomalous_orders(lines.where("false")).collect() == []
 
 
 def test_wide_headers_and_mixed_line_ends(spark, tmp_path):

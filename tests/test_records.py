@@ -10,8 +10,10 @@ from salesforge.operators.records import (
     drop_header_rows,
     encode_json,
     lines_to_records,
+    unshifted_records,
 )
 from salesforge.schema import RAW_COLUMNS, TOPIC_RECORD_SCHEMA
+from salesforge.streaming.producer import logical_lines
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -83,3 +85,40 @@ def test_quarantine_covers_what_does_not_decode(spark):
     assert sorted(r.offset for r in kept.collect()) == [0, 2, 3, 4]
     assert kept.where(F.col("offset") == 4).collect()[0].quantity == "4"
     assert kept.where(F.col("offset") == 2).collect()[0].order_id is None
+
+
+def decoded(spark, values):
+    rows = [(None, bytearray(v.encode()), "t", 0, i, None, 0) for i, v in enumerate(values)]
+    return {r.offset: r for r in decode_json(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).collect()}
+
+
+def test_only_one_valid_object_decodes(spark):
+    # Made-up values, each with something beside one valid object.
+    bad = ['{"order_id": "A"} trailing', '{"order_id": "A"}{"order_id": "B"}', '{"order_id": "A"},{"order_id": "B"}',
+           "{'order_id': 'A'}", '[{"order_id": "A"}]', "null", "5", "", '"text"', '{"order_id": "A"']
+    assert decoded(spark, bad) == {}
+
+
+def test_numbers_decode_as_written(spark):
+    long = "x" * 100_000
+    rows = decoded(spark, ['{"quantity": 2.50, "unit_price":1e2,"region": ": 5", "category": "a\\": 7", "sale_date": true}',
+                           '{"order_id": "' + long + '", "quantity": -0.0}', "{}"])
+    assert (rows[0].quantity, rows[0].unit_price, rows[0].region, rows[0].category, rows[0].sale_date) == ("2.50", "1e2", ": 5", 'a": 7', "true")
+    assert (rows[1].order_id, rows[1].quantity) == (long, "-0.0")
+    assert rows[2].order_id is None
+
+
+def test_shifted_records_are_put_right(spark):
+    # A made-up record whose quoted product name was split at its comma, and one that is in order.
+    rows = [("ORD1", '"Trail ""X"" Runner', ' Womens"', "shoes", "2", "9.5", "0.1", "East", "2026-01-02"),
+            ("ORD2", "Mug", "kitchen", "1", "2", "0", "North", "2026-01-02", "a@b.test")]
+    found = unshifted_records(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))).collect()
+    assert [tuple(r) for r in found] == [("ORD1", 'Trail "X" Runner, Womens', "shoes", "2", "9.5", "0.1", "East", "2026-01-02", None)]
+
+
+def test_quotes_open_a_field_only_at_its_start(spark):
+    # A made-up file: a stray quote, values over several lines, and quotes that close one value and open the next.
+    lines = ["a,b", 'TV 40",x', "plain,y", '"two', 'lines",z', '"one","t', 'wo","th', 'ree"', '"""q"" and', '"', "last,line"]
+    frame = spark.createDataFrame([(v, "f", i) for i, v in enumerate(lines)], "value string, _file string, _block long").coalesce(1)
+    assert sorted(r.line for r in logical_lines(frame).collect()) == sorted(
+        ["a,b", 'TV 40",x', "plain,y", '"two\nlines",z', '"one","t\nwo","th\nree"', '"""q"" and\n"', "last,line"])

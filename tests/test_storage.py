@@ -5,12 +5,16 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from salesforge.operators.cleaning import clean_sales
+from salesforge.plans import storage_jobs, summary_jobs
 from salesforge.plans.inputs import read_sales_raw
 from salesforge.plans.storage_jobs import month_range_summary
-from salesforge.schema import SUMMARY_TABLES
+from salesforge.schema import RAW_COLUMNS, SUMMARY_TABLES
+from salesforge.session import work_area
 from salesforge.sources import parquet_store, tables
+from salesforge.sources.csv_files import large_csv_scan
 
 
 def test_write_layout_and_round_trip(spark, small_tables):
@@ -85,3 +89,45 @@ def test_store_file_report(spark, small_tables):
         assert r.file_count == len(files)
         assert r.total_bytes == sum(os.path.getsize(os.path.join(folder, f)) for f in files)
     assert sum(r.row_count for r in report) == cleaned.count()
+
+
+def test_a_published_run_replaces_the_one_before(spark, small_tables):
+    rows = storage_jobs.publish_current_dataset_job(spark, small_tables).collect()
+    last = {r.month: r.total_qty for r in rows if r.run_no == 2}
+    assert last == {r.month: r.total_qty for r in summary_jobs.monthly_sales_summary_job(spark, small_tables).collect()}
+    assert {r.run_no for r in rows} == {1, 2}
+
+
+def test_small_files_are_rewritten(spark, small_tables):
+    area = work_area(spark, "small_files")
+    cleaned = summary_jobs.cleaned_sales(spark, small_tables)
+    cleaned.repartition(6).write.partitionBy("month", "region").parquet(f"{area}/old")
+    rows = parquet_store.compact_store(spark, f"{area}/old", f"{area}/new").collect()
+    assert sum(r.row_count for r in rows) == cleaned.count()
+    assert all(r.files_after == 1 for r in rows) and max(r.files_before for r in rows) > 1
+
+
+def test_export_summaries_agree(spark, small_tables):
+    rows = storage_jobs.typed_export_summaries_job(spark, small_tables).collect()
+    revenue = {}
+    for r in rows:
+        revenue[r.table_name] = revenue.get(r.table_name, 0) + (r.total_revenue or 0)
+    assert len(revenue) == 8
+    assert abs(revenue["monthly_sales_summary"] - revenue["customer_order_summary"]) < 1e-6 * abs(revenue["monthly_sales_summary"])
+
+
+def test_a_large_file_is_read_in_parts(spark, tmp_path):
+    # Made-up lines with commas, quotes and outer spaces in their values.
+    names = ["region", *(c for c in RAW_COLUMNS if c != "region")]
+    lines = [",".join(names)] + [f' east ,ORD{i},"Mug, ""big""",,2,1,0,2026-01-01,a@b.test' for i in range(3000)]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        frame = large_csv_scan(spark, str(tmp_path / "large.csv"))
+        assert frame.select(F.spark_partition_id()).distinct().count() > 1
+        rows = frame.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted(int(r.order_id[3:]) for r in rows) == [*range(3000)]
+    assert {tuple(r)[1:] for r in rows} == {('Mug, "big"', None, "2", "1", "0", " east ", "2026-01-01", "a@b.test")}
