@@ -174,11 +174,17 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
     return column_function(make, "array<int>")(text)
 
 
-def decode(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+@lru_cache(maxsize=2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token; decoding needs no more of a codec."""
+    return {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+
+
+def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that token ids stand for. Null ids give no bytes."""
 
     def make():
-        codec = _codec(rank_file, pattern)
-        return lambda lists: pa.array([codec.decode(x or []) for x in lists.to_pylist()], pa.binary())
+        tokens = _tokens(rank_file)
+        return lambda lists: pa.array([b"".join(map(tokens.__getitem__, x or [])) for x in lists.to_pylist()], pa.binary())
 
     return column_function(make, "binary")(ids)
