@@ -1,9 +1,10 @@
 """Language-model scores of texts: a hashed maximum-entropy model with a class-factored softmax.
 
 A word's chance is that of its class after the words before it, times its share of the class. The
-classes group words by their ending. The first factor is a softmax over hashed features, the word
-before, the two words before and the word two places before, trained by gradient steps in every task
-and averaged by feature. The second comes from the words' counts in all training texts.
+classes group words by their ending and are the leaves of a binary tree: the first factor is a
+softmax between two branches at every fork on the way to the class. It weighs hashed features, the
+word before, the two words before and the word two places before, and is trained by gradient steps in
+every task and averaged by feature. The second factor comes from the words' counts in all training texts.
 
 Counts of the commonest words, at most COMMON of them, go to every task. The other words of a text
 are joined to the full table of counts, in which none of them is frequent enough to be a hot key.
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 from salesforge.llm.batches import column_function, slices
 from salesforge.llm.words import SPACED, mixed, split, utf8
 
-CLASSES = 32
+LEVELS = 5
+CLASSES = 1 << LEVELS
 #: Rows of the table of weights: hashed features, and one that always holds.
 FEATURES = 1 << 15
 ALWAYS = FEATURES
-COMMON = 1 << 18
+COMMON = 1 << 20
 STEP_TOKENS = 8192
 RATE = 0.3
 END = np.uint64(0xE5D0F7E87)
@@ -61,35 +63,38 @@ def histories(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (mixed(found) >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
 
 
-def chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """The chance of every class after each history."""
-    out = weights[found[:, 0]] + weights[ALWAYS]
-    for k in range(1, found.shape[1]):
-        out += weights[found[:, k]]
-    out -= out.max(axis=1, keepdims=True)
-    np.exp(out, out=out)
-    out /= out.sum(axis=1, keepdims=True)
-    return out
+#: For every class the forks on its way from the root, which is fork 1, and the branch taken there, -1 or 1.
+_FORKS = (np.arange(CLASSES)[:, None] + CLASSES) >> np.arange(LEVELS, 0, -1)
+_BRANCHES = (((np.arange(CLASSES)[:, None] >> np.arange(LEVELS - 1, -1, -1)) & 1) * 2 - 1).astype(np.float32)
 
 
-def descend(weights: np.ndarray, squares: np.ndarray, found: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step with a rate of its own for every weight."""
-    slope = chances(weights, found)
-    slope[np.arange(len(classes)), classes] -= 1
-    for at, sums in [(np.array([ALWAYS]), slope.sum(axis=0, keepdims=True)), *(_by_feature(found[:, k], slope) for k in range(found.shape[1]))]:
-        squares[at] += sums * sums
-        weights[at] -= RATE * sums / np.sqrt(squares[at] + 1)
+def _cells(found: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Where the weights of each token's features stand, at each fork on the way to its class."""
+    rows = np.vstack([found.T, np.full(len(found), ALWAYS)])
+    return rows[:, :, None] * CLASSES + _FORKS[classes]
+
+
+def log_chances(weights: np.ndarray, found: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each class's chance after its history."""
+    sums = weights.reshape(-1)[_cells(found, classes)].sum(axis=0) * _BRANCHES[classes]
+    return -np.logaddexp(0, -sums).sum(axis=1)
 
 
-def _by_feature(found: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(found, kind="stable")
-    at, begins = np.unique(found[order], return_index=True)
-    return at, np.add.reduceat(slope[order], begins, axis=0)
+def descend(weights: np.ndarray, squares: np.ndarray, found: np.ndarray, classes: np.ndarray) -> None:
+    """One gradient step with a rate of its own for every weight."""
+    weights, squares = weights.reshape(-1), squares.reshape(-1)
+    cells, branches = _cells(found, classes), _BRANCHES[classes]
+    own = weights[cells]
+    slopes = -branches / (1 + np.exp(np.clip(own.sum(axis=0) * branches, -60, 60)))
+    # Tokens that share a cell read the same sum and so write the same new weight.
+    sums = np.bincount(cells.reshape(-1), np.broadcast_to(slopes, cells.shape).reshape(-1), len(weights))[cells].astype(np.float32)
+    squares[cells] = total = squares[cells] + sums * sums
+    weights[cells] = own - RATE * sums / np.sqrt(total + 1)
 
 
 @dataclass
 class Model:
-    weights: np.ndarray  # FEATURES + 1 rows of CLASSES
+    weights: np.ndarray  # FEATURES + 1 rows of a weight for each fork
     counts: DataFrame  # word, class, count
     common: np.ndarray  # hashes of the commonest words, sorted
     common_counts: np.ndarray
@@ -133,6 +138,18 @@ def _counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word", "class").agg(F.sum("count").alias("count"))
 
 
+def _least_common(counts: DataFrame) -> int:
+    """The least count for which no more than COMMON words have it or a higher one, to within a twelfth."""
+    step = F.floor(F.log2("count") * 8)
+    least, held = 2**62, 0
+    for _, words, low in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)), F.min("count")).collect(), reverse=True):  # 500 rows at most
+        held += words
+        if held > COMMON:
+            break
+        least = low
+    return least
+
+
 def train(texts: DataFrame, text: str = "text") -> Model:
     """Learn the counts and weights from all texts."""
     texts = texts.select(F.col(text).alias("text"))
@@ -142,8 +159,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
         totals[row[0]] = row[1] + row[2] + 1, row[2]
     distinct = int(totals[:, 1].sum())
     train_tokens = int(totals[:, 0].sum()) - distinct - CLASSES
-    # No more than COMMON words can each make up this share of all tokens.
-    common = counts.where(F.col("count") * COMMON >= train_tokens).select("word", "count").toPandas()
+    common = counts.where(F.col("count") >= _least_common(counts)).select("word", "count").toPandas()
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     return Model(_weights(texts), counts, words[order], common["count"].to_numpy(np.int64)[order], totals[:, 0], train_tokens, distinct)
@@ -163,7 +179,7 @@ def _parts(model: Model):
         sums = np.empty(len(words))
         for at in range(0, len(words), STEP_TOKENS):
             own = slice(at, at + STEP_TOKENS)
-            sums[own] = np.log10(np.maximum(chances(weights, found[own])[np.arange(len(classes[own])), classes[own]], 1e-30))
+            sums[own] = log_chances(weights, found[own], classes[own]) / np.log(10)
         place = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
         known = common[place] == words if len(common) else np.zeros(len(words), bool)
         counted = np.where(known, np.log10(common_counts[place] + 1), 0) if len(common) else np.zeros(len(words))
