@@ -31,7 +31,7 @@ CLASSES = 1 << LEVELS
 #: Rows of the table of weights: hashed features, and one that always holds.
 FEATURES = 1 << 15
 ALWAYS = FEATURES
-COMMON = 1 << 20
+COMMON = 1 << 18
 STEP_TOKENS = 8192
 RATE = 0.3
 END = np.uint64(0xE5D0F7E87)
@@ -120,9 +120,9 @@ def _weights(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(weights[used, k]) for k in range(CLASSES))], ["feature", *_NAMES])
 
     learned = texts.select("text").mapInArrow(learn, "feature int, " + ", ".join(f"{x} float" for x in _NAMES))
-    table = learned.groupBy("feature").agg(*(F.avg(x).alias(x) for x in _NAMES)).toPandas()  # FEATURES + 1 rows at most
+    table = learned.groupBy("feature").agg(*(F.avg(x).alias(x) for x in _NAMES)).toArrow()  # FEATURES + 1 rows at most
     weights = np.zeros((FEATURES + 1, CLASSES), np.float32)
-    weights[table["feature"]] = table[_NAMES]
+    weights[table["feature"].to_numpy()] = np.column_stack([table[x].to_numpy() for x in _NAMES])
     return weights
 
 
@@ -159,10 +159,10 @@ def train(texts: DataFrame, text: str = "text") -> Model:
         totals[row[0]] = row[1] + row[2] + 1, row[2]
     distinct = int(totals[:, 1].sum())
     train_tokens = int(totals[:, 0].sum()) - distinct - CLASSES
-    common = counts.where(F.col("count") >= _least_common(counts)).select("word", "count").toPandas()
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
+    common = counts.where(F.col("count") >= _least_common(counts)).select("word", "count").toArrow()
+    words = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return Model(_weights(texts), counts, words[order], common["count"].to_numpy(np.int64)[order], totals[:, 0], train_tokens, distinct)
+    return Model(_weights(texts), counts, words[order], common["count"].to_numpy()[order], totals[:, 0], train_tokens, distinct)
 
 
 PARTS = "struct<n_tokens:bigint,model:double,counted:double,n_known:bigint,rest:array<bigint>>"
