@@ -1,5 +1,8 @@
 """Sale-date parsing into zone-less timestamps and month buckets."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ ACCEPTED_DATE_PATTERN = (
 )
 _SEPARATORS = "-/ T:"
 
+# Date forms for callers that choose their own, in the order in which they are tried.
+DATE_FORMS = (
+    "yyyy-M-d", "yyyy-M-d HH:mm:ss", "yyyy-M-dTHH:mm:ss", "yyyy/M/d", "M/d/yyyy", "d-M-yyyy", "d.M.yyyy",
+)
+_FIELDS = {"yyyy": r"(\d{4})", "M": r"(\d{1,2})", "d": r"(\d{1,2})", "HH": r"(\d{2})", "mm": r"(\d{2})", "ss": r"([0-5]\d)"}
+
 
 def sale_date_fields(c: Column) -> dict[str, Column]:
     """First step of date parsing: the numeric parts, whether the whole text is
@@ -52,6 +61,28 @@ def parse_sale_date(c: Column) -> Column:
     return sale_date_from_fields(fields["parts"], fields["accepted"], fields["month_first"])
 
 
+def date_in_form(c: Column, form: str) -> Column:
+    """A ``timestamp_ntz`` for text that as a whole has one form, such as ``d.M.yyyy``,
+    and names a real date and time; NULL for anything else."""
+    pieces = re.split("(yyyy|HH|mm|ss|M|d)", form)
+    fields = pieces[1::2]
+    if len(set(fields)) < len(fields) or not {"yyyy", "M", "d"} <= set(fields):
+        raise ValueError(f"a date form names yyyy, M and d once each: {form}")
+    pattern = r"\A" + "".join(_FIELDS.get(piece) or re.escape(piece) for piece in pieces) + r"\z"
+
+    def part(field: str) -> Column:
+        if field not in fields:
+            return F.lit(0)
+        return F.regexp_extract(c, pattern, fields.index(field) + 1).try_cast("int")
+
+    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*map(part, _FIELDS)))
+
+
+def date_in_forms(c: Column, forms: Sequence[str]) -> Column:
+    """The date by the first of several forms that reads the text."""
+    return F.coalesce(*(date_in_form(c, form) for form in forms))
+
+
 def derive_month(ts: Column, legacy_nulls: bool = False) -> Column:
     """``yyyy-MM`` of a parsed sale date, ``unknown`` (legacy: ``NaT``) when missing."""
     missing = LEGACY_MISSING_MONTH if legacy_nulls else UNKNOWN

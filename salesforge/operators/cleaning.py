@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.functions import derive_month, fill_email, finite_or_null, parse_number
-from salesforge.functions.dates import sale_date_fields, sale_date_from_fields
+from salesforge.functions.dates import date_in_forms, sale_date_fields, sale_date_from_fields
 from salesforge.functions.numbers import (
     clip_discount,
     number_value,
@@ -126,6 +126,7 @@ def _clean(
     discount_keep: Column | None,
     legacy_nulls: bool,
     keep: Sequence[str] = (),
+    date_forms: Sequence[str] | None = None,
 ) -> DataFrame:
     """Shared body of the cleaners, as staged projections.
 
@@ -136,7 +137,12 @@ def _clean(
     apart because their expressions are not cheap.
     """
     c = F.col
-    dates = sale_date_fields(c("sale_date"))
+    if date_forms:
+        dates, sale_date = [date_in_forms(c("sale_date"), date_forms).alias("_date")], c("_date")
+    else:
+        fields = sale_date_fields(c("sale_date"))
+        dates = [fields["parts"].alias("_date_parts"), fields["accepted"].alias("_date_ok"), fields["month_first"].alias("_date_mf")]
+        sale_date = sale_date_from_fields(c("_date_parts"), c("_date_ok"), c("_date_mf"))
     staged = df.select(
         *keep,
         c("order_id"),
@@ -144,9 +150,7 @@ def _clean(
         label_text(c("product_name"), legacy_nulls).alias("_product"),
         label_text(c("category"), legacy_nulls).alias("_category"),
         region_text(c("region"), legacy_nulls).alias("_region"),
-        dates["parts"].alias("_date_parts"),
-        dates["accepted"].alias("_date_ok"),
-        dates["month_first"].alias("_date_mf"),
+        *dates,
         c("quantity").alias("_quantity_text"),
         number_value(c("quantity")).alias("_quantity"),
         unit_price.alias("_price"),
@@ -166,7 +170,7 @@ def _clean(
         c("_price").alias("unit_price"),
         c("_discount").alias("discount_percent"),
         region_from_text(c("_region")).alias("region"),
-        sale_date_from_fields(c("_date_parts"), c("_date_ok"), c("_date_mf")).alias("sale_date"),
+        sale_date.alias("sale_date"),
         fill_email(c("customer_email")).alias("customer_email"),
     )
     return typed.select(
@@ -177,7 +181,11 @@ def _clean(
 
 
 def clean_sales(
-    raw: DataFrame, discount_policy: str = "drop", legacy_nulls: bool = False, keep: Sequence[str] = ()
+    raw: DataFrame,
+    discount_policy: str = "drop",
+    legacy_nulls: bool = False,
+    keep: Sequence[str] = (),
+    date_forms: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean raw text order lines.
 
@@ -186,7 +194,8 @@ def clean_sales(
     appended.  Only the discount decides whether a row survives.  With
     ``legacy_nulls`` a missing label reads ``nan``, a missing region ``north``
     and a missing month ``NaT``, as a stringify-first cleaner would give.
-    Columns named in ``keep`` come along unchanged, in front.
+    Columns named in ``keep`` come along unchanged, in front.  ``date_forms``,
+    such as ``["yyyy-M-d", "d.M.yyyy"]``, replaces the accepted date forms.
     """
     nulled = na_token_nulls(as_raw_text(raw, keep)).select(
         "*",
@@ -201,6 +210,7 @@ def clean_sales(
         discount_keep=discount_keep_condition(F.col("_discount"), discount_policy),
         legacy_nulls=legacy_nulls,
         keep=keep,
+        date_forms=date_forms,
     )
 
 

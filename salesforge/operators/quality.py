@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from salesforge.functions import (
     parse_number,
     strip_unicode,
 )
+from salesforge.functions.dates import DATE_FORMS, date_in_form
 from salesforge.operators.cleaning import (
     clean_sales,
     na_token_nulls,
@@ -191,6 +194,29 @@ def region_spelling_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def date_format_coverage(raw: DataFrame, forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+    """Lines, first and last date per date form, each line counted under the first
+    form that reads it; ``unreadable`` and ``missing`` count the other lines.  Forms
+    that read nothing have a row as well."""
+    forms = list(dict.fromkeys(forms))
+    text = F.col("sale_date")
+    read = na_token_nulls(raw.select("sale_date")).select(
+        text, *(date_in_form(text, form).alias(f"_{i}") for i, form in enumerate(forms))
+    )
+    named = (F.when(F.col(f"_{i}").isNotNull(), form) for i, form in enumerate(forms))
+    lines = read.select(
+        F.coalesce(*named, F.when(text.isNull(), "missing"), F.lit("unreadable")).alias("date_form"),
+        F.coalesce(*(F.col(f"_{i}") for i in range(len(forms))), F.lit(None)).cast("date").alias("date"),
+    )
+    found = lines.groupBy("date_form").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    rows = raw.sparkSession.createDataFrame([(x,) for x in [*forms, "unreadable", "missing"]], "date_form string")
+    return rows.join(found, "date_form", "left").select(
+        "date_form", F.coalesce("lines", F.lit(0)).cast("bigint").alias("line_count"), "first_date", "last_date"
+    )
+
+
 def customer_email_variants(raw: DataFrame) -> DataFrame:
     """Emails that differ only in case or outer white space: one row per
     spelling of such a customer, with the shared lower-cased, stripped form,

@@ -95,6 +95,10 @@ def order_consistency_report_job(spark, tables_dir):
     return quality.order_consistency_report(read_sales_raw(spark, tables_dir))
 
 
+def date_format_coverage_job(spark, tables_dir):
+    return quality.date_format_coverage(read_sales_raw(spark, tables_dir))
+
+
 def region_spelling_report_job(spark, tables_dir):
     return quality.region_spelling_report(read_sales_raw(spark, tables_dir))
 
