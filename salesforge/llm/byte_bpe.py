@@ -17,6 +17,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
@@ -175,16 +176,26 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
 
 @lru_cache(maxsize=2)
-def _tokens(rank_file: bytes) -> dict[int, bytes]:
-    """The bytes of every token; decoding needs no more of a codec."""
-    return {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+def _tokens(rank_file: bytes) -> pa.Array:
+    """The bytes of every token by id, null where no token has it; decoding needs no more of a codec."""
+    tokens = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
-    """The bytes that token ids stand for. Null ids give no bytes."""
+    """The bytes that token ids stand for. Null ids give no bytes; an id without a token is an error."""
 
     def make():
         tokens = _tokens(rank_file)
-        return lambda lists: pa.array([b"".join(map(tokens.__getitem__, x or [])) for x in lists.to_pylist()], pa.binary())
+
+        def work(lists: pa.Array) -> pa.Array:
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten())), b"")
+            if joined.null_count:
+                raise ValueError("some ids have no token")
+            return joined
+
+        return work
 
     return column_function(make, "binary")(ids)
