@@ -3,8 +3,9 @@
 Every text has a prefix trie entry, a row of min-hashes, in each of many trees. Texts that share a
 whole row are compared first. Then the shared prefix is shortened until the trees together find a
 pair at the threshold with the target recall, and texts are compared with one text of every other
-group under the same prefix. All likeness is worked out on the shingles themselves before two texts
-count as linked. Groups of linked texts are classes.
+group under the same prefix. A text that this leaves outside a group it meets is compared with all
+texts of that group. All likeness is worked out on the shingles themselves before two texts count as
+linked. Groups of linked texts are classes.
 
 Copies of one text (same 64-bit hash) are one node and are never paired. Case and punctuation don't
 count. A text of one to four words is one shingle; null, empty and wordless texts are linked to
@@ -25,6 +26,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 TREES, DEPTH = 24, 8
+#: Most texts and most shingles, on average, of a block of texts that one task compares with another block.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
 
 
 def matched_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -39,8 +42,8 @@ def _shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature(text: Column) -> Column:
-    """TREES * DEPTH min-hashes of four bytes each, and the lowest bit of each; nulls for a text without words."""
-    kind = pa.struct([("signature", pa.binary()), ("bits", pa.list_(pa.int64()))])
+    """TREES * DEPTH min-hashes of four bytes each, the lowest bit of each, and the number of shingles; nulls for a text without words."""
+    kind = pa.struct([("signature", pa.binary()), ("bits", pa.list_(pa.int64())), ("size", pa.int64())])
 
     def make():
         random = np.random.default_rng(11)
@@ -51,7 +54,7 @@ def signature(text: Column) -> Column:
             out = np.full(TREES * DEPTH, 2**32 - 1, np.uint32)
             for at in range(0, len(shingles), 2048):
                 np.minimum(out, (shingles[None, at : at + 2048] * factors ^ offsets).min(axis=1), out=out)
-            return {"signature": out.tobytes(), "bits": np.packbits(out.astype(np.uint8) & 1).view(np.int64)}
+            return {"signature": out.tobytes(), "bits": np.packbits(out.astype(np.uint8) & 1).view(np.int64), "size": len(shingles)}
 
         def work(texts: pa.Array) -> pa.Array:
             shingles, rows = _shingled(texts)
@@ -60,7 +63,7 @@ def signature(text: Column) -> Column:
 
         return work
 
-    return column_function(make, "struct<signature:binary,bits:array<bigint>>")(text)
+    return column_function(make, "struct<signature:binary,bits:array<bigint>,size:bigint>")(text)
 
 
 def _near(left: Column, right: Column, threshold: float) -> Column:
@@ -101,6 +104,83 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return shared.select("a", "b", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("likeness")).where(F.col("likeness") >= threshold)
 
 
+def alike(sets: pa.ListArray, first: int, threshold: float) -> np.ndarray:
+    """Whether each of the `first` sets is alike enough to each of the others, or to each other one of them if there are no others."""
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, columns, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = counts > 1
+    rows, kept = np.repeat(np.arange(len(sets)), sizes), common[columns]
+    rows, columns = rows[kept], (np.cumsum(common) - 1)[columns[kept]]
+    order = np.argsort(columns)
+    rows, columns = rows[order], columns[order]
+    second = first if first < len(sets) else 0
+    shared = np.zeros((first, len(sets) - second), np.float32)
+    for at in range(0, np.count_nonzero(common), 2048):
+        low, high = np.searchsorted(columns, [at, at + 2048])
+        table = np.zeros((len(sets), columns[high - 1] - at + 1), np.float32)
+        table[rows[low:high], columns[low:high] - at] = 1
+        shared += table[:first] @ table[second:].T
+    found = shared / (sizes[:first, None] + sizes[None, second:] - shared.astype(np.float64)) >= threshold
+    if not second:
+        np.fill_diagonal(found, False)
+    return found
+
+
+def _blocks(texts: Column, shingles: Column) -> Column:
+    """The number of blocks for so many texts with so many shingles."""
+    return F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES, F.lit(1))).cast("int")
+
+
+def _compared(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Compare blocks of texts. `placed` has a row for each text of a block and each block that it's compared with:
+    group, low and high (the two blocks), node, and block (the text's own). A block is compared with itself where low is high.
+
+    Every text with a link has a row for each comparison: node, block, low, n_links and `other`, one of the texts it's linked to.
+    """
+
+    def work(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        blocks, nodes = table["block"].to_numpy(), table["node"].to_numpy()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        first = int(np.searchsorted(blocks, low, "right"))
+        if low < high and first in (0, len(blocks)):
+            return kind.empty_table()
+        found = alike(table["set"].combine_chunks(), first, threshold)
+        counts, others = found.sum(axis=1), nodes[(0 if low == high else first) + found.argmax(axis=1)]
+        if low < high:
+            counts, others = np.concatenate([counts, found.sum(axis=0)]), np.concatenate([others, nodes[found.argmax(axis=0)]])
+        linked = counts > 0
+        return pa.table([nodes[linked], blocks[linked], np.full(linked.sum(), low, np.int32), counts[linked], others[linked]], schema=kind)
+
+    kind = pa.schema([("node", pa.int64()), ("block", pa.int32()), ("low", pa.int32()), ("n_links", pa.int64()), ("other", pa.int64())])
+    needed = placed.select("node").distinct()
+    sets = texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).select("node", shingle_set(F.col("text")).alias("set"))
+    return placed.join(sets, "node").groupBy("group", "low", "high").applyInArrow(work, "node long, block int, low int, n_links long, other long")
+
+
+def _rest(entries: DataFrame, parts: DataFrame, forest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) of texts to groups that they meet under a prefix and aren't part of, after comparing them with every text of the group.
+
+    Two texts outside any group have been compared already. Of two groups, the texts of the smaller one are taken.
+    """
+    sized = parts.join(forest.select("node", "size"), "node")
+    groups = sized.groupBy("part").agg(F.count(F.lit(1)).alias("count"), _blocks(F.count(F.lit(1)), F.sum("size")).alias("many")).checkpoint()
+    known = entries.select("node", "prefix").join(parts, "node", "left").join(groups, "part", "left")
+    known = known.select("node", "prefix", F.struct(F.coalesce("count", F.lit(1)).alias("count"), F.coalesce("part", "node").alias("part")).alias("rank"))
+    tops = known.where("rank.count > 1").select("prefix", F.col("rank").alias("above")).distinct()
+    met = known.join(tops, "prefix").where(F.col("rank") < F.col("above")).select("node", F.col("above.part").alias("group")).distinct().checkpoint()
+
+    guests = met.join(forest.select("node", "size"), "node").groupBy("group").agg(_blocks(F.count(F.lit(1)), F.sum("size")).alias("few"))
+    plan = guests.join(groups.select(F.col("part").alias("group"), "many"), "group").checkpoint()
+    upto = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    # The blocks of the texts that meet a group come first, those of the group after them.
+    left = met.join(plan, "group").select("group", "node", F.pmod("node", "few").cast("int").alias("low"), "few", upto("many").alias("at"))
+    left = left.select("group", "low", (F.col("few") + F.col("at")).alias("high"), "node", F.col("low").alias("block"))
+    right = parts.withColumnRenamed("part", "group").join(plan, "group").select("group", "node", (F.col("few") + F.pmod("node", "many")).cast("int").alias("high"), upto("few").alias("low"))
+    right = right.select("group", "low", "high", "node", F.col("high").alias("block"))
+    return _compared(left.unionByName(right), texts, threshold).where("block = low").select(F.col("node").alias("a"), F.col("other").alias("b"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns node and part: the smallest node that a node is connected to. Nodes without links are absent."""
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
@@ -139,10 +219,11 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     met = groups.join(larger, "prefix").where(F.col("rank") < F.col("above")).where(alone).select("prefix", "part", "b", "b_bits")
     crossed = short.join(met, ["prefix", "part"]).where(_near(F.col("bits"), F.col("b_bits"), threshold)).select(F.col("node").alias("a"), "b")
     links = links.unionByName(_linked(crossed, texts, threshold)).checkpoint()
+    joined = links.select("a", "b").unionByName(_rest(short, components(links), forest, texts, threshold)).checkpoint()
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     members = texts.groupBy("node").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n_copies"))
-    nodes = members.join(components(links), "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
+    nodes = members.join(components(joined), "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
     # A text whose rows have no key comes last, so that a class without any key still has a leading text.
     first = F.min(F.struct(F.col("least").isNull().alias("unkeyed"), "least", "node"))
     found = nodes.join(nodes.groupBy("part").agg(first.alias("first")), "part").select("node", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
