@@ -5,7 +5,8 @@ whole row are compared first. Then the shared prefix is shortened until the tree
 pair at the threshold with the target recall, and texts are compared with one text of every other
 group under the same prefix. A text that this leaves outside a group it meets is compared with all
 texts of that group. All likeness is worked out on the shingles themselves before two texts count as
-linked. Groups of linked texts are classes.
+linked. Groups of linked texts are classes. As links never leave a class, they are counted by
+comparing all texts of a class with each other, a block of texts with another at a time.
 
 Copies of one text (same 64-bit hash) are one node and are never paired. Case and punctuation don't
 count. A text of one to four words is one shingle; null, empty and wordless texts are linked to
@@ -181,6 +182,18 @@ def _rest(entries: DataFrame, parts: DataFrame, forest: DataFrame, texts: DataFr
     return _compared(left.unionByName(right), texts, threshold).where("block = low").select(F.col("node").alias("a"), F.col("other").alias("b"))
 
 
+def _degrees(parts: DataFrame, forest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """How many texts each text of a class is alike: all pairs of the class are compared. Columns node and n_links."""
+    sized = parts.join(forest.select("node", "size"), "node")
+    groups = sized.groupBy("part").agg(F.count(F.lit(1)).alias("count"), _blocks(F.count(F.lit(1)), F.sum("size")).alias("many"))
+    known = parts.join(groups, "part").checkpoint()
+    block = F.pmod("node", "many").cast("int").alias("block")
+    placed = known.where("count > 2").select(F.col("part").alias("group"), "node", block, F.explode(F.sequence(F.lit(0), F.col("many") - 1)).alias("at"))
+    placed = placed.select("group", F.least("block", "at").alias("low"), F.greatest("block", "at").alias("high"), "node", "block")
+    counted = _compared(placed, texts, threshold).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return counted.unionByName(known.where("count = 2").select("node", F.lit(1).cast("long").alias("n_links")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns node and part: the smallest node that a node is connected to. Nodes without links are absent."""
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
@@ -197,7 +210,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row for each row of `docs`: its key, `class_id` (the least key of its class), `n_links`
-    (other texts that it was compared with and is alike), `n_copies` (rows with the same text),
+    (other texts that it is alike), `n_copies` (rows with the same text),
     `text_hash`, and `leads`: whether this is the one text of its class to keep, with the least key."""
     texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     forest = texts.select("node", signature(F.col("text")).alias("at")).select("node", "at.*").where("signature is not null").dropDuplicates(["node"]).checkpoint()
@@ -221,9 +234,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     links = links.unionByName(_linked(crossed, texts, threshold)).checkpoint()
     joined = links.select("a", "b").unionByName(_rest(short, components(links), forest, texts, threshold)).checkpoint()
 
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    classes = components(joined)
+    degrees = _degrees(classes, forest, texts, threshold)
     members = texts.groupBy("node").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n_copies"))
-    nodes = members.join(components(joined), "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
+    nodes = members.join(classes, "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
     # A text whose rows have no key comes last, so that a class without any key still has a leading text.
     first = F.min(F.struct(F.col("least").isNull().alias("unkeyed"), "least", "node"))
     found = nodes.join(nodes.groupBy("part").agg(first.alias("first")), "part").select("node", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
