@@ -83,10 +83,10 @@ def find(text: str, least: float = LEAST_GUESSES) -> list[tuple[str, int, int]]:
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= 12]
-        taken = sorted((start, end) for _, start, end in found)
+        taken = [(start, end) for _, start, end in found]
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b in taken) and guesses(text[start:end]) >= least:
+            if not any(a <= start and end <= b for a, b in taken) and guesses(text[start:end]) >= least:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
