@@ -1,11 +1,12 @@
 """Licence notices in texts, by the Dice coefficient of word bigrams with licence templates.
 
-A line is lower-cased and cut in words; its distinct bigrams are joined to those of the templates.
-A template whose number of bigrams differs so much that the coefficient can't reach the threshold is
-never compared. Only SQL functions are used.
+A text is lower-cased and cut in words, whatever its line breaks. Every stretch of words that begins
+and ends with a bigram of a template, and isn't so long or so poor in the template's bigrams that
+the coefficient can't reach the threshold, is compared with it. Only SQL functions are used.
 
-A notice that runs over several lines is found by those lines that match a template. Null and empty
-texts and lines of one word match nothing. Of templates that match a line equally, the first by name counts.
+Of stretches that overlap, the one that shares most bigrams with its template counts, then the one
+most like it, then the first licence by name. Null and empty texts match nothing. Long licences are known by their opening
+lines and by the notice that they ask for in files, short ones by their whole text too.
 """
 
 from __future__ import annotations
@@ -14,52 +15,107 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
+law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
+limitations under the License."""
 #: Names of licences and sentences by which texts state them.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "This project is licensed under the terms of the MIT license.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "MIT": [MIT, "Released under the MIT License.", "This project is licensed under the terms of the MIT license.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.", APACHE, "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", GPL.format(3), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", GPL.format(2), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", BSD],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0 1. Definitions"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 
-def _bigrams(line: Column) -> Column:
-    words = F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
+
+def _bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         rest = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.array_distinct(F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat_ws(" ", a, b)))
+        return F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat_ws(" ", a, b))
 
-    return F.element_at(F.transform(F.array(words), pairs), 1)  # so that the line is split once
+    return F.element_at(F.transform(F.array(_words(text)), pairs), 1)  # so that the text is split once
 
 
 def template_bigrams(spark: SparkSession, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """A row for each template and bigram."""
-    rows = [(name, i, text) for name, texts in templates.items() for i, text in enumerate(texts)]
-    texts = spark.createDataFrame(rows, "license string, template int, text string").withColumn("bigrams", _bigrams(F.col("text")))
-    return texts.select("license", "template", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
+    """A row for each template: the licence, its distinct bigrams, and how many it has with repeats."""
+    rows = [(name, text) for name, texts in templates.items() for text in texts]
+    texts = spark.createDataFrame(rows, "license string, template string").withColumn("all", _bigrams(F.col("template")))
+    return texts.select("license", F.array_distinct("all").alias("known"), F.size("all").alias("length"))
+
+
+def _line(text: Column, word: Column) -> Column:
+    """The line, from 1, that holds a word of the text, counted from 0."""
+    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("line"))
+
+    def take(done: Column, line: Column) -> Column:
+        further = F.struct((done["words"] + F.size(_words(line))).alias("words"), (done["line"] + 1).alias("line"))
+        return F.when(done["words"] > word, done).otherwise(further)
+
+    return F.aggregate(F.split(text, r"\n"), start, take, lambda done: done["line"])
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
-    """A row for each line that states a licence: the key, line_no from 1, the licence and the coefficient."""
-    known = template_bigrams(docs.sparkSession, templates)
-    smallest, largest = known.agg(F.min("size"), F.max("size")).first()
-    low, high = least / (2 - least), (2 - least) / least
-    lines = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, r"\n")).alias("line_no", "line"))
-    # A line of n characters has fewer than n / 2 bigrams; most long lines fall to the upper bound below.
-    lines = lines.where(F.length("line") > 2 * low * smallest).withColumn("bigrams", _bigrams(F.col("line")))
-    lines = lines.withColumn("line_size", F.size("bigrams")).where(F.col("line_size").between(low * smallest, high * largest))
-    pairs = lines.select("doc", "text_hash", "line_no", "line_size", F.explode("bigrams").alias("bigram"))
-    fits = F.col("line_size").between(low * F.col("size"), high * F.col("size"))
+    """A row for each notice that states a licence: the key, line_no (from 1) where it begins, the licence and the coefficient."""
     # The templates are a parameter of the program, not data, and so small.
-    shared = pairs.join(F.broadcast(known), "bigram").where(fits)
-    dice = F.least(F.lit(1.0), 2 * F.count_distinct("bigram") / (F.first("line_size") + F.first("size")))
-    scored = shared.groupBy("doc", "text_hash", "line_no", "license", "template").agg(dice.alias("dice")).where(F.col("dice") >= least)
-    best = scored.groupBy("doc", "text_hash", "line_no").agg(F.max("dice").alias("dice"), F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"))
-    return best.select(F.col("doc").alias(key), (F.col("line_no") + 1).alias("line_no"), "license", "dice")
+    known = template_bigrams(docs.sparkSession, templates).withColumn("need", F.ceil(least / (2 - least) * F.size("known")).cast("int")).checkpoint()
+    every = [row[0] for row in known.select(F.explode("known")).distinct().collect()]
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), _bigrams(F.col(text)).alias("pairs"))
+    place = lambda pair, at: F.when(pair.isin(every), F.struct(at.alias("at"), pair.alias("pair")))
+    texts = texts.withColumn("hits", F.filter(F.transform("pairs", place), lambda hit: hit.isNotNull()))
+
+    met = texts.join(F.broadcast(known), F.size("hits") >= F.col("need"))
+    met = met.withColumn("own", F.transform(F.filter("hits", lambda hit: F.array_contains("known", hit["pair"])), lambda hit: hit["at"])).where(F.size("own") >= F.col("need"))
+    # A stretch has at least `need` of the template's bigrams and at most `most` in all.
+    most = (2 - least) / least * F.col("length")
+    close = lambda i: F.get("own", i + F.col("need") - 1) - F.get("own", i) < most
+    starts = F.filter(F.sequence(F.lit(0), F.size("own") - F.col("need")), close)
+    begun = met.withColumn("start", F.explode(starts)).withColumn("first", F.get("own", F.col("start")))
+
+    def compared(last: Column) -> Column:
+        own = F.slice("pairs", F.col("first") + 1, last - F.col("first") + 1)
+        shared = F.size(F.array_intersect(own, F.col("known")))
+        dice = 2 * shared / (F.size(F.array_distinct(own)) + F.size("known"))
+        return F.struct(dice.alias("dice"), shared.alias("shared"), last.alias("last"))
+
+    ends = F.filter(F.slice("own", F.col("start") + F.col("need"), F.size("own")), lambda last: last - F.col("first") < most)
+    scored = begun.withColumn("best", F.array_max(F.transform(ends, compared))).where(F.col("best.dice") >= least)
+    order = [(-F.col("best.shared")).alias("fewer"), (-F.col("best.dice")).alias("less")]
+    notice = F.struct(*order, "license", "first", F.col("best.last").alias("last"), _line(F.col("text"), F.col("first")).alias("line_no"))
+    found = scored.select("doc", F.xxhash64("text").alias("text_hash"), notice.alias("notice"))
+
+    notices = found.groupBy("doc", "text_hash").agg(F.array_sort(F.collect_set("notice")).alias("notices"))
+    # Bigrams next to each other share a word.
+    apart = lambda kept, new: ~F.exists(kept, lambda old: (new["first"] <= old["last"] + 1) & (old["first"] <= new["last"] + 1))
+    kept = F.aggregate("notices", F.slice("notices", 1, 0), lambda kept, new: F.when(apart(kept, new), F.concat(kept, F.array(new))).otherwise(kept))
+    rows = notices.select("doc", F.explode(kept).alias("notice"))
+    return rows.select(F.col("doc").alias(key), "notice.line_no", "notice.license", (-F.col("notice.less")).alias("dice"))
