@@ -26,8 +26,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item or an edited copy of one."""
-    copies = decontamination.find_copies(docs, queries.table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    row = unused("row_hash", docs.columns)
+    # Ids may be missing or repeated, so a row is known by its id and text.
+    known = docs.withColumn(row, F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    copies = decontamination.find_copies(known, queries.table(spark, sf_dir, "benchmark"), doc_key=row).select(F.col(row).alias("copy")).distinct()
+    return known.join(copies, known[row] == copies["copy"], "left_anti").drop(row)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
