@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import byte_bpe, decontamination, importance_resampling, license_scan, maxent_lm, ngram_join, order_minhash, secret_scan, token_counts, toxicity
+from salesforge.llm import byte_bpe, decontamination, importance_resampling, license_scan, maxent_lm, ngram_join, order_minhash, secret_scan, target_resampling, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,3 +120,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy of one."""
     return decontamination.find_copies(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they read like the benchmark's texts; every document with its score."""
+    return target_resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -81,6 +81,23 @@ def split(texts: pa.Array, table: np.ndarray = PLAIN) -> tuple[np.ndarray, np.nd
     return mixed(hashes), np.searchsorted(starts, rows), starts
 
 
+def spans(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, first bytes and ends of the words, and for each text the index of its first word, and one more entry.
+
+    A word is a run of bytes that the table `inside` marks.
+    """
+    data, rows = utf8(texts)
+    marks = np.zeros(len(data) + 2, np.int8)
+    marks[1:-1] = inside[data]
+    steps = np.diff(marks)
+    starts, ends = np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
+    # A text's end also ends its last word.
+    edges = rows[1:-1][(rows[1:-1] > 0) & (rows[1:-1] < len(data))]
+    edges = np.unique(edges[(marks[edges] > 0) & (marks[edges + 1] > 0)])
+    starts, ends = np.sort(np.concatenate([starts, edges])), np.sort(np.concatenate([ends, edges]))
+    return data, starts, ends, np.searchsorted(starts, rows)
+
+
 def ngrams(words: np.ndarray, rows: np.ndarray, n: int, whole: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of every n words in a row within a text, their rows as `split` gives them, and each one's first word.
 
