@@ -270,7 +270,7 @@ def warc_bytes(typed: DataFrame) -> DataFrame:
 def write_warc(typed: DataFrame, folder: str) -> None:
     """Write records as gzip-compressed WARC files to a new folder, one for each partition."""
     # Spark's text files hold the bytes as they are, and the line end between them is what ends a record.
-    warc_bytes(typed).select(F.col("value").cast("string")).write.text(folder, compression="gzip", lineSep="\r\n\r\n")
+    warc_bytes(typed).select(F.col("value").cast("string")).write.option("zlib.compress.level", "BEST_SPEED").text(folder, compression="gzip", lineSep="\r\n\r\n")
 
 
 def convert(spark: SparkSession, arc_path: str, warc_folder: str, first: Column | None = None, least_bytes: int = LEAST_BYTES) -> DataFrame:
