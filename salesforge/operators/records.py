@@ -13,17 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesforge.functions import strip_unicode
 from salesforge.schema import RAW_COLUMNS
 
 _BOM = "﻿"
-#: Strings of a JSON text, and numbers that follow a key. Strings are matched whole, so that no
+#: Strings of a JSON text, and valid numbers that follow a key. Strings are matched whole, so that no
 #: number is looked for inside one.
-_KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?\d[\d.eE+-]*+)|("(?:[^"\\]|\\.)*+")'
+_KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}])|("(?:[^"\\]|\\.)*+")'
 #: A character that no JSON text may hold as it is.
 _MARK = "\x01"
+#: The key of an object that is put after a message to see where the message ends.
+_END = "end of message"
 
 
 def header_names(header_line: Column) -> Column:
@@ -67,9 +68,9 @@ def lines_to_records(
     return joined.select(*keep, *split_line_by_header(line, F.col("_names"), columns))
 
 
-def encode_json(records: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """One JSON object of strings per record; NULL fields are omitted."""
-    return records.select(F.to_json(F.struct(*[F.col(c) for c in columns])).alias("value"))
+def encode_json(records: DataFrame, columns: Sequence[str] = RAW_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
+    """One JSON object of strings per record, beside the ``keep`` columns; NULL fields are omitted."""
+    return records.select(*keep, F.to_json(F.struct(*[F.col(c) for c in columns])).alias("value"))
 
 
 def _quoted_numbers(text: Column) -> Column:
@@ -87,12 +88,16 @@ def with_decoded(messages: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> D
     an absent key gives NULL, other keys are ignored.
     """
     text = F.col("value").cast("string")
-    # As the only element of an array, an object with anything after it is not valid.
-    schema = T.ArrayType(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
-    parsed = F.from_json(F.concat(F.lit("["), _quoted_numbers(text), F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    staged = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), parsed.alias("_found"))
-    record = F.get("_found", F.lit(0))
-    decodable = F.coalesce(F.col("_utf8") & (F.size("_found") == 1) & record.isNotNull(), F.lit(False))
+    # A valid message is the first of two elements of an array. Anything after its object, a closing bracket too, would change that.
+    fields = ", ".join(f"`{c}`:string" for c in (*columns, _END))
+    whole = F.concat(F.lit("["), _quoted_numbers(text), F.lit(f',{{"{_END}":""}}]'))
+    parsed = F.from_json(whole, f"array<struct<{fields}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # A generated row is worked out once, however often its fields are used, and no filter moves below it.
+    found = F.explode_outer(F.array(F.struct(F.is_valid_utf8(text).alias("utf8"), parsed.alias("objects")))).alias("_found")
+    staged = messages.select("*", found)
+    record = F.get("_found.objects", F.lit(0))
+    complete = (F.size("_found.objects") == 2) & F.get("_found.objects", F.lit(1))[_END].isNotNull()
+    decodable = F.coalesce(F.col("_found.utf8") & complete & record.isNotNull(), F.lit(False))
     return staged.select(*messages.columns, record.alias("_rec"), decodable.alias("_decodable"))
 
 

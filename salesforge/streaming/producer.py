@@ -1,132 +1,75 @@
 """The line-splitting producer: CSV drop files to JSON messages on a topic.
 
-New files are taken up by a checkpointed file stream; each micro-batch pairs
-every line with its file's header and sends
-the JSON records to a sink.  Both sinks are at-least-once: a micro-batch
-retried after a failure may send its records again.  The folder-backed topic
-appends each micro-batch under its own ``batch=N`` folder and never deletes.
+New files are taken up by a checkpointed file stream, each as one text: drop files are many and bounded in
+size. A text is cut in lines and every line paired with the file's header, all in one projection. A
+folder-backed topic is written by Spark's file sink. Its log names the files of each finished micro-batch,
+and Spark's readers, batch and stream, go by that log; so a micro-batch that was stopped and done again is
+there once. Kafka delivers at least once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesforge.operators.records import encode_json, header_names, split_line_by_header
 from salesforge.schema import RAW_COLUMNS
-from salesforge.streaming.sources import line_file_stream
+from salesforge.streaming.sources import text_file_stream
 
-Sink = Callable[[DataFrame, int], None]
+#: Turns a stream of JSON texts (``value``, ``file``, ``line_no``) into a writer to a topic.
+Sink = Callable[[DataFrame], DataStreamWriter]
 _BOM = "﻿"
-#: A line that ends inside a quoted field: whole fields and commas, then a quote at a field's start
-#: that no other one closes. A quote in the middle of a field is text.
-_ENDS_OPEN = r'\A(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|,)*+"(?:[^"]|"")*+\z'
+#: A quoted field, which may hold line feeds and, if nothing closes it, the rest of the file; or a plain one.
+#: A quote in the middle of a field is text.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z)[^,\n]*+|[^",\n][^,\n]*+|)'
+_LINE = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
 
-def logical_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin physical lines (``value``, ``_file``, ``_block``) into the file's
-    logical lines: a line feed inside a quoted field continues the line.
+def logical_lines(text: Column) -> Column:
+    """The lines of a file as an array. A line feed inside a quoted field continues the line."""
+    return F.regexp_extract_all(text, F.lit(_LINE), F.lit(1))
 
-    What a line does to the open quote is one of four things: open it, close
-    it, leave it or turn it round. So its state after a line follows from the
-    last line that opened or closed it and the number of turns since.
 
-    Returns ``_file``, ``_pos`` (position of the logical line's first physical
-    line), ``_is_first`` (the file's first line) and ``line``.  Lines are
-    ordered within each file by a window over that file only; a logical line
-    spans a few physical lines unless a file leaves a quote open, in which
-    case the rest of that file forms one line.
-    """
-    with_pos = lines.withColumn("_pos", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("_file").orderBy("_block", "_pos")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    # A line inside a quoted field reads like one that begins with the quote.
-    ends = with_pos.select(
-        "*",
-        F.col("value").rlike(_ENDS_OPEN).alias("_after_closed"),
-        F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN).alias("_after_open"),
-        F.row_number().over(in_file).alias("_n"),
-    )
-    turns = ends.withColumn("_turns", F.count_if(F.col("_after_closed") & ~F.col("_after_open")).over(so_far))
-    fixed = F.when(F.col("_after_closed") == F.col("_after_open"), F.struct("_after_closed", "_turns"))
-    since = turns.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(so_far))
-    turned = (F.col("_turns") - F.coalesce(F.col("_fixed._turns"), F.lit(0))) % 2 == 1
-    opened = since.withColumn("_open", F.coalesce(F.col("_fixed._after_closed"), F.lit(False)) != turned)
-    continues = F.coalesce(F.lag("_open").over(in_file), F.lit(False))
-    starts = opened.withColumn("_continues", continues).withColumn("_line", F.count_if(~F.col("_continues")).over(so_far))
-    grouped = starts.groupBy("_file", "_line").agg(
-        F.min("_n").alias("_n"),
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("_n", "value"))), lambda x: x["value"]
-            ),
-            "\n",
-        ).alias("line"),
-    )
-    return grouped.select("_file", (F.col("_n") == 1).alias("_is_first"), "line")
-
-
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """JSON values for a batch of file lines (``value``, ``_file``, ``_block``).
-
-    The header is each file's first logical line; the header table has one
-    row per file and is joined back (broadcast once measured small).
-    """
-    logical = logical_lines(lines)
-    headers = logical.where(F.col("_is_first")).select(
-        F.col("_file").alias("_hfile"), header_names(F.col("line")).alias("_names")
-    )
-    joined = logical.join(headers, F.col("_file") == F.col("_hfile"), "left")
-    line = F.when(F.col("_is_first"), F.regexp_replace("line", f"^{_BOM}", "")).otherwise(
-        F.col("line")
-    )
-    return encode_json(joined.select(*split_line_by_header(line, F.col("_names"), RAW_COLUMNS)))
+def records_of_files(files: DataFrame) -> DataFrame:
+    """JSON texts of all lines of files (``value``, ``file``), header and empty lines included, with ``line_no`` from 0."""
+    lines = files.select("file", logical_lines(F.regexp_replace("value", rf"\A{_BOM}", "")).alias("lines"))
+    named = lines.select("file", header_names(F.get("lines", F.lit(0))).alias("names"), "lines")
+    # An outer one, as Spark would cut the text once more to leave out empty files before it.
+    each = named.select("file", "names", F.posexplode_outer("lines").alias("line_no", "line")).where("line_no is not null")
+    records = each.select("file", "line_no", *split_line_by_header(F.col("line"), F.col("names"), RAW_COLUMNS))
+    return encode_json(records, keep=("file", "line_no"))
 
 
 def kafka_sink(bootstrap_servers: str, topic: str, **options: str) -> Sink:
     """Send unkeyed messages to a Kafka topic (needs the Kafka connector)."""
     if not topic:
         raise ValueError("a topic name is required")
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        writer = (
-            batch.select(F.col("value").cast("binary").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-        )
-        for key, value in options.items():
-            writer = writer.option(key, value)
-        writer.save()
-
-    return send
+    settings = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **options}
+    return lambda records: records.select(F.col("value").cast("binary").alias("value")).writeStream.format("kafka").options(**settings)
 
 
 def folder_topic_sink(topic_dir: str, topic: str) -> Sink:
-    """Append messages as topic records (null key, UTF-8 value) under
-    ``topic_dir/batch=N``; each topic partition's offsets grow with the batch."""
+    """Append messages as topic records (null key, UTF-8 value) to Parquet files under ``topic_dir``.
+
+    A file's lines are in one topic partition, in order of their offsets.
+    """
     if not topic:
         raise ValueError("a topic name is required")
+    place = F.xxhash64("file")
+    # The upper bits of an offset stand for the file, the lower ones for the line.
+    offset = F.shiftleft(place.bitwiseAND(F.lit((1 << 39) - 1)), 24) + F.col("line_no")
 
-    def send(batch: DataFrame, batch_id: int) -> None:
-        row_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-        (
-            batch.select(
-                F.lit(None).cast("binary").alias("key"),
-                F.encode(F.col("value"), "UTF-8").alias("value"),
-                F.lit(topic).alias("topic"),
-                F.spark_partition_id().alias("partition"),
-                (F.lit(batch_id).cast("bigint") * F.lit(1 << 33) + row_in_partition).alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-                F.lit(0).alias("timestampType"),
-            )
-            .write.mode("append")
-            .parquet(f"{topic_dir}/batch={batch_id}")
-        )
-
-    return send
+    def write(records: DataFrame) -> DataStreamWriter:
+        return records.select(
+            F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit(topic).alias("topic"),
+            F.pmod(F.shiftright(place, 40), F.lit(16)).cast("int").alias("partition"), offset.alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        ).writeStream.format("parquet").option("path", topic_dir)
+
+    return write
 
 
 def start_producer(
@@ -137,22 +80,9 @@ def start_producer(
     max_files_per_trigger: int | None = 10,
     available_now: bool = False,
     processing_time: str = "10 seconds",
-):
+) -> StreamingQuery:
     """Publish every line of new files under ``folder`` through ``sink``.  The
     checkpoint lists the files already sent, so a restart resumes after them."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (headers, then lines); keep it for the second read.
-        lines = batch.persist()
-        try:
-            sink(records_of_lines(lines), batch_id)
-        finally:
-            lines.unpersist()
-
-    writer = (
-        line_file_stream(spark, folder, max_files_per_trigger)
-        .writeStream.foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer = sink(records_of_files(text_file_stream(spark, folder, max_files_per_trigger)))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()

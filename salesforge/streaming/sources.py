@@ -50,25 +50,20 @@ def kafka_records(
 def folder_topic_records(
     spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Records stored as Parquet files (topic record schema) under ``topic_dir``,
-    directly or in ``batch=N`` folders, as a stream; files are taken up once,
-    new files as they appear."""
+    """Records stored as Parquet files (topic record schema) under ``topic_dir``
+    as a stream; files are taken up once, new files as they appear.  Of a topic
+    that a stream writes, only finished micro-batches are read."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(topic_dir).select(*TOPIC_COLUMNS)
 
 
-def line_file_stream(
+def text_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Physical lines (split on line feeds only) of the text files under ``folder``
-    as a stream, with the file path and the start of the file split."""
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True)
+    """The text files under ``folder`` as a stream, a row for each: ``value`` and ``file``."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    )
+    return reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))

@@ -95,7 +95,8 @@ def decoded(spark, values):
 def test_only_one_valid_object_decodes(spark):
     # Made-up values, each with something beside one valid object.
     bad = ['{"order_id": "A"} trailing', '{"order_id": "A"}{"order_id": "B"}', '{"order_id": "A"},{"order_id": "B"}',
-           "{'order_id': 'A'}", '[{"order_id": "A"}]', "null", "5", "", '"text"', '{"order_id": "A"']
+           "{'order_id': 'A'}", '[{"order_id": "A"}]', "null", "5", "", '"text"', '{"order_id": "A"', '{"order_id":"A"}] junk', '{"order_id":"A"}],[1', '{"order_id":"A"},{"order_id":"B"}] junk',
+           *('{"quantity":%s}' % number for number in ("1.2.3", "007", "1e", "1-2", "+1", ".5", "1.", "NaN", "- 1"))]
     assert decoded(spark, bad) == {}
 
 
@@ -119,6 +120,7 @@ def test_shifted_records_are_put_right(spark):
 def test_quotes_open_a_field_only_at_its_start(spark):
     # A made-up file: a stray quote, values over several lines, and quotes that close one value and open the next.
     lines = ["a,b", 'TV 40",x', "plain,y", '"two', 'lines",z', '"one","t', 'wo","th', 'ree"', '"""q"" and', '"', "last,line"]
-    frame = spark.createDataFrame([(v, "f", i) for i, v in enumerate(lines)], "value string, _file string, _block long").coalesce(1)
-    assert sorted(r.line for r in logical_lines(frame).collect()) == sorted(
-        ["a,b", 'TV 40",x', "plain,y", '"two\nlines",z', '"one","t\nwo","th\nree"', '"""q"" and\n"', "last,line"])
+    whole = ["a,b", 'TV 40",x', "plain,y", '"two\nlines",z', '"one","t\nwo","th\nree"', '"""q"" and\n"', "last,line"]
+    texts = [("\n".join(lines) + "\n", whole), ("\n\na\n", ["", "", "a"]), ("a", ["a"]), ("", []), ('x\ny,"open\nto the\nend\n', ["x", 'y,"open\nto the\nend\n']), ("," * 50_000 + "\nz", ["," * 50_000, "z"])]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "i int, value string")
+    assert [r.found for r in frame.select("i", logical_lines(F.col("value")).alias("found")).orderBy("i").collect()] == [found for _, found in texts]

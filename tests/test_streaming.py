@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -142,6 +143,14 @@ def test_producer_publishes_every_line_once(spark):
     assert [v for v in values if v.get("order_id") == "ORD1"][0]["product_name"] == '"Fan\n"'
     assert topic.where(F.col("key").isNotNull()).count() == 0
     assert run().count() == 4
+    # What a micro-batch leaves that is stopped before its end isn't part of the topic, for streams neither.
+    written = next(name for name in os.listdir(f"{root}/topic") if name.endswith(".parquet"))
+    shutil.copy(f"{root}/topic/{written}", f"{root}/topic/part-left-over.parquet")
+    assert run().count() == 4
+    query = (folder_topic_records(spark, f"{root}/topic").writeStream.format("parquet").option("path", f"{root}/read")
+             .option("checkpointLocation", f"{root}/read-ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{root}/read").select("partition", "offset").distinct().count() == 4 == spark.read.parquet(f"{root}/read").count()
 
 
 def test_ingest_command(spark):
