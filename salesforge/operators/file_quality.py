@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.operators.records import small_or_not
 from salesforge.schema import RAW_COLUMNS
 
 _BOM = "﻿"
@@ -25,8 +26,8 @@ def file_quality_report(lines: DataFrame) -> DataFrame:
     lines of commas only, records with fewer or more fields than the header, and
     header lines repeated inside the file.
 
-    Each file's header (one short row per file) is joined back to its lines;
-    adaptive execution broadcasts it once its measured size is small.
+    Each file's header (one short row per file) is joined back to its lines,
+    by a broadcast unless there are very many files.
     """
     text = F.regexp_replace(F.regexp_replace("line", "\r$", ""), f"^{_BOM}", "")
     prepared = lines.select(
@@ -43,7 +44,7 @@ def file_quality_report(lines: DataFrame) -> DataFrame:
     bom = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_bfile"), F.col("line").startswith(_BOM).alias("has_bom")
     )
-    data = prepared.join(headers, F.col("file_name") == F.col("_hfile"), "left")
+    data = prepared.join(small_or_not(headers), F.col("file_name") == F.col("_hfile"), "left")
     is_record = (F.col("line_no") > 1) & (F.col("text") != "")
     fields = field_count(F.col("text"))
     per_file = data.groupBy("file_name").agg(

@@ -18,6 +18,8 @@ from salesforge.functions import strip_unicode
 from salesforge.schema import RAW_COLUMNS
 
 _BOM = "﻿"
+#: Most file headers, of some hundred bytes each, that are sent to every task.
+MOST_HEADERS = 100_000
 #: Strings of a JSON text, and valid numbers that follow a key. Strings are matched whole, so that no
 #: number is looked for inside one.
 _KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}])|("(?:[^"\\]|\\.)*+")'
@@ -27,6 +29,11 @@ _MARK = "\x01"
 _END = "end of message"
 
 
+def small_or_not(headers: DataFrame) -> DataFrame:
+    """Headers of files, marked for a broadcast if there are few enough."""
+    return F.broadcast(headers) if headers.limit(MOST_HEADERS + 1).count() <= MOST_HEADERS else headers
+
+
 def header_names(header_line: Column) -> Column:
     """Names of a header line: byte-order mark removed, stripped, split on commas."""
     return F.split(strip_unicode(F.regexp_replace(header_line, f"^{_BOM}", "")), ",", -1)
@@ -52,15 +59,15 @@ def lines_to_records(
 ) -> DataFrame:
     """One record per line (the header line included) from a table of file lines.
 
-    The header of a file is its line number 1.  Headers are one short row per
-    file, so the join runs as a broadcast once adaptive execution has measured
-    them, with a shuffle join as the fallback for very many files.
+    The header of a file is its line number 1.  Headers are counted first: up to
+    ``MOST_HEADERS`` are sent to every task, so that no line moves; more are
+    joined by file name.
     """
     first_line = F.col(line_no_col) == 1
     headers = lines.where(first_line).select(
         F.col(file_col).alias("_hfile"), header_names(F.col(line_col)).alias("_names")
     )
-    joined = lines.join(headers, F.col(file_col) == F.col("_hfile"), "left")
+    joined = lines.join(small_or_not(headers), F.col(file_col) == F.col("_hfile"), "left")
     # A byte-order mark opens the file, so it belongs to line 1 only.
     line = F.when(first_line, F.regexp_replace(F.col(line_col), f"^{_BOM}", "")).otherwise(
         F.col(line_col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  ANSI mode stays on: every cast of raw
 # text goes through try_ functions instead.
@@ -33,8 +33,8 @@ def build_session(master: str | None = None, app_name: str = "salesforge", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run) is a fresh local folder
-    created and registered as the checkpoint directory.
+    A local run that names none gets a fresh local folder, registered as the
+    checkpoint directory; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="salesforge-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -56,3 +58,11 @@ def work_area(spark: SparkSession, job: str) -> str:
     """A new, unique folder path for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/salesforge/{job}-{uuid.uuid4().hex[:12]}"
 
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, stored in the checkpoint folder and cut off from how they were made."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()

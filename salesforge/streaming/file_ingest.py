@@ -16,6 +16,7 @@ from salesforge.operators.cleaning import clean_sales
 from salesforge.operators.records import drop_header_rows
 from salesforge.schema import PARTITION_COLUMNS, RAW_COLUMNS
 from salesforge.sources.csv_files import bind_by_header, configure_reader
+from salesforge.streaming.etl import clustered
 
 def csv_file_stream(
     spark: SparkSession,
@@ -51,13 +52,15 @@ def start_file_ingest(
     max_files_per_trigger: int | None = 100,
     available_now: bool = False,
     processing_time: str = "30 seconds",
+    files_per_folder: int = 1,
 ):
     """Stream new files under ``folder`` into ``output_dir`` (Parquet by month
     and region).  The checkpoint records the files already taken, so a restart
     neither re-reads nor skips a file, and a file changed after it was taken is
-    not read again."""
+    not read again. Raise ``files_per_folder`` when one task can't write a
+    micro-batch's rows of a month and region."""
     writer = (
-        cleaned_file_stream(spark, folder, policy, max_files_per_trigger)
+        clustered(cleaned_file_stream(spark, folder, policy, max_files_per_trigger), files_per_folder)
         .writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
         .option("path", output_dir)
