@@ -1,11 +1,13 @@
 """Misspelled product names and the names they stand for.
 
-Two names are a few changes apart only if some letters can be left out of each so that the same text
-remains. So names meet by such texts, hashed, instead of all pairs being compared.
+If the right name is cut in one more piece than there may be changes, one of the pieces stands unchanged in
+the misspelled name, near its old place. So names meet by such pieces instead of all pairs being compared.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,16 @@ MOST_CHANGES = 2
 RATIO = 10
 
 
-def _shortened(texts: Column) -> Column:
-    """All texts with one character left out of one of the given ones."""
-    one = lambda text: F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))
-    return F.array_distinct(F.flatten(F.transform(F.filter(texts, lambda text: text != ""), one)))
+def _pieces(name: Column, digits: Column, changes: int, shift: int) -> Column:
+    """Hashes of the pieces that a name up to ``shift`` characters longer or shorter may have in common with this one."""
+    keys = []
+    for more, number, move in itertools.product(range(-shift, shift + 1), range(changes + 1), range(-shift, shift + 1)):
+        length = F.length(name) + more
+        cut = lambda k: F.floor(k * length / (changes + 1)).cast("int")
+        begin, size = cut(number) + move, cut(number + 1) - cut(number)
+        inside = (size > 0) & (begin >= 0) & (begin + size <= F.length(name))
+        keys.append(F.when(inside, F.xxhash64(length, F.lit(number), F.substr(name, begin + 1, size), digits)))
+    return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
 def misspellings(names: DataFrame, ratio: int = RATIO, changes: int = MOST_CHANGES) -> DataFrame:
@@ -31,15 +39,12 @@ def misspellings(names: DataFrame, ratio: int = RATIO, changes: int = MOST_CHANG
     single-character changes away, and at most a quarter of the shorter name's length. Of several, the fewest changes
     count, then the most lines, then the order of the names.
     """
-    texts = [F.array("product_name")]
-    for _ in range(changes):
-        texts.append(_shortened(texts[-1]))
-    # The digits are part of what must agree. Names too short for a change have no key.
-    digits = F.regexp_replace("product_name", "[^0-9]", "")
-    keys = F.transform(F.array_distinct(F.flatten(F.array(*texts))), lambda text: F.xxhash64(text, digits))
-    keyed = names.where((F.col("product_name") != UNKNOWN) & (F.length("product_name") >= 4)).select("product_name", "line_count", digits.alias("digits"), F.explode(keys).alias("key"))
-    right = keyed.where(F.col("line_count") >= ratio).select("key", F.col("product_name").alias("better"), F.col("line_count").alias("lines"), F.col("digits").alias("same"))
-    met = keyed.join(right, "key").where((F.col("lines") >= ratio * F.col("line_count")) & (F.col("digits") == F.col("same")))
+    # The digits are part of what must agree. Names of less than four characters allow no change.
+    digits = F.regexp_replace("product_name", "[^0-9]", "").alias("digits")
+    known = names.where((F.col("product_name") != UNKNOWN) & (F.length("product_name") >= 4)).select("product_name", "line_count", digits)
+    pieces = lambda shift: F.explode(_pieces(F.col("product_name"), F.col("digits"), changes, shift)).alias("piece")
+    right = known.where(F.col("line_count") >= ratio).select(F.col("product_name").alias("better"), F.col("line_count").alias("lines"), F.col("digits").alias("same"), pieces(0))
+    met = known.select("*", pieces(changes)).join(right, "piece").where((F.col("lines") >= ratio * F.col("line_count")) & (F.col("digits") == F.col("same")))
     apart = F.levenshtein("product_name", "better")
     near = met.select("product_name", "better", "lines").distinct().withColumn("changes", apart)
     near = near.where((F.col("changes") <= changes) & (4 * F.col("changes") <= F.least(F.length("product_name"), F.length("better"))))

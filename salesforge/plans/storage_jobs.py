@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from salesforge.operators.cleaning import clean_typed_export
 from salesforge.operators.feeds import dashboard_feeds
 from salesforge.operators.measures import line_count, line_measures, quantity_total, total
+from salesforge.operators.summaries import anomaly_records
 from salesforge.plans.inputs import read_table
 from salesforge.plans.summary_jobs import cleaned_sales
 from salesforge.schema import SUMMARY_TABLES
 from salesforge.session import work_area
-from salesforge.sources import parquet_store, tables
+from salesforge.sources import lookup_store, parquet_store, period_counts, tables
 
 REPORT_DATABASE = "sales_reports"
 
@@ -110,3 +111,18 @@ def publish_current_dataset_job(spark: SparkSession, tables_dir: str) -> DataFra
         )
         shown = one if shown is None else shown.unionByName(one)
     return shown
+
+
+def buyers_in_any_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many customers and orders every span of months had, from stored sketches."""
+    store = work_area(spark, "buyers_in_any_period")
+    period_counts.add_sales(cleaned_sales(spark, tables_dir), store)
+    return period_counts.counts_by_period(spark, store)
+
+
+def order_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the orders with most revenue, looked up in a store made for it."""
+    cleaned, store = cleaned_sales(spark, tables_dir), f"{work_area(spark, 'order_lookup')}/sales"
+    lookup_store.store_for_lookups(cleaned, store)
+    top = [row.order_id for row in anomaly_records(parquet_store.read_cleaned(spark, store)).collect()]
+    return lookup_store.order_lines(spark, store, top)

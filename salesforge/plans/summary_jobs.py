@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import quality, sales_analysis, summaries
+from salesforge.operators import name_correction, quality, sales_analysis, summaries, trend_breaks
 from salesforge.operators.cleaning import clean_sales
 from salesforge.plans.inputs import read_sales_raw
 
@@ -121,3 +123,13 @@ def discount_response_job(spark, tables_dir):
 
 def anomalous_orders_job(spark, tables_dir):
     return sales_analysis.anomalous_orders(cleaned_sales(spark, tables_dir))
+
+
+def category_trend_breaks_job(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 1, 1), last_day: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Stretches of days on which each category sold at one level."""
+    return trend_breaks.category_trend_breaks(cleaned_sales(spark, tables_dir), first_day, last_day)
+
+
+def correct_product_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product name with the name that it stands for."""
+    return name_correction.correct_product_names(cleaned_sales(spark, tables_dir))
