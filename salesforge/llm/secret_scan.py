@@ -2,7 +2,9 @@
 
 A value that stands where a credential would is cut in words, dates, repeats, keyboard walks and
 single characters so that the product of their guesses is least. A value that still takes many
-guesses is a secret; one like "required" or "password2024" isn't.
+guesses is a secret; one like "required" or "password2024" isn't. Letters that read like a word cost as
+much as a word of a large dictionary. Where only a space stands between a credential's name and a
+value, as in prose, the value must also hold something that words don't.
 
 Null and empty texts hold no secrets. Positions count characters from 0; ends are exclusive.
 """
@@ -40,6 +42,13 @@ internet server client access account value string number field null none true f
 reset forgot confirm should must will not are was has have can public private key api pass word root guest""".split()
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01]))?|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d")
+#: Stretches of letters that may be a word, and how words alternate between consonants and other letters.
+_LETTERS = re.compile(r"[A-Z]?[^\W\d_A-Z]{3,}|[A-Z]{4,}")
+_WORDLIKE = re.compile("[{0}]{{0,3}}(?:[^{0}]{{1,3}}[{0}]{{1,4}})*[^{0}]{{0,3}}".format("bcdfghjklmnpqrstvwxz"))
+#: Decimal logarithm of the words in a large dictionary.
+_DICTIONARY = 4.5
+#: What prose puts in a credential's place: words, with marks between and around them.
+_PROSE = re.compile(r"[\W_]*(?:[A-Z]?[^\W\d_A-Z]+|[A-Z]+)(?:[-/'’.:_]+(?:[A-Z]?[^\W\d_A-Z]+|[A-Z]+))*[\W_]*")
 _RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
 _LONGEST = max(map(len, WORDS))
 _NEXT = {(a, b) for row in ROWS for x in (row, row[::-1]) for a, b in zip(x, x[1:])}
@@ -55,20 +64,24 @@ def guesses(value: str) -> float:
     low = value.lower()
     plain = low.translate(_PLAIN)
     least = [0.0] + [float("inf")] * len(value)
+    words = {m.end(): m.start() for m in _LETTERS.finditer(value) if _WORDLIKE.fullmatch(m[0].lower())}
     run = walk = 0  # where the run of one character, and the keyboard walk, that end here began
     for end in range(1, len(value) + 1):
         if end > 1:
             run = run if low[end - 1] == low[end - 2] else end - 1
             walk = walk if (low[end - 2], low[end - 1]) in _NEXT else end - 1
         best = least[end - 1] + log10(_alphabet(value[end - 1]))
-        if end - run > 2:
-            best = min(best, least[run] + log10(_alphabet(value[run]) * (end - run)))
-        if end - walk > 2:
-            best = min(best, least[walk] + log10(2 * sum(map(len, ROWS)) * (end - walk)))
+        # The whole run or walk, or the end of it where a word takes its beginning.
+        for first, choices in ((run, _alphabet(value[end - 1])), (walk, 2 * sum(map(len, ROWS)))):
+            if end - first > 2:
+                begins = (first, *range(max(first + 1, end - _LONGEST), end - 2))
+                best = min(best, *(least[begin] + log10(choices * (end - begin)) for begin in begins))
         for begin in range(max(0, end - _LONGEST), end - 1):
             if rank := _RANK.get(low[begin:end]) or 2 * _RANK.get(plain[begin:end], 0):
                 cased = 1 if value[begin:end] == low[begin:end] else 2
                 best = min(best, least[begin] + log10(2 * rank * cased))
+        if end in words:
+            best = min(best, least[words[end]] + _DICTIONARY)
         least[end] = min(least[end], best)
         if low[end - 1].isdecimal() and (date := DATE.match(value, end - 1)):
             least[date.end()] = min(least[date.end()], least[end - 1] + log10(365 * 120 if date.end() - end > 3 else 120))
@@ -86,7 +99,9 @@ def find(text: str, least: float = LEAST_GUESSES) -> list[tuple[str, int, int]]:
         taken = [(start, end) for _, start, end in found]
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a <= start and end <= b for a, b in taken) and guesses(text[start:end]) >= least:
+            value = text[start:end]
+            prose = text[start - 1] == " " and text[m.start() : start - 1][-1:].isalnum() and _PROSE.fullmatch(value)
+            if not prose and not any(a <= start and end <= b for a, b in taken) and guesses(value) >= least:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
