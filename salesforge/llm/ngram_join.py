@@ -28,7 +28,7 @@ THRESHOLD = 0.8
 RECALL = 0.999
 TREES, DEPTH = 24, 8
 #: Most texts and most shingles, on average, of a block of texts that one task compares with another block.
-BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 19
 
 
 def matched_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
