@@ -1,12 +1,15 @@
-"""Functions of one text column that run over Arrow batches, a bounded number of bytes at a time."""
+"""Functions of one text column that run over Arrow batches, a bounded number of bytes at a time, and stored steps."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.session import work_area
+
 #: Bytes of text worked on at a time. A longer text is worked on alone.
 SLICE_BYTES = 4 << 20
 
@@ -41,3 +44,13 @@ def unused(name: str, columns: list[str]) -> str:
     while name.lower() in {column.lower() for column in columns}:
         name += "_"
     return name
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written as Parquet in the shared checkpoint folder and read from there.
+
+    Each row is worked out once, lost executors lose none, and Spark knows the table's size when it plans joins.
+    """
+    folder = work_area(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,12 +1,12 @@
 """Similarity join of texts by the Jaccard likeness of their five-word shingles: a min-hash LSH forest.
 
-Every text has a prefix trie entry, a row of min-hashes, in each of many trees. Texts that share a
-whole row are compared first. Then the shared prefix is shortened until the trees together find a
-pair at the threshold with the target recall, and texts are compared with one text of every other
-group under the same prefix. A text that this leaves outside a group it meets is compared with all
-texts of that group. All likeness is worked out on the shingles themselves before two texts count as
-linked. Groups of linked texts are classes. As links never leave a class, they are counted by
-comparing all texts of a class with each other, a block of texts with another at a time.
+Every text has a row of min-hashes in each of many prefix tries. The rows of a trie are sorted, so that
+texts that share the longest prefixes stand next to each other and are compared first. The shared prefix is
+shortened from there, but only for texts that aren't connected yet, down to the length at which all tries
+together find a pair at the threshold with the target recall. These comparisons look at one bit of each
+min-hash and give groups of texts that may be alike. All texts of a group are then compared
+on their shingles, a block of texts with another at a time, which gives every link and, by the
+connected texts, the classes.
 
 Copies of one text (same 64-bit hash) are one node and are never paired. Case and punctuation don't
 count. A text of one to four words is one shingle; null, empty and wordless texts are linked to
@@ -15,20 +15,24 @@ nothing but their own copies (null counts as empty). Null keys keep their rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesforge.llm.batches import column_function
+from salesforge.llm.batches import column_function, stored
 from salesforge.llm.words import PLAIN, ngrams, split
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 TREES, DEPTH = 24, 8
-#: Most texts and most shingles, on average, of a block of texts that one task compares with another block.
-BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 19
+#: Most rows of a trie, on average, in a block that one task compares with another block.
+BLOCK_ROWS = 2048
+#: Most texts and most shingles, on average, of such a block when shingles are compared.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 19
 
 
 def matched_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -43,7 +47,7 @@ def _shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature(text: Column) -> Column:
-    """TREES * DEPTH min-hashes of four bytes each, the lowest bit of each, and the number of shingles; nulls for a text without words."""
+    """TREES * DEPTH min-hashes of four bytes each, one bit of each, and the number of shingles; nulls for a text without words."""
     kind = pa.struct([("signature", pa.binary()), ("bits", pa.list_(pa.int64())), ("size", pa.int64())])
 
     def make():
@@ -55,7 +59,8 @@ def signature(text: Column) -> Column:
             out = np.full(TREES * DEPTH, 2**32 - 1, np.uint32)
             for at in range(0, len(shingles), 2048):
                 np.minimum(out, (shingles[None, at : at + 2048] * factors ^ offsets).min(axis=1), out=out)
-            return {"signature": out.tobytes(), "bits": np.packbits(out.astype(np.uint8) & 1).view(np.int64), "size": len(shingles)}
+            # A bit from the middle: the lowest one depends on a shingle's lowest bit alone.
+            return {"signature": out.tobytes(), "bits": np.packbits((out >> 12).astype(np.uint8) & 1).view(np.int64), "size": len(np.unique(shingles))}
 
         def work(texts: pa.Array) -> pa.Array:
             shingles, rows = _shingled(texts)
@@ -67,16 +72,13 @@ def signature(text: Column) -> Column:
     return column_function(make, "struct<signature:binary,bits:array<bigint>,size:bigint>")(text)
 
 
-def _near(left: Column, right: Column, threshold: float) -> Column:
-    """Whether the bits of two texts differ in no more places than those of a pair at the threshold may.
+def bits_apart(threshold: float) -> float:
+    """In how many bits a pair at the threshold may differ.
 
-    Half of the min-hashes that differ have another lowest bit. Five standard deviations are allowed
-    for, so fewer than one pair in a million is lost here.
+    Half of the min-hashes that differ have another bit. Five standard deviations are allowed for.
     """
-    share = (1 - threshold) / 2
-    count = TREES * DEPTH
-    apart = sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(count // 64)), F.lit(0))
-    return apart <= count * share + 5 * (count * share * (1 - share)) ** 0.5
+    share, count = (1 - threshold) / 2, TREES * DEPTH
+    return count * share + 5 * (count * share * (1 - share)) ** 0.5
 
 
 def shingle_set(text: Column) -> Column:
@@ -89,20 +91,81 @@ def shingle_set(text: Column) -> Column:
     return column_function(lambda: work, "array<bigint>")(text)
 
 
-def _entries(forest: DataFrame, depth: int) -> DataFrame:
-    """A row for each text and tree: the prefix of `depth` hashes it stands under."""
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.substr("signature", t * 4 * DEPTH + 1, F.lit(4 * depth))))
-    return forest.select("node", F.explode(trees).alias("prefix"))
+def merged(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Labels of connected places after linking places `left` and `right`. A label is the first place that has it."""
+    while (labels[left] != labels[right]).any():
+        a, b = labels[left], labels[right]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose shingles are alike enough, with their likeness."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).select("node", shingle_set(F.col("text")).alias("set")).checkpoint()
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-    return shared.select("a", "b", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("likeness")).where(F.col("likeness") >= threshold)
+def connected(groups: np.ndarray, bits: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """A label for each row of a trie: rows of one group that may be alike, directly or by others, share it.
+
+    Rows next to each other are compared first, then those further apart, unless they are connected already.
+    """
+    labels, at, lag = np.arange(len(groups)), np.arange(len(groups)), 0
+    while len(at):
+        lag += 1
+        at = at[: np.searchsorted(at, len(groups) - lag)]
+        at = at[groups[at] == groups[at + lag]]
+        left = at[labels[at] != labels[at + lag]]
+        few, many = np.minimum(sizes[left], sizes[left + lag]), np.maximum(sizes[left], sizes[left + lag])
+        left = left[few >= threshold * many]
+        left = left[np.bitwise_count(bits[left] ^ bits[left + lag]).sum(axis=1) <= bits_apart(threshold)]
+        labels = merged(labels, left, left + lag)
+    return labels
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the texts (node) of a group into `many` blocks, with a row for each block that a text's own is compared with.
+
+    Adds `block` (the text's own), low and high (the two blocks; a block is also compared with itself).
+    """
+    placed = rows.withColumn("block", F.pmod("node", "many").cast("int")).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("many") - 1)))
+    return placed.withColumn("low", F.least("block", "at")).withColumn("high", F.greatest("block", "at")).drop("at", "many")
+
+
+def possible_links(forest: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Pairs (a, b) that connect all texts that may be alike."""
+    taken = 4 * matched_depth(threshold, recall)
+
+    def place(tree: Column) -> Column:
+        start = tree * 4 * DEPTH + 1
+        prefix, rest = F.substr("signature", start, F.lit(taken)), F.substr("signature", start + taken, F.lit(4 * DEPTH - taken))
+        return F.struct(F.xxhash64(tree, prefix).alias("prefix"), rest.alias("rest"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            nodes = table["node"].to_numpy()
+            bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+            labels = connected(table["group"].to_numpy(), bits, table["size"].to_numpy(), threshold)
+            first = nodes.copy()
+            np.minimum.at(first, labels, nodes)
+            linked = first[labels] != nodes
+            yield pa.record_batch({"a": nodes[linked], "b": first[labels][linked]})
+
+        open_rows = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if open_rows is None else pa.concat_tables([open_rows, pa.Table.from_batches([batch])])
+            groups = table["group"].to_numpy()
+            whole = int(np.searchsorted(groups, groups[-1])) if len(groups) else 0
+            if whole:
+                yield from links(table.slice(0, whole))
+            open_rows = table.slice(whole)
+        if open_rows is not None and len(open_rows):
+            yield from links(open_rows)
+
+    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), place)
+    entries = forest.select("node", "bits", "size", F.explode(trees).alias("place")).select("node", "bits", "size", "place.*")
+    large = entries.groupBy("prefix").count().where(F.col("count") > BLOCK_ROWS)
+    large = stored(large.select("prefix", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("many")))
+    placed = _in_blocks(entries.join(large, "prefix", "left").withColumn("many", F.coalesce("many", F.lit(1))))
+    placed = placed.select(F.xxhash64("prefix", "low", "high").alias("group"), "rest", "node", "bits", "size")
+    return placed.repartition("group").sortWithinPartitions("group", "rest").mapInArrow(work, "a long, b long").distinct()
 
 
 def alike(sets: pa.ListArray, first: int, threshold: float) -> np.ndarray:
@@ -127,16 +190,22 @@ def alike(sets: pa.ListArray, first: int, threshold: float) -> np.ndarray:
     return found
 
 
-def _blocks(texts: Column, shingles: Column) -> Column:
-    """The number of blocks for so many texts with so many shingles."""
-    return F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES, F.lit(1))).cast("int")
+def links_of(found: np.ndarray, nodes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text its number of links and the least text that it's connected to. `found` is what `alike` gives."""
+    second = first if first < len(nodes) else 0
+    left, right = np.nonzero(found)
+    counts = np.bincount(left, minlength=len(nodes)) + (np.bincount(right + second, minlength=len(nodes)) if second else 0)
+    labels = merged(np.arange(len(nodes)), left, right + second)
+    least = nodes.copy()
+    np.minimum.at(least, labels, nodes)
+    return counts, least[labels]
 
 
-def _compared(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Compare blocks of texts. `placed` has a row for each text of a block and each block that it's compared with:
-    group, low and high (the two blocks), node, and block (the text's own). A block is compared with itself where low is high.
+def compared(groups: DataFrame, forest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Compare all texts of each group (node, part) on their shingles.
 
-    Every text with a link has a row for each comparison: node, block, low, n_links and `other`, one of the texts it's linked to.
+    A text that is alike others has a row for each block that it was compared with: node, n_links and `least`, the least
+    text that it's connected to there.
     """
 
     def work(table: pa.Table) -> pa.Table:
@@ -146,63 +215,27 @@ def _compared(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFram
         first = int(np.searchsorted(blocks, low, "right"))
         if low < high and first in (0, len(blocks)):
             return kind.empty_table()
-        found = alike(table["set"].combine_chunks(), first, threshold)
-        counts, others = found.sum(axis=1), nodes[(0 if low == high else first) + found.argmax(axis=1)]
-        if low < high:
-            counts, others = np.concatenate([counts, found.sum(axis=0)]), np.concatenate([others, nodes[found.argmax(axis=0)]])
+        counts, least = links_of(alike(table["set"].combine_chunks(), first, threshold), nodes, first)
         linked = counts > 0
-        return pa.table([nodes[linked], blocks[linked], np.full(linked.sum(), low, np.int32), counts[linked], others[linked]], schema=kind)
-
-    kind = pa.schema([("node", pa.int64()), ("block", pa.int32()), ("low", pa.int32()), ("n_links", pa.int64()), ("other", pa.int64())])
-    needed = placed.select("node").distinct()
-    sets = texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).select("node", shingle_set(F.col("text")).alias("set"))
-    return placed.join(sets, "node").groupBy("group", "low", "high").applyInArrow(work, "node long, block int, low int, n_links long, other long")
+        return pa.table([nodes[linked], counts[linked], least[linked]], schema=kind)
 
-
-def _rest(entries: DataFrame, parts: DataFrame, forest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) of texts to groups that they meet under a prefix and aren't part of, after comparing them with every text of the group.
-
-    Two texts outside any group have been compared already. Of two groups, the texts of the smaller one are taken.
-    """
-    sized = parts.join(forest.select("node", "size"), "node")
-    groups = sized.groupBy("part").agg(F.count(F.lit(1)).alias("count"), _blocks(F.count(F.lit(1)), F.sum("size")).alias("many")).checkpoint()
-    known = entries.select("node", "prefix").join(parts, "node", "left").join(groups, "part", "left")
-    known = known.select("node", "prefix", F.struct(F.coalesce("count", F.lit(1)).alias("count"), F.coalesce("part", "node").alias("part")).alias("rank"))
-    tops = known.where("rank.count > 1").select("prefix", F.col("rank").alias("above")).distinct()
-    met = known.join(tops, "prefix").where(F.col("rank") < F.col("above")).select("node", F.col("above.part").alias("group")).distinct().checkpoint()
-
-    guests = met.join(forest.select("node", "size"), "node").groupBy("group").agg(_blocks(F.count(F.lit(1)), F.sum("size")).alias("few"))
-    plan = guests.join(groups.select(F.col("part").alias("group"), "many"), "group").checkpoint()
-    upto = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    # The blocks of the texts that meet a group come first, those of the group after them.
-    left = met.join(plan, "group").select("group", "node", F.pmod("node", "few").cast("int").alias("low"), "few", upto("many").alias("at"))
-    left = left.select("group", "low", (F.col("few") + F.col("at")).alias("high"), "node", F.col("low").alias("block"))
-    right = parts.withColumnRenamed("part", "group").join(plan, "group").select("group", "node", (F.col("few") + F.pmod("node", "many")).cast("int").alias("high"), upto("few").alias("low"))
-    right = right.select("group", "low", "high", "node", F.col("high").alias("block"))
-    return _compared(left.unionByName(right), texts, threshold).where("block = low").select(F.col("node").alias("a"), F.col("other").alias("b"))
-
-
-def _degrees(parts: DataFrame, forest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """How many texts each text of a class is alike: all pairs of the class are compared. Columns node and n_links."""
-    sized = parts.join(forest.select("node", "size"), "node")
-    groups = sized.groupBy("part").agg(F.count(F.lit(1)).alias("count"), _blocks(F.count(F.lit(1)), F.sum("size")).alias("many"))
-    known = parts.join(groups, "part").checkpoint()
-    block = F.pmod("node", "many").cast("int").alias("block")
-    placed = known.where("count > 2").select(F.col("part").alias("group"), "node", block, F.explode(F.sequence(F.lit(0), F.col("many") - 1)).alias("at"))
-    placed = placed.select("group", F.least("block", "at").alias("low"), F.greatest("block", "at").alias("high"), "node", "block")
-    counted = _compared(placed, texts, threshold).groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return counted.unionByName(known.where("count = 2").select("node", F.lit(1).cast("long").alias("n_links")))
+    kind = pa.schema([("node", pa.int64()), ("n_links", pa.int64()), ("least", pa.int64())])
+    many = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("many")
+    blocks = groups.join(forest.select("node", "size"), "node").groupBy("part").agg(many)
+    placed = _in_blocks(groups.join(blocks, "part"))
+    sets = texts.join(groups, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).select("node", shingle_set(F.col("text")).alias("set"))
+    return placed.join(sets, "node").groupBy("part", "low", "high").applyInArrow(work, "node long, n_links long, least long")
 
 
 def components(links: DataFrame) -> DataFrame:
     """Columns node and part: the smallest node that a node is connected to. Nodes without links are absent."""
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    parts = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("part")).checkpoint()
+    edges = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    parts = stored(edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("part")))
     while True:
         seen = edges.join(parts, edges.b == parts.node).groupBy("a").agg(F.min("part").alias("seen"))
         nearer = parts.join(seen, parts.node == seen.a).select("node", F.least("part", "seen").alias("part"), F.col("part").alias("old"))
         onward = parts.select(F.col("node").alias("part"), F.col("part").alias("next"))
-        following = nearer.join(onward, "part").select("node", F.col("next").alias("part"), (F.col("next") != F.col("old")).alias("moved")).checkpoint()
+        following = stored(nearer.join(onward, "part").select("node", F.col("next").alias("part"), (F.col("next") != F.col("old")).alias("moved")))
         parts = following.select("node", "part")
         if following.where("moved").isEmpty():
             return parts
@@ -213,34 +246,19 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     (other texts that it is alike), `n_copies` (rows with the same text),
     `text_hash`, and `leads`: whether this is the one text of its class to keep, with the least key."""
     texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    forest = texts.select("node", signature(F.col("text")).alias("at")).select("node", "at.*").where("signature is not null").dropDuplicates(["node"]).checkpoint()
-
-    whole = _entries(forest, DEPTH)
-    leads = whole.groupBy("prefix").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    links = _linked(whole.join(leads, "prefix").where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")), texts, threshold).checkpoint()
-
-    parts = components(links)
-    short = _entries(forest, matched_depth(threshold, recall)).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    mixed = short.groupBy("prefix").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("prefix")
-    short = short.join(mixed, "prefix").join(forest.select("node", "bits"), "node").checkpoint()
-    # Of two groups under a prefix, the texts of the smaller one are compared with one text of the
-    # larger: another one under every prefix, as the order depends on it.
-    groups = short.groupBy("prefix", "part").agg(F.min(F.struct(F.xxhash64("prefix", "node"), "node", "bits")).alias("first"), F.count(F.lit(1)).alias("size"))
-    groups = groups.select("prefix", "part", F.struct("size", "part").alias("rank"), F.col("first.node").alias("lead"), F.col("first.bits").alias("bits"))
-    larger = groups.select("prefix", F.col("rank").alias("above"), F.col("lead").alias("b"), F.col("bits").alias("b_bits"))
-    alone = (F.col("rank.size") > 1) | _near(F.col("bits"), F.col("b_bits"), threshold)
-    met = groups.join(larger, "prefix").where(F.col("rank") < F.col("above")).where(alone).select("prefix", "part", "b", "b_bits")
-    crossed = short.join(met, ["prefix", "part"]).where(_near(F.col("bits"), F.col("b_bits"), threshold)).select(F.col("node").alias("a"), "b")
-    links = links.unionByName(_linked(crossed, texts, threshold)).checkpoint()
-    joined = links.select("a", "b").unionByName(_rest(short, components(links), forest, texts, threshold)).checkpoint()
-
-    classes = components(joined)
-    degrees = _degrees(classes, forest, texts, threshold)
-    members = texts.groupBy("node").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n_copies"))
-    nodes = members.join(classes, "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
+    signed = texts.select("node", signature(F.col("text")).alias("at")).select("node", "at.*").where("signature is not null")
+    forest = stored(signed.dropDuplicates(["node"]))
+
+    found = stored(compared(components(possible_links(forest, threshold, recall)), forest, texts, threshold))
+    classes = components(found.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+    keys = stored(texts.select("doc", "node"))
+    members = keys.groupBy("node").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n_copies"))
+    nodes = stored(members.join(classes, "node", "left").join(degrees, "node", "left").withColumn("part", F.coalesce("part", "node")))
     # A text whose rows have no key comes last, so that a class without any key still has a leading text.
     first = F.min(F.struct(F.col("least").isNull().alias("unkeyed"), "least", "node"))
-    found = nodes.join(nodes.groupBy("part").agg(first.alias("first")), "part").select("node", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    known = nodes.join(nodes.groupBy("part").agg(first.alias("first")), "part").select("node", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     leads = (F.col("node") == F.col("first.node")) & F.col("doc").eqNullSafe(F.col("first.least"))
-    rows = texts.select("doc", "node").join(found, "node")
+    rows = keys.join(known, "node")
     return rows.select(F.col("doc").alias(key), F.col("first.least").alias("class_id"), "n_links", "n_copies", F.col("node").alias("text_hash"), leads.alias("leads"))
