@@ -2,15 +2,20 @@
 
 A text is lower-cased and cut in words, whatever its line breaks. Every stretch of words that begins
 and ends with a bigram of a template, and isn't so long or so poor in the template's bigrams that
-the coefficient can't reach the threshold, is compared with it. Only SQL functions are used.
+the coefficient can't reach the threshold, is compared with it. A template's bigram counts once in a stretch,
+any other one as often as it stands there. Only SQL functions are used, and no rows are shuffled.
 
 Of stretches that overlap, the one that shares most bigrams with its template counts, then the one
-most like it, then the first licence by name. Null and empty texts match nothing. Long licences are known by their opening
+most like it, then the first licence by name. Null and empty texts match nothing. Repeated rows and rows
+without a key each have their own notices. Long licences are known by their opening
 lines and by the notice that they ask for in files, short ones by their whole text too.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,64 +63,81 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _with(value: Column, work: Callable[[Column], Column]) -> Column:
+    """What `work` gives for a value that is worked out once."""
+    return F.element_at(F.transform(F.array(value), work), 1)
+
+
 def _bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         rest = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat_ws(" ", a, b))
 
-    return F.element_at(F.transform(F.array(_words(text)), pairs), 1)  # so that the text is split once
+    return _with(_words(text), pairs)
 
 
-def template_bigrams(spark: SparkSession, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """A row for each template: the licence, its distinct bigrams, and how many it has with repeats."""
+def template_bigrams(spark: SparkSession, templates: dict[str, list[str]] = TEMPLATES) -> list[tuple[str, list[str]]]:
+    """The licence and all bigrams of each template. Templates are a parameter of the program, not data, and so few."""
     rows = [(name, text) for name, texts in templates.items() for text in texts]
-    texts = spark.createDataFrame(rows, "license string, template string").withColumn("all", _bigrams(F.col("template")))
-    return texts.select("license", F.array_distinct("all").alias("known"), F.size("all").alias("length"))
+    found = spark.createDataFrame(rows, "license string, template string").select("license", _bigrams(F.col("template")))
+    return [tuple(row) for row in found.collect()]
 
 
-def _line(text: Column, word: Column) -> Column:
-    """The line, from 1, that holds a word of the text, counted from 0."""
-    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("line"))
+def stretches(hits: Column, license: str, bigrams: list[str], least: float) -> Column:
+    """For each hit (at, pair) of a template the stretch from there that is most like it, if any reaches `least`."""
+    known = sorted({*bigrams})
+    need, most = math.ceil(least / (2 - least) * len(known)), math.floor((2 - least) / least * len(bigrams))
+    state = "struct<hits:int,shared:int,best:struct<dice:double,shared:int,last:int>>"
+
+    def with_earlier(own: Column) -> Column:
+        """Each hit's place and that of the same bigram before it, as far back as a stretch can reach."""
 
-    def take(done: Column, line: Column) -> Column:
-        further = F.struct((done["words"] + F.size(_words(line))).alias("words"), (done["line"] + 1).alias("line"))
-        return F.when(done["words"] > word, done).otherwise(further)
+        def place(hit: Column, i: Column) -> Column:
+            near = F.slice(own, F.greatest(i - most, F.lit(0)) + 1, F.least(i, F.lit(most)))
+            same = F.transform(F.filter(near, lambda other: other["pair"] == hit["pair"]), lambda other: other["at"])
+            return F.struct(hit["at"].alias("at"), F.coalesce(F.array_max(same), F.lit(-1)).alias("earlier"))
 
-    return F.aggregate(F.split(text, r"\n"), start, take, lambda done: done["line"])
+        return F.transform(own, place)
+
+    def best_from(own: Column, first: Column, i: Column) -> Column:
+        def longer(done: Column, hit: Column) -> Column:
+            count, shared = done["hits"] + 1, done["shared"] + (hit["earlier"] < first["at"]).cast("int")
+            length = hit["at"] - first["at"] + 1
+            dice = 2 * shared / (shared + length - count + len(known))
+            best = F.greatest(done["best"], F.struct(dice.alias("dice"), shared.alias("shared"), hit["at"].alias("last")))
+            return F.when(length > most, done).otherwise(F.struct(count.alias("hits"), shared.alias("shared"), best.alias("best")).cast(state))
+
+        none = F.struct(F.lit(0), F.lit(0), F.struct(F.lit(0.0), F.lit(0), F.lit(0))).cast(state)
+        best = F.aggregate(F.slice(own, i + 1, F.lit(most)), none, longer, lambda done: done["best"])
+        close = F.get(own, i + need - 1)["at"] - first["at"] < most
+        notice = lambda b: F.struct((-b["shared"]).alias("fewer"), (-b["dice"]).alias("less"), F.lit(license).alias("license"), first["at"].alias("first"), b["last"].alias("last"))
+        return F.when(close, _with(best, notice))
+
+    every = lambda own: F.filter(F.transform(own, lambda first, i: best_from(own, first, i)), lambda notice: -notice["less"] >= least)
+    table = F.split(F.lit("\n".join(known)), "\n")
+    own = F.filter(hits, lambda hit: F.array_contains(table, hit["pair"]))
+    enough = lambda own: F.when(F.size(own) >= need, _with(with_earlier(own), every))
+    return F.when(F.size(hits) >= need, _with(own, enough))
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """A row for each notice that states a licence: the key, line_no (from 1) where it begins, the licence and the coefficient."""
-    # The templates are a parameter of the program, not data, and so small.
-    known = template_bigrams(docs.sparkSession, templates).withColumn("need", F.ceil(least / (2 - least) * F.size("known")).cast("int")).checkpoint()
-    every = [row[0] for row in known.select(F.explode("known")).distinct().collect()]
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), _bigrams(F.col(text)).alias("pairs"))
+    known = [(name, bigrams) for name, bigrams in template_bigrams(docs.sparkSession, templates) if bigrams]
+    every = sorted({pair for _, bigrams in known for pair in bigrams})
     place = lambda pair, at: F.when(pair.isin(every), F.struct(at.alias("at"), pair.alias("pair")))
-    texts = texts.withColumn("hits", F.filter(F.transform("pairs", place), lambda hit: hit.isNotNull()))
-
-    met = texts.join(F.broadcast(known), F.size("hits") >= F.col("need"))
-    met = met.withColumn("own", F.transform(F.filter("hits", lambda hit: F.array_contains("known", hit["pair"])), lambda hit: hit["at"])).where(F.size("own") >= F.col("need"))
-    # A stretch has at least `need` of the template's bigrams and at most `most` in all.
-    most = (2 - least) / least * F.col("length")
-    close = lambda i: F.get("own", i + F.col("need") - 1) - F.get("own", i) < most
-    starts = F.filter(F.sequence(F.lit(0), F.size("own") - F.col("need")), close)
-    begun = met.withColumn("start", F.explode(starts)).withColumn("first", F.get("own", F.col("start")))
-
-    def compared(last: Column) -> Column:
-        own = F.slice("pairs", F.col("first") + 1, last - F.col("first") + 1)
-        shared = F.size(F.array_intersect(own, F.col("known")))
-        dice = 2 * shared / (F.size(F.array_distinct(own)) + F.size("known"))
-        return F.struct(dice.alias("dice"), shared.alias("shared"), last.alias("last"))
-
-    ends = F.filter(F.slice("own", F.col("start") + F.col("need"), F.size("own")), lambda last: last - F.col("first") < most)
-    scored = begun.withColumn("best", F.array_max(F.transform(ends, compared))).where(F.col("best.dice") >= least)
-    order = [(-F.col("best.shared")).alias("fewer"), (-F.col("best.dice")).alias("less")]
-    notice = F.struct(*order, "license", "first", F.col("best.last").alias("last"), _line(F.col("text"), F.col("first")).alias("line_no"))
-    found = scored.select("doc", F.xxhash64("text").alias("text_hash"), notice.alias("notice"))
-
-    notices = found.groupBy("doc", "text_hash").agg(F.array_sort(F.collect_set("notice")).alias("notices"))
+    hits = F.filter(F.transform(_bigrams(F.col("text")), place), lambda hit: hit.isNotNull())
+
     # Bigrams next to each other share a word.
     apart = lambda kept, new: ~F.exists(kept, lambda old: (new["first"] <= old["last"] + 1) & (old["first"] <= new["last"] + 1))
-    kept = F.aggregate("notices", F.slice("notices", 1, 0), lambda kept, new: F.when(apart(kept, new), F.concat(kept, F.array(new))).otherwise(kept))
-    rows = notices.select("doc", F.explode(kept).alias("notice"))
-    return rows.select(F.col("doc").alias(key), "notice.line_no", "notice.license", (-F.col("notice.less")).alias("dice"))
+    best = lambda notices: F.aggregate(notices, F.slice(notices, 1, 0), lambda kept, new: F.when(apart(kept, new), F.concat(kept, F.array(new))).otherwise(kept))
+    notices = lambda hits: F.array_sort(F.flatten(F.filter(F.array(*(stretches(hits, name, bigrams, least) for name, bigrams in known)), lambda found: found.isNotNull())))
+    found = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).withColumn("kept", _with(_with(hits, notices), best))
+
+    # The line that holds a word: one more than the lines that end before it.
+    lengths = F.when(F.size("kept") > 0, F.transform(F.split("text", r"\n"), lambda line: F.size(_words(line))))
+    # An inner explode would add a filter that works the notices out again.
+    rows = found.select("doc", lengths.alias("lengths"), F.explode_outer("kept").alias("notice")).where("notice is not null")
+    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("line"))
+    further = lambda done, size: F.when(done["words"] > F.col("notice.first"), done).otherwise(F.struct((done["words"] + size).alias("words"), (done["line"] + 1).alias("line")))
+    line = F.aggregate("lengths", start, further, lambda done: done["line"])
+    return rows.select(F.col("doc").alias(key), line.alias("line_no"), "notice.license", (-F.col("notice.less")).alias("dice"))
