@@ -13,6 +13,7 @@ lines and by the notice that they ask for in files, short ones by their whole te
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -83,17 +84,26 @@ def template_bigrams(spark: SparkSession, templates: dict[str, list[str]] = TEMP
     return [tuple(row) for row in found.collect()]
 
 
-def stretches(hits: Column, license: str, bigrams: list[str], least: float) -> Column:
+def _table(templates: list[tuple[str, list[str]]], least: float) -> Column:
+    """A constant array of the templates: distinct bigrams, how many of them a stretch needs, and most bigrams of a stretch."""
+    rows = []
+    for name, bigrams in templates:
+        known = sorted({*bigrams})
+        need, most = math.ceil(least / (2 - least) * len(known)), math.floor((2 - least) / least * len(bigrams))
+        rows.append({"license": name, "known": known, "need": need, "most": most})
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<license:string,known:array<string>,need:int,most:int>>")
+
+
+def stretches(hits: Column, template: Column, least: float) -> Column:
     """For each hit (at, pair) of a template the stretch from there that is most like it, if any reaches `least`."""
-    known = sorted({*bigrams})
-    need, most = math.ceil(least / (2 - least) * len(known)), math.floor((2 - least) / least * len(bigrams))
+    known, need, most = template["known"], template["need"], template["most"]
     state = "struct<hits:int,shared:int,best:struct<dice:double,shared:int,last:int>>"
 
     def with_earlier(own: Column) -> Column:
         """Each hit's place and that of the same bigram before it, as far back as a stretch can reach."""
 
         def place(hit: Column, i: Column) -> Column:
-            near = F.slice(own, F.greatest(i - most, F.lit(0)) + 1, F.least(i, F.lit(most)))
+            near = F.slice(own, F.greatest(i - most, F.lit(0)) + 1, F.least(i, most))
             same = F.transform(F.filter(near, lambda other: other["pair"] == hit["pair"]), lambda other: other["at"])
             return F.struct(hit["at"].alias("at"), F.coalesce(F.array_max(same), F.lit(-1)).alias("earlier"))
 
@@ -103,19 +113,18 @@ def stretches(hits: Column, license: str, bigrams: list[str], least: float) -> C
         def longer(done: Column, hit: Column) -> Column:
             count, shared = done["hits"] + 1, done["shared"] + (hit["earlier"] < first["at"]).cast("int")
             length = hit["at"] - first["at"] + 1
-            dice = 2 * shared / (shared + length - count + len(known))
+            dice = 2 * shared / (shared + length - count + F.size(known))
             best = F.greatest(done["best"], F.struct(dice.alias("dice"), shared.alias("shared"), hit["at"].alias("last")))
             return F.when(length > most, done).otherwise(F.struct(count.alias("hits"), shared.alias("shared"), best.alias("best")).cast(state))
 
         none = F.struct(F.lit(0), F.lit(0), F.struct(F.lit(0.0), F.lit(0), F.lit(0))).cast(state)
-        best = F.aggregate(F.slice(own, i + 1, F.lit(most)), none, longer, lambda done: done["best"])
+        best = F.aggregate(F.slice(own, i + 1, most), none, longer, lambda done: done["best"])
         close = F.get(own, i + need - 1)["at"] - first["at"] < most
-        notice = lambda b: F.struct((-b["shared"]).alias("fewer"), (-b["dice"]).alias("less"), F.lit(license).alias("license"), first["at"].alias("first"), b["last"].alias("last"))
+        notice = lambda b: F.struct((-b["shared"]).alias("fewer"), (-b["dice"]).alias("less"), template["license"].alias("license"), first["at"].alias("first"), b["last"].alias("last"))
         return F.when(close, _with(best, notice))
 
     every = lambda own: F.filter(F.transform(own, lambda first, i: best_from(own, first, i)), lambda notice: -notice["less"] >= least)
-    table = F.split(F.lit("\n".join(known)), "\n")
-    own = F.filter(hits, lambda hit: F.array_contains(table, hit["pair"]))
+    own = F.filter(hits, lambda hit: F.array_contains(known, hit["pair"]))
     enough = lambda own: F.when(F.size(own) >= need, _with(with_earlier(own), every))
     return F.when(F.size(hits) >= need, _with(own, enough))
 
@@ -124,13 +133,14 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     """A row for each notice that states a licence: the key, line_no (from 1) where it begins, the licence and the coefficient."""
     known = [(name, bigrams) for name, bigrams in template_bigrams(docs.sparkSession, templates) if bigrams]
     every = sorted({pair for _, bigrams in known for pair in bigrams})
+    table = _table(known, least)
     place = lambda pair, at: F.when(pair.isin(every), F.struct(at.alias("at"), pair.alias("pair")))
     hits = F.filter(F.transform(_bigrams(F.col("text")), place), lambda hit: hit.isNotNull())
 
     # Bigrams next to each other share a word.
     apart = lambda kept, new: ~F.exists(kept, lambda old: (new["first"] <= old["last"] + 1) & (old["first"] <= new["last"] + 1))
     best = lambda notices: F.aggregate(notices, F.slice(notices, 1, 0), lambda kept, new: F.when(apart(kept, new), F.concat(kept, F.array(new))).otherwise(kept))
-    notices = lambda hits: F.array_sort(F.flatten(F.filter(F.array(*(stretches(hits, name, bigrams, least) for name, bigrams in known)), lambda found: found.isNotNull())))
+    notices = lambda hits: F.array_sort(F.flatten(F.filter(F.transform(table, lambda template: stretches(hits, template, least)), lambda found: found.isNotNull())))
     found = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).withColumn("kept", _with(_with(hits, notices), best))
 
     # The line that holds a word: one more than the lines that end before it.
