@@ -4,7 +4,7 @@
         --output-dir DIR --quarantine-dir DIR --checkpoint-dir DIR \\
         [--batch-size 50000] [--flush-interval 30]
     python -m salesforge.streaming produce --bootstrap-servers HOST:PORT --topic TOPIC \\
-        --input-dir DIR --checkpoint-dir DIR [--files-per-batch 10]
+        --input-dir DIR --checkpoint-dir DIR [--files-per-batch N]
     python -m salesforge.streaming ingest --input-dir DIR --output-dir DIR --checkpoint-dir DIR
 
 ``consume`` cleans sales messages into the month/region Parquet store (a micro-batch starts
@@ -42,7 +42,7 @@ def parser() -> argparse.ArgumentParser:
     produce.add_argument("--topic", required=True)
     produce.add_argument("--input-dir", required=True)
     produce.add_argument("--checkpoint-dir", required=True)
-    produce.add_argument("--files-per-batch", type=int, default=10)
+    produce.add_argument("--files-per-batch", type=int)
     ingest = sub.add_parser("ingest", help="CSV drop files to cleaned Parquet")
     ingest.add_argument("--input-dir", required=True)
     ingest.add_argument("--output-dir", required=True)

@@ -77,7 +77,7 @@ def start_producer(
     folder: str,
     checkpoint_dir: str,
     sink: Sink,
-    max_files_per_trigger: int | None = 10,
+    max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str = "10 seconds",
 ) -> StreamingQuery:

@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from salesforge.schema import TOPIC_RECORD_SCHEMA
 
 TOPIC_COLUMNS = tuple(f.name for f in TOPIC_RECORD_SCHEMA.fields)
+#: The most that the files of a micro-batch hold together, unless their number is limited instead.
+BATCH_BYTES = 512 << 20
+
+
+def limit_files(reader: DataStreamReader, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """Limit the files of a micro-batch, to a number if one is given, else by their size.
+
+    A micro-batch has fixed costs. By size, many small files don't make many micro-batches.
+    """
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def kafka_records(
@@ -53,9 +66,7 @@ def folder_topic_records(
     """Records stored as Parquet files (topic record schema) under ``topic_dir``
     as a stream; files are taken up once, new files as they appear.  Of a topic
     that a stream writes, only finished micro-batches are read."""
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_files(spark.readStream.schema(TOPIC_RECORD_SCHEMA), max_files_per_trigger)
     return reader.parquet(topic_dir).select(*TOPIC_COLUMNS)
 
 
@@ -63,7 +74,5 @@ def text_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The text files under ``folder`` as a stream, a row for each: ``value`` and ``file``."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_files(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger)
     return reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))

@@ -153,6 +153,16 @@ def test_producer_publishes_every_line_once(spark):
     assert spark.read.parquet(f"{root}/read").select("partition", "offset").distinct().count() == 4 == spark.read.parquet(f"{root}/read").count()
 
 
+def test_many_small_drop_files_are_one_published_batch(spark):
+    root = tempfile.mkdtemp(prefix="small-files-")
+    for i in range(12):
+        _write(f"{root}/drops/{i}.csv", f"{HEADER}\nORD{i},Mug\n")  # made-up sales
+    query = start_producer(spark, f"{root}/drops", f"{root}/ck", folder_topic_sink(f"{root}/topic", "shop.sales"), available_now=True)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [12]
+    assert spark.read.parquet(f"{root}/topic").count() == 24
+
+
 def test_ingest_command(spark):
     from salesforge.streaming.__main__ import main
 
