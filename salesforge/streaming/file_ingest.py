@@ -17,26 +17,25 @@ from salesforge.operators.records import drop_header_rows
 from salesforge.schema import PARTITION_COLUMNS, RAW_COLUMNS
 from salesforge.sources.csv_files import bind_by_header, configure_reader
 from salesforge.streaming.etl import clustered
+from salesforge.streaming.sources import limit_files
 
 def csv_file_stream(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str] = RAW_COLUMNS,
     width: int | None = None,
-    max_files_per_trigger: int | None = 100,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The raw text columns of new CSV files under ``folder`` as a stream, bound
     by each file's header names, with missing tokens as NULL."""
     width = width or len(columns)
-    reader = configure_reader(spark.readStream, width)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_files(configure_reader(spark.readStream, width), max_files_per_trigger)
     positional = reader.csv(folder).select("*", F.col("_metadata.file_path").alias("_file"))
     return bind_by_header(positional, width, columns)
 
 
 def cleaned_file_stream(
-    spark: SparkSession, folder: str, policy: str = "keep_null", max_files_per_trigger: int | None = 100
+    spark: SparkSession, folder: str, policy: str = "keep_null", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """New CSV files cleaned by the stream rules: header lines repeated inside a
     file (``order_id`` equal to ``order_id``) are dropped first."""
@@ -49,7 +48,7 @@ def start_file_ingest(
     output_dir: str,
     checkpoint_dir: str,
     policy: str = "keep_null",
-    max_files_per_trigger: int | None = 100,
+    max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str = "30 seconds",
     files_per_folder: int = 1,
