@@ -47,7 +47,7 @@ def parser() -> argparse.ArgumentParser:
     ingest.add_argument("--input-dir", required=True)
     ingest.add_argument("--output-dir", required=True)
     ingest.add_argument("--checkpoint-dir", required=True)
-    ingest.add_argument("--files-per-batch", type=int, default=100)
+    ingest.add_argument("--files-per-batch", type=int)
     for command in (consume, produce, ingest):
         command.add_argument("--once", action="store_true", help="drain available input and exit")
     return p

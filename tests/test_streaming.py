@@ -163,6 +163,16 @@ def test_many_small_drop_files_are_one_published_batch(spark):
     assert spark.read.parquet(f"{root}/topic").count() == 24
 
 
+def test_many_small_drop_files_are_one_ingested_batch(spark):
+    root = tempfile.mkdtemp(prefix="small-drops-")
+    for i in range(101):
+        _write(f"{root}/drops/{i}.csv", f"{HEADER}\nORD{i},Mug,kitchen,1,2,0,n,2025-03-01,a@b.test\n")  # made-up sales
+    query = start_file_ingest(spark, f"{root}/drops", f"{root}/out", f"{root}/ck", available_now=True)
+    query.awaitTermination()
+    assert [name for name in os.listdir(f"{root}/ck/commits") if name.isdigit()] == ["0"]
+    assert parquet_store.read_cleaned(spark, f"{root}/out").count() == 101
+
+
 def test_ingest_command(spark):
     from salesforge.streaming.__main__ import main
 
