@@ -29,29 +29,47 @@ HOUR = 3600 * 1_000_000
 #: A sale is known by its first message's place in the topic.
 SALE = ("topic", "partition", "offset")
 _CHAIN = ["hash_a", "hash_b", "first", "last", "partition", "offset"]
+#: The same of a message, which begins and ends at one time.
+_MESSAGE = ["hash_a", "hash_b", "at", "at", "partition", "offset"]
 
 
-def link(chains: pd.DataFrame, messages: pd.DataFrame, gap: int = HOUR) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Chains of equal values after some messages, and what to pass on: messages that begin a sale, and withdrawals.
+def _firsts(groups: np.ndarray) -> np.ndarray:
+    """Where each group begins in an array whose equal elements are neighbours."""
+    return np.diff(groups, prepend=-1) != 0
 
-    Times are microseconds. ``messages`` have the columns of a chain, ``first`` and ``last`` alike, and ``value``.
+
+def link(chains: np.ndarray, messages: np.ndarray, gap: int = HOUR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chains of equal values after some messages, and what to pass on.
+
+    Both arrays have a row for each chain or message and the columns ``_CHAIN``; times are microseconds,
+    and a message's ``first`` and ``last`` are alike. Returned are the chains, the numbers of the messages
+    that begin a sale, the chains withdrawn, and for each of these the number of a message with its value.
+    This runs for many small groups, so it takes whole arrays and no data frames.
     """
-    every = pd.concat([chains.assign(known=True), messages.assign(known=False)], ignore_index=True)
-    every = every.sort_values(["hash_a", "hash_b", "first", "known", "partition", "offset"], ignore_index=True)
-    value = every.groupby(["hash_a", "hash_b"], sort=False).ngroup()
-    reach = every["last"].groupby(value).cummax()
-    begins = (value != value.shift()) | (every["first"] > reach.shift() + gap)
-    every["chain"] = begins.cumsum()
+    every = np.concatenate([messages, chains])
+    known = np.arange(len(every)) >= len(messages)
+    hash_a, hash_b, first, _, partition, offset = every.T
+    order = np.lexsort((offset, partition, known, first, hash_b, hash_a))
+    every, known = every[order], known[order]
+    hash_a, hash_b, first, last = every.T[:4]
+    value = np.cumsum(np.append(True, (np.diff(hash_a) != 0) | (np.diff(hash_b) != 0)))
+    # The latest time so far of each value: as ranks, with those of a later value above all earlier ones.
+    times, rank = np.unique(last, return_inverse=True)
+    reach = times[np.maximum.accumulate(value * len(times) + rank) % len(times)]
+    begins = np.append(True, (np.diff(value) != 0) | (first[1:] > reach[:-1] + gap))
+    starts, chain = np.flatnonzero(begins), np.cumsum(begins) - 1
     # The sale that was passed on first stands for the chain; without one, the earliest message does.
-    order = every.sort_values(["chain", "known"], ascending=[True, False], kind="stable")
-    lead = order.drop_duplicates("chain")
-    sold = lead[~lead["known"]].assign(withdrawn=False)
-    others = order[order["known"] & order["chain"].duplicated()]
-    values = every[~every["known"]].drop_duplicates("chain").set_index("chain")["value"]
-    taken = others.assign(value=others["chain"].map(values), withdrawn=True)
-    spans = every.groupby("chain").agg(first=("first", "min"), last=("last", "max"))
-    after = lead.set_index("chain").assign(first=spans["first"], last=spans["last"])
-    return after[_CHAIN], pd.concat([sold, taken])[["value", "partition", "offset", "withdrawn"]]
+    old, new = np.flatnonzero(known), np.flatnonzero(~known)
+    leads = _firsts(chain[old])
+    lead = starts.copy()
+    lead[chain[old[leads]]] = old[leads]
+    after = every[lead]
+    after[:, 2], after[:, 3] = first[starts], np.maximum.reduceat(last, starts)
+    others = old[~leads]
+    # A message links chains. Those that only a larger gap than before brings together have none and stay sold.
+    others = others[np.isin(chain[others], chain[new])]
+    carriers = new[np.searchsorted(chain[new], chain[others])]
+    return after, order[lead[~known[lead]]], every[others], order[carriers]
 
 
 def without_redeliveries(records: DataFrame, gap: int = HOUR, buckets: int = 4096, forget_after: int | None = None) -> DataFrame:
@@ -64,12 +82,14 @@ def without_redeliveries(records: DataFrame, gap: int = HOUR, buckets: int = 409
 
     def work(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_CHAIN))
-        messages = pd.concat(frames, ignore_index=True).rename(columns={"at": "first"})
-        chains, found = link(pd.DataFrame(held, columns=_CHAIN), messages.assign(last=messages["first"]), gap)
+        messages = pd.concat(frames, ignore_index=True)
+        chains, sold, withdrawn, carriers = link(held, messages[_MESSAGE].to_numpy(np.int64), gap)
         if forget_after is not None:
-            chains = chains[chains["last"] >= chains["last"].max() - forget_after]
-        state.update((chains.to_numpy(np.int64).tobytes(),))
-        yield found.assign(topic=key[0])[["value", *SALE, "withdrawn"]]
+            chains = chains[chains[:, 3] >= chains[:, 3].max() - forget_after]
+        state.update((chains.tobytes(),))
+        place = np.concatenate([messages[["partition", "offset"]].to_numpy(np.int64)[sold], withdrawn[:, 4:]])
+        values = messages["value"].to_numpy()[np.concatenate([sold, carriers])]
+        yield pd.DataFrame({"value": values, "topic": key[0], "partition": place[:, 0], "offset": place[:, 1], "withdrawn": np.arange(len(place)) >= len(sold)})
 
     value = F.col("value")
     keyed = records.where(value.isNotNull()).select(

@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from salesforge.schema import RAW_COLUMNS, TOPIC_RECORD_SCHEMA
-from salesforge.streaming.redeliveries import counted_sales, start_counted_sales
+from salesforge.streaming.redeliveries import HOUR, counted_sales, link, start_counted_sales
 from salesforge.streaming.sources import folder_topic_records
 
 START = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
@@ -54,3 +56,17 @@ def test_any_order_and_a_restart(spark, tmp_path, seed):
                 spark.createDataFrame(part, TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
         start_counted_sales(folder_topic_records(spark, topic, 1), output, f"{tmp_path}/checkpoint", available_now=True, buckets=3).awaitTermination()
     assert Counter(row.order_id for row in counted_sales(spark, output).collect()) == plain_count(records)
+
+
+def test_many_small_groups_take_little_time():
+    """A micro-batch links thousands of groups, so each may take a millisecond or so, not tens of them."""
+    at = np.array([0, 3, 5, 5]) * HOUR // 2
+    chains = np.array([[7, 7, 0, 0, 0, 0], [7, 7, 3 * HOUR // 2, 3 * HOUR // 2, 0, 1]])
+    messages = np.stack([[7, 7, 7, 8], [7, 7, 7, 8], at - HOUR // 2 + HOUR, at - HOUR // 2 + HOUR, [1] * 4, range(4)], axis=1)
+    began = time.process_time()
+    for _ in range(1000):
+        after, sold, withdrawn, carriers = link(chains, messages)
+    assert time.process_time() - began < 5
+    # The first message links the two sales; the third one is within an hour of the second; the other value is a sale.
+    assert after.tolist() == [[7, 7, 0, 3 * HOUR, 0, 0], [8, 8, 3 * HOUR, 3 * HOUR, 1, 3]]
+    assert sold.tolist() == [3] and withdrawn[:, 4:].tolist() == [[0, 1]] and carriers.tolist() == [0]
