@@ -10,6 +10,7 @@ updates its own month whenever it arrives, and no group is ever closed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +54,18 @@ def category_trend(cleaned: DataFrame) -> DataFrame:
 
 
 def customer_orders_approx(cleaned: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Approximate distinct orders (HyperLogLog++ state, so redeliveries do not
-    count twice) and exact revenue per customer email."""
+    """Approximate distinct orders (HyperLogLog sketches, so redeliveries do not
+    count twice) and exact revenue per customer email.
+
+    A sketch grows with a customer's orders up to a fixed size. Most customers
+    have few, so their state stays small.
+    """
+    precision = min(max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4), 21)
     return cleaned.groupBy("customer_email").agg(
-        F.approx_count_distinct("order_id", relative_sd).alias("approx_orders"), *line_parts()
+        F.hll_sketch_agg("order_id", precision).alias("orders"), *line_parts()
     ).select(
         "customer_email",
-        F.col("approx_orders").cast("bigint").alias("approx_orders"),
+        F.hll_sketch_estimate("orders").alias("approx_orders"),
         total("revenue").alias("total_revenue"),
     )
 

@@ -95,6 +95,22 @@ def test_running_totals_restart(spark):
     assert [(r.month, r.line_count) for r in run()] == [("2025-01", 1), ("2025-03", 2)]
 
 
+def test_state_of_customers_with_few_orders_is_small(spark):
+    # Made-up orders and addresses, the first thousand sent twice.
+    root = tempfile.mkdtemp(prefix="running-")
+    orders = [_message(i, order_id=f"O{i}", customer_email=f"c{i // 2}@example.com") for i in range(4000)]
+    _topic_file(spark, f"{root}/topic", "a", orders + orders[:1000], 0)
+    query = rt.start_running_totals(
+        rt.customer_orders_approx(cleaned_messages(folder_topic_records(spark, f"{root}/topic"))),
+        f"{root}/changes", f"{root}/ck", available_now=True)
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 2000
+    assert state["memoryUsedBytes"] / 2000 < 1500
+    totals = rt.current_totals(spark, f"{root}/changes", ["customer_email"], ["customer_email", "approx_orders"]).collect()
+    assert len(totals) == 2000 and {r.approx_orders for r in totals} == {2}
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8", newline="") as f:
