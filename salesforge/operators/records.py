@@ -84,7 +84,8 @@ def _quoted_numbers(text: Column) -> Column:
     """A JSON text with its keyed numbers as strings, so that they decode as written."""
     marked = F.regexp_replace(text, _KEYED_NUMBER, f"$1{_MARK}$2{_MARK}$3")
     quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
-    return F.when(text.rlike(r":\s*-?\d") & ~F.contains(text, F.lit(_MARK)), quoted).otherwise(text)
+    # Only a number after a key needs this, not a time of day in a string.
+    return F.when(text.rlike(r'"\s*+:\s*+-?\d') & ~F.contains(text, F.lit(_MARK)), quoted).otherwise(text)
 
 
 def with_decoded(messages: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
