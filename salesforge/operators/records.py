@@ -25,6 +25,8 @@ MOST_HEADERS = 100_000
 _KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}])|("(?:[^"\\]|\\.)*+")'
 #: A character that no JSON text may hold as it is.
 _MARK = "\x01"
+#: Texts up to this many bytes hold no number that is too long for the JSON parser.
+_SHORT = 1000
 #: The key of an object that is put after a message to see where the message ends.
 _END = "end of message"
 
@@ -88,17 +90,22 @@ def _quoted_numbers(text: Column) -> Column:
     return F.when(text.rlike(r'"\s*+:\s*+-?\d') & ~F.contains(text, F.lit(_MARK)), quoted).otherwise(text)
 
 
-def with_decoded(messages: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def with_decoded(messages: DataFrame, columns: Sequence[str] = RAW_COLUMNS, exact_numbers: bool = True) -> DataFrame:
     """Add ``_decodable`` and the decoded fields (``_rec``) to topic records.
 
     A value decodes when it is present, valid UTF-8 and one JSON object.  JSON
     strings give their text, numbers and booleans their text as written, null or
-    an absent key gives NULL, other keys are ignored.
+    an absent key gives NULL, other keys are ignored.  Without ``exact_numbers``,
+    for callers that only ask what decodes, numbers may be written in another way;
+    this saves a search of each short text.
     """
     text = F.col("value").cast("string")
+    numbered = _quoted_numbers(text)
+    if not exact_numbers:
+        numbered = F.when(F.octet_length("value") <= _SHORT, text).otherwise(numbered)
     # A valid message is the first of two elements of an array. Anything after its object, a closing bracket too, would change that.
     fields = ", ".join(f"`{c}`:string" for c in (*columns, _END))
-    whole = F.concat(F.lit("["), _quoted_numbers(text), F.lit(f',{{"{_END}":""}}]'))
+    whole = F.concat(F.lit("["), numbered, F.lit(f',{{"{_END}":""}}]'))
     parsed = F.from_json(whole, f"array<struct<{fields}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # A generated row is worked out once, however often its fields are used, and no filter moves below it.
     found = F.explode_outer(F.array(F.struct(F.is_valid_utf8(text).alias("utf8"), parsed.alias("objects")))).alias("_found")
@@ -131,7 +138,7 @@ def decode_json(messages: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Da
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """``partition``, ``offset``, ``timestamp`` and ``value`` of every record that
     does not decode (NULL value, invalid UTF-8, bad JSON, non-object JSON)."""
-    return quarantined_rows(with_decoded(messages))
+    return quarantined_rows(with_decoded(messages, exact_numbers=False))
 
 
 def drop_header_rows(records: DataFrame) -> DataFrame:

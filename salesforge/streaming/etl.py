@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesforge.operators.cleaning import clean_sales
 from salesforge.operators.records import (
+    corrupt_messages,
     decoded_rows,
     drop_header_rows,
-    quarantined_rows,
     with_decoded,
 )
 from salesforge.schema import PARTITION_COLUMNS
@@ -34,7 +34,7 @@ def cleaned_messages(records: DataFrame, policy: str = "keep_null") -> DataFrame
 
 def quarantined_messages(records: DataFrame) -> DataFrame:
     """Records that do not decode: partition, offset, timestamp and value."""
-    return quarantined_rows(with_decoded(records))
+    return corrupt_messages(records)
 
 
 @dataclass

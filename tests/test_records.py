@@ -11,6 +11,7 @@ from salesforge.operators.records import (
     encode_json,
     lines_to_records,
     unshifted_records,
+    with_decoded,
 )
 from salesforge.schema import RAW_COLUMNS, TOPIC_RECORD_SCHEMA
 from salesforge.streaming.producer import logical_lines
@@ -124,3 +125,16 @@ def test_quotes_open_a_field_only_at_its_start(spark):
     texts = [("\n".join(lines) + "\n", whole), ("\n\na\n", ["", "", "a"]), ("a", ["a"]), ("", []), ('x\ny,"open\nto the\nend\n', ["x", 'y,"open\nto the\nend\n']), ("," * 50_000 + "\nz", ["," * 50_000, "z"])]
     frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "i int, value string")
     assert [r.found for r in frame.select("i", logical_lines(F.col("value")).alias("found")).orderBy("i").collect()] == [found for _, found in texts]
+
+
+def test_same_messages_decode_without_exact_numbers(spark):
+    # Values made up for the test, many of them deliberately broken.
+    digits = "9" * 1500
+    values = ["1", "-0", "1.50", "1e999999999", "01", "1.", "-", "+1", "NaN", ".5", "9" * 400, digits, "1." + digits,
+              '"\\ud800"', '{"x": "\\ud800"}', '{"x": 1e99999}', "[1,2", "[1,01]", "tru", "null", '"\\q"', '"a\x01b"', "'x'", "5 5", "1,,"]
+    rows = [(f'{{"{key}": {value}}}'.encode(),) for value in values for key in ("quantity", "other")]
+    messages = spark.createDataFrame([*rows, (None,), (b"\xff",)], "value binary").coalesce(1)
+    exact, fast = (
+        [row._decodable for row in with_decoded(messages, exact_numbers=how).select("_decodable").collect()] for how in (True, False)
+    )
+    assert exact == fast and {True, False} == set(exact)
