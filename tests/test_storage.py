@@ -107,6 +107,20 @@ def test_small_files_are_rewritten(spark, small_tables):
     assert all(r.files_after == 1 for r in rows) and max(r.files_before for r in rows) > 1
 
 
+def test_sales_move_once_when_files_are_rewritten(spark, small_tables, capsys):
+    area = work_area(spark, "one_shuffle")
+    summary_jobs.cleaned_sales(spark, small_tables).write.partitionBy("month", "region").parquet(f"{area}/old")
+    rows, report = parquet_store.read_cleaned(spark, f"{area}/old"), parquet_store.store_file_report(spark, f"{area}/old")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        parquet_store.dealt_to_files(rows, report, 128 << 20).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_export_summaries_agree(spark, small_tables):
     rows = storage_jobs.typed_export_summaries_job(spark, small_tables).collect()
     revenue = {}
